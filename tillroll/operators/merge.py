@@ -52,7 +52,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    return fs.exists(hadoop_path)
 
 
 def upsert(spark: SparkSession, target: str, batch: DataFrame, key: str = "order_id", version: str = "loaded_at",

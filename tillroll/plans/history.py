@@ -56,7 +56,11 @@ def orders_as_of_month_end(raw_headers: DataFrame, first_month: str = "2024-01",
     running = F.sum(F.coalesce("delta", F.lit(0))).over(
         Window.partitionBy("status").orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    snap = grid.join(deltas, ["status", "idx"], "left").select("status", "idx", running.alias("orders"))
+    g, d = grid.alias("g"), deltas.alias("d")
+    joined = g.join(d, F.col("g.status").eqNullSafe(F.col("d.status")) & (F.col("g.idx") == F.col("d.idx")), "left")
+    snap = joined.select(F.col("g.status").alias("status"), F.col("g.idx").alias("idx"), "delta").select(
+        "status", "idx", running.alias("orders")
+    )
     return snap.where(F.col("orders") > 0).select(
         month_from_index(F.col("idx")).alias("month"), "status", F.col("orders").cast("long").alias("orders")
     ).orderBy("month", F.asc_nulls_first("status"))

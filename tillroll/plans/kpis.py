@@ -49,12 +49,14 @@ def kpi_summary(t: Conformed) -> DataFrame:
 def kpi_scorecards(t: Conformed) -> DataFrame:
     """The headline figures as four formatted rows: position, label, value."""
     h = _headline(t)
+    def card(position: int, label: str, value):
+        return F.struct(F.lit(position).alias("position"), F.lit(label).alias("label"), value.alias("value"))
+
     cards = F.array(
-        F.struct(F.lit(1).alias("position"), F.lit("Total Revenue").alias("label"),
-                 dollars_label(F.col("total_revenue"), 0).alias("value")),
-        F.struct(F.lit(2), F.lit("Total Orders"), count_label(F.col("total_orders"))),
-        F.struct(F.lit(3), F.lit("Avg Order Value"), dollars_label(F.col("avg_order_value"), 2)),
-        F.struct(F.lit(4), F.lit("Top Region"), F.col("top_region")),
+        card(1, "Total Revenue", dollars_label(F.col("total_revenue"), 0)),
+        card(2, "Total Orders", count_label(F.col("total_orders"))),
+        card(3, "Avg Order Value", dollars_label(F.col("avg_order_value"), 2)),
+        card(4, "Top Region", F.col("top_region")),
     )
     return h.select(F.inline(cards)).select(
         F.col("position").cast("int"), F.col("label"), F.col("value")
