@@ -478,3 +478,55 @@ def standalone_sql_reports(spark: SparkSession, path: str) -> DataFrame:
     """Register the conformed tables as views and run every report statement; rows per statement."""
     sql_reports.register_views(tables(spark, path))
     return sql_reports.statement_row_counts(spark)
+
+
+# Streaming
+
+def incremental_order_upsert(spark: SparkSession, path: str) -> DataFrame:
+    """Stream order_headers into the current-orders table until caught up; return the table."""
+    from tillroll.streaming.sources import read_stream
+    from tillroll.streaming.upsert import start_order_upsert
+
+    base = output_dir(spark, "incremental_order_upsert")
+    target = os.path.join(base, "orders")
+    query = start_order_upsert(spark, read_stream(spark, path, "order_headers"), target, os.path.join(base, "_checkpoint"))
+    query.awaitTermination()
+    return merge.read_table(spark, target)
+
+
+def streaming_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Stream order_items into the monthly revenue results table until caught up; return it."""
+    from tillroll.streaming import reports
+    from tillroll.streaming.sources import read_stream
+
+    base = output_dir(spark, "streaming_monthly_revenue")
+    agg = reports.monthly_revenue_stream(read_stream(spark, path, "order_items"), tables(spark, path))
+    query = reports.start_results_table(agg, reports.finish_monthly, os.path.join(base, "monthly_revenue"),
+                                        os.path.join(base, "_checkpoint"))
+    query.awaitTermination()
+    return reports.read_results(spark, os.path.join(base, "monthly_revenue")).orderBy(F.asc_nulls_first("month"))
+
+
+def streaming_region_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Stream order_items into the regional sales results table until caught up; return it."""
+    from tillroll.streaming import reports
+    from tillroll.streaming.sources import read_stream
+
+    base = output_dir(spark, "streaming_region_revenue")
+    agg = reports.region_revenue_stream(read_stream(spark, path, "order_items"), tables(spark, path))
+    query = reports.start_results_table(agg, reports.finish_regional, os.path.join(base, "regional_sales"),
+                                        os.path.join(base, "_checkpoint"))
+    query.awaitTermination()
+    return reports.read_results(spark, os.path.join(base, "regional_sales")).orderBy(F.desc_nulls_last("total_revenue"))
+
+
+def streaming_line_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Stream order_items through validation until caught up; return the quarantine (item_id, reason)."""
+    from tillroll.streaming.quarantine import start_line_quarantine
+    from tillroll.streaming.sources import read_stream
+
+    base = output_dir(spark, "streaming_line_quarantine")
+    query = start_line_quarantine(read_stream(spark, path, "order_items"), raw(spark, path).products, base,
+                                  os.path.join(base, "_checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(os.path.join(base, "quarantine")).select("item_id", "reason")
