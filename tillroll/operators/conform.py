@@ -98,3 +98,31 @@ def conform(raw: RawTables) -> Conformed:
         orders=conform_orders(raw.order_headers),
         order_items=conform_order_lines(raw.order_items),
     )
+
+
+# DuckDB reference statements over the raw tables.
+CONFORM_ORDERS_SQL = """
+SELECT order_id, customer_id,
+       CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(order_date, '%Y-%m-%d')::DATE END
+           AS order_date,
+       CASE WHEN regexp_full_match(ship_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(ship_date, '%Y-%m-%d')::DATE END
+           AS ship_date,
+       status, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn FROM order_headers) WHERE rn = 1
+"""
+
+CONFORM_ORDER_LINES_SQL = """
+SELECT item_id, order_id, product_id, quantity, discount::DECIMAL(5,4) AS discount, revenue::DECIMAL(18,2) AS revenue,
+       loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY item_id) AS rn FROM order_items) WHERE rn = 1
+"""
+
+DEDUPE_ORDER_LINES_SQL = """
+SELECT item_id, order_id, product_id, quantity, discount, revenue, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY item_id) AS rn FROM order_items) WHERE rn = 1
+"""
+
+CURRENT_ORDER_VERSIONS_SQL = """
+SELECT order_id, customer_id, order_date, ship_date, status, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn FROM order_headers) WHERE rn = 1
+"""

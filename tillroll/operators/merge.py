@@ -83,3 +83,15 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
 
 def table_folder(base: str, name: str) -> str:
     return os.path.join(base, name)
+
+
+# DuckDB reference statement: the orders table loaded before 2025-07-01 merged with the later rows.
+MERGE_ORDER_UPDATES_SQL = """
+WITH e AS (SELECT DISTINCT order_id FROM order_headers WHERE loaded_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+b AS (SELECT DISTINCT order_id FROM order_headers WHERE loaded_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn
+                       FROM order_headers) WHERE rn = 1)
+SELECT cur.order_id, customer_id, order_date, ship_date, status, loaded_at,
+       CASE WHEN e.order_id IS NULL THEN 'inserted' WHEN b.order_id IS NULL THEN 'unchanged' ELSE 'updated' END AS action
+FROM cur LEFT JOIN e ON cur.order_id = e.order_id LEFT JOIN b ON cur.order_id = b.order_id
+"""

@@ -104,3 +104,35 @@ SELECT rev::DOUBLE AS total_revenue, orders::BIGINT AS total_orders,
        (SELECT region_name FROM r) AS top_region, (SELECT category FROM k) AS top_category
 FROM t
 """
+
+_REGIONS_RANKED_SQL = CONFORMED_CTES_SQL + """
+, rg AS (SELECT r.region_id, r.region_name, sum(f.revenue) AS rev
+         FROM facts_c f JOIN customers c ON f.customer_id = c.customer_id JOIN regions r ON c.region_id = r.region_id
+         GROUP BY 1, 2)
+"""
+
+REGION_PANEL_SQL = _REGIONS_RANKED_SQL + f"""
+SELECT row_number() OVER (ORDER BY rev NULLS FIRST, region_id DESC)::INTEGER AS position, region_name,
+       rev::DOUBLE AS total_revenue,
+       printf('%.1f%%', {half_up_sql("rev * 100", "sum(rev) OVER () * 100", 1, scale_up=100)}) AS share_label
+FROM rg ORDER BY 1
+"""
+
+TOP_PRODUCTS_PANEL_SQL = CONFORMED_CTES_SQL + """
+, t AS (SELECT p.product_id, p.product_name, p.category, sum(l.revenue) AS rev
+        FROM lines_c l JOIN products p ON l.product_id = p.product_id GROUP BY ALL
+        ORDER BY rev DESC NULLS LAST, p.product_id LIMIT 8)
+SELECT row_number() OVER (ORDER BY rev DESC NULLS LAST, product_id)::INTEGER AS position, product_id,
+       CASE WHEN length(product_name) > 28 THEN substr(product_name, 1, 28) || '…' ELSE product_name END AS label,
+       category, rev::DOUBLE AS total_revenue,
+       '$' || format('{:,}', round_even(rev, 0)::BIGINT) AS value_label
+FROM t ORDER BY 1
+"""
+
+KPI_SCORECARDS_SQL = f"""
+WITH k AS ({KPI_SUMMARY_SQL})
+SELECT 1 AS position, 'Total Revenue' AS label, '$' || format('{{:,}}', round_even(total_revenue, 0)::BIGINT) AS value FROM k
+UNION ALL SELECT 2, 'Total Orders', format('{{:,}}', total_orders) FROM k
+UNION ALL SELECT 3, 'Avg Order Value', '$' || format('{{:,.2f}}', avg_order_value) FROM k
+UNION ALL SELECT 4, 'Top Region', top_region FROM k
+"""

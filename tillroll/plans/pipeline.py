@@ -81,3 +81,48 @@ def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
         for name, df in raw.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _count_sql(name: str, statement: str, label: str) -> str:
+    return f"SELECT '{name}' AS {label}, count(*)::BIGINT AS row_count FROM ({statement})"
+
+
+# DuckDB reference statements over the raw tables.
+LOAD_TYPED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count FROM {name}"
+    for name in ("regions", "products", "customers", "order_headers", "order_items")
+)
+
+
+def _standard_report_sql() -> dict[str, str]:
+    from tillroll.plans import products as p
+    from tillroll.plans import regions as r
+    from tillroll.plans import revenue as v
+
+    return {
+        "monthly_revenue": v.MONTHLY_REVENUE_SQL,
+        "top_products": p.TOP_PRODUCTS_SQL,
+        "regional_sales": r.REGIONAL_SALES_SQL,
+        "category_revenue": p.CATEGORY_REVENUE_SQL,
+        "segment_kpis": r.SEGMENT_KPIS_SQL,
+        "mom_growth": v.MOM_GROWTH_SQL,
+        "running_total": v.RUNNING_TOTAL_SQL,
+        "top_customers": r.TOP_CUSTOMERS_SQL,
+    }
+
+
+EXPORT_REPORT_CSVS_SQL = " UNION ALL ".join(
+    _count_sql(name, sql, "report_name") for name, sql in _standard_report_sql().items()
+)
+
+
+def _refresh_sql() -> str:
+    from tillroll.operators.conform import CONFORM_ORDER_LINES_SQL, CONFORM_ORDERS_SQL
+
+    parts = [("regions", "SELECT * FROM regions"), ("products", "SELECT * FROM products"),
+             ("customers", "SELECT * FROM customers"), ("orders", CONFORM_ORDERS_SQL),
+             ("order_items", CONFORM_ORDER_LINES_SQL)]
+    return " UNION ALL ".join(_count_sql(name, sql, "table_name") for name, sql in parts)
+
+
+REFRESH_TABLES_SQL = _refresh_sql()

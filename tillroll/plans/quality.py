@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import iso_date
 from tillroll.operators.conform import latest_versions
 from tillroll.operators.joins import join_dimension
+from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.sources.tables import RawTables
 
 PRIMARY_KEYS = [
@@ -243,3 +244,22 @@ ORDERS_WITHOUT_LINES_SQL = _CURRENT_HEADERS_SQL + """
 SELECT order_id, customer_id, order_date, status FROM cur
 WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = cur.order_id) ORDER BY 1
 """
+
+STREAMED_LINE_QUARANTINE_SQL = _CURRENT_HEADERS_SQL + """
+, d AS (SELECT item_id, product_id, quantity, discount, revenue,
+               EXISTS (SELECT 1 FROM products p WHERE p.product_id = ln.product_id) AS known_product FROM ln)
+SELECT item_id, reason FROM (
+  SELECT item_id, 'missing_product' AS reason FROM d WHERE product_id IS NULL
+  UNION ALL SELECT item_id, 'unknown_product' FROM d WHERE product_id IS NOT NULL AND NOT known_product
+  UNION ALL SELECT item_id, 'bad_quantity' FROM d WHERE quantity <= 0
+  UNION ALL SELECT item_id, 'bad_discount' FROM d WHERE discount IS NULL OR discount < 0 OR discount > 1
+  UNION ALL SELECT item_id, 'missing_revenue' FROM d WHERE revenue IS NULL) ORDER BY 1, 2
+"""
+
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column.name}' AS column_name, count(*)::BIGINT AS row_count, "
+    f"count(*) FILTER (WHERE {column.name} IS NULL)::BIGINT AS null_count, "
+    f"count(DISTINCT {column.name})::BIGINT AS distinct_count FROM {table}"
+    for table in ("regions", "customers", "products", "order_headers", "order_items")
+    for column in RAW_SCHEMAS[table].fields
+)

@@ -229,3 +229,96 @@ SELECT month, sum(revenue)::DOUBLE AS total_revenue, count(*)::BIGINT AS total_o
        {half_up_sql("sum(revenue) * 100", "sum(revenue_lines)", 2, scale_down=100)} AS avg_order_value
 FROM facts_c GROUP BY month ORDER BY month NULLS FIRST
 """
+
+_MONTHLY_SQL = CONFORMED_CTES_SQL + """
+, m AS (SELECT month, sum(revenue) AS rev FROM facts_c GROUP BY month)
+"""
+
+MOM_GROWTH_SQL = _MONTHLY_SQL + f"""
+SELECT month, rev::DOUBLE AS revenue, lag(rev) OVER w::DOUBLE AS prev_revenue,
+       {half_up_sql("(rev - lag(rev) OVER w) * 100", "lag(rev) OVER w * 100", 1, scale_up=100)} AS mom_growth_pct
+FROM m WINDOW w AS (ORDER BY month NULLS FIRST) ORDER BY month NULLS FIRST
+"""
+
+RUNNING_TOTAL_SQL = _MONTHLY_SQL + """
+SELECT month, rev::DOUBLE AS monthly_revenue,
+       sum(rev) OVER (ORDER BY month NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE AS running_total
+FROM m ORDER BY month NULLS FIRST
+"""
+
+REVENUE_TREND_SQL = _MONTHLY_SQL + f"""
+SELECT month, rev::DOUBLE AS total_revenue,
+       {half_up_sql("sum(rev) OVER w * 100", "count(rev) OVER w", 2, scale_down=100)} AS rolling_avg_revenue
+FROM m WINDOW w AS (ORDER BY month NULLS FIRST ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) ORDER BY month NULLS FIRST
+"""
+
+_QUARTERLY_SQL = CONFORMED_CTES_SQL + """
+, q AS (SELECT strftime(order_date, '%Y') AS year,
+               CASE WHEN month(order_date) <= 3 THEN 'Q1' WHEN month(order_date) <= 6 THEN 'Q2'
+                    WHEN month(order_date) <= 9 THEN 'Q3' ELSE 'Q4' END AS quarter,
+               sum(revenue) AS rev, count(*) AS orders FROM facts_c GROUP BY 1, 2)
+"""
+
+QUARTERLY_REVENUE_SQL = _QUARTERLY_SQL + """
+SELECT year, quarter, rev::DOUBLE AS quarterly_revenue, orders::BIGINT AS total_orders FROM q
+ORDER BY year NULLS FIRST, quarter
+"""
+
+QUARTERLY_GROWTH_SQL = _QUARTERLY_SQL + f"""
+SELECT year, quarter, rev::DOUBLE AS quarterly_revenue, lag(rev) OVER w::DOUBLE AS prev_revenue,
+       {half_up_sql("(rev - lag(rev) OVER w) * 100", "lag(rev) OVER w * 100", 1, scale_up=100)} AS growth_pct
+FROM q WINDOW w AS (ORDER BY year NULLS FIRST, quarter) ORDER BY year NULLS FIRST, quarter
+"""
+
+DAILY_REVENUE_SQL = CONFORMED_CTES_SQL + """
+SELECT order_date, sum(revenue)::DOUBLE AS total_revenue, count(*)::BIGINT AS total_orders,
+       sum(line_count)::BIGINT AS line_items
+FROM facts_c GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+YEARLY_SUMMARY_SQL = CONFORMED_CTES_SQL + f"""
+SELECT strftime(order_date, '%Y') AS year, sum(revenue)::DOUBLE AS total_revenue, count(*)::BIGINT AS total_orders,
+       count(DISTINCT customer_id)::BIGINT AS unique_customers,
+       {half_up_sql("sum(revenue) * 100", "count(*)", 2, scale_down=100)} AS avg_order_value
+FROM facts_c GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+_VALID_MONTHLY_SQL = CONFORMED_CTES_SQL + """
+, v AS (SELECT year(order_date) * 12 + month(order_date) - 1 AS idx, sum(revenue) AS rev, count(*) AS orders
+        FROM facts_c WHERE order_date IS NOT NULL GROUP BY 1)
+"""
+
+MONTHLY_REVENUE_FILLED_SQL = _VALID_MONTHLY_SQL + """
+, g AS (SELECT unnest(range((SELECT min(idx) FROM v), (SELECT max(idx) FROM v) + 1)) AS idx)
+SELECT printf('%04d-%02d', g.idx // 12, g.idx % 12 + 1) AS month, coalesce(v.rev, 0)::DOUBLE AS total_revenue,
+       coalesce(v.orders, 0)::BIGINT AS total_orders
+FROM g LEFT JOIN v ON g.idx = v.idx ORDER BY 1
+"""
+
+YEAR_OVER_YEAR_GROWTH_SQL = _VALID_MONTHLY_SQL + f"""
+SELECT printf('%04d-%02d', a.idx // 12, a.idx % 12 + 1) AS month, a.rev::DOUBLE AS revenue,
+       b.rev::DOUBLE AS prev_year_revenue,
+       {half_up_sql("(a.rev - b.rev) * 100", "b.rev * 100", 1, scale_up=100)} AS yoy_growth_pct
+FROM v a LEFT JOIN v b ON b.idx = a.idx - 12 ORDER BY 1
+"""
+
+STATUS_BREAKDOWN_SQL = CONFORMED_CTES_SQL + f"""
+, s AS (SELECT status, count(*) AS orders, sum(revenue) AS rev FROM facts_c GROUP BY 1)
+SELECT status, orders::BIGINT AS total_orders, rev::DOUBLE AS total_revenue,
+       {half_up_sql("rev * 100", "sum(rev) OVER () * 100", 1, scale_up=100)} AS revenue_share_pct
+FROM s ORDER BY total_revenue DESC NULLS LAST, status NULLS FIRST
+"""
+
+DISCOUNT_BAND_BY_MONTH_SQL = CONFORMED_CTES_SQL + """
+SELECT strftime(o.order_date, '%Y-%m') AS month,
+       CASE WHEN l.discount = 0 THEN 'No Discount' WHEN l.discount <= 0.10 THEN '1–10%'
+            WHEN l.discount <= 0.20 THEN '11–20%' ELSE '20%+' END AS discount_band,
+       count(*)::BIGINT AS line_items, sum(l.revenue)::DOUBLE AS total_revenue
+FROM lines_c l JOIN orders_c o ON l.order_id = o.order_id GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
+"""
+
+ORDER_TOTALS_SQL = CONFORMED_CTES_SQL + """
+SELECT order_id, customer_id, month AS order_month, line_count::BIGINT AS line_count, units::BIGINT AS units,
+       revenue::DOUBLE AS order_revenue
+FROM facts_c
+"""
