@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import merge
+from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed, conform, conform_order_lines, conform_orders, distinct_lines
 from tillroll.plans import (
     clusters,
@@ -504,7 +505,7 @@ def streaming_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
     query = reports.start_results_table(agg, reports.finish_monthly, os.path.join(base, "monthly_revenue"),
                                         os.path.join(base, "_checkpoint"))
     query.awaitTermination()
-    return reports.read_results(spark, os.path.join(base, "monthly_revenue")).orderBy(F.asc_nulls_first("month"))
+    return reports.read_results(spark, os.path.join(base, "monthly_revenue")).transform(sort_small, F.asc_nulls_first("month"))
 
 
 def streaming_region_revenue(spark: SparkSession, path: str) -> DataFrame:
@@ -517,7 +518,7 @@ def streaming_region_revenue(spark: SparkSession, path: str) -> DataFrame:
     query = reports.start_results_table(agg, reports.finish_regional, os.path.join(base, "regional_sales"),
                                         os.path.join(base, "_checkpoint"))
     query.awaitTermination()
-    return reports.read_results(spark, os.path.join(base, "regional_sales")).orderBy(F.desc_nulls_last("total_revenue"))
+    return reports.read_results(spark, os.path.join(base, "regional_sales")).transform(sort_small, F.desc_nulls_last("total_revenue"))
 
 
 def streaming_line_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -1,43 +1,27 @@
-"""Joins to dimension tables with a checked broadcast.
-
-A dimension is broadcast only after its row count is checked against a bound; above
-the bound the join is left to the planner (sort-merge, with adaptive execution
-splitting skewed partitions). Counting a freshly read Parquet table uses footer
-metadata only, so the check is cheap.
+"""Joins of facts to dimension tables.
+
+Dimension joins carry no broadcast hint by default. Spark itself broadcasts a side only
+when its size estimate, an upper bound derived from file sizes, is under
+``spark.sql.autoBroadcastJoinThreshold``; beyond it the join is a sort-merge join, and
+adaptive execution re-plans from the actual shuffle sizes and splits skewed partitions.
+:func:`bounded_broadcast` adds an explicit hint after counting the rows, for places
+where one count is paid once and reused (the static side of a long-running stream).
 """
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
+# Largest dimension, in rows, that an explicit hint broadcasts to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-_checked: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
-
-
-def row_count(df: DataFrame) -> int:
-    """Row count of a dimension, remembered for the life of the DataFrame object."""
-    try:
-        return _checked[df]
-    except (KeyError, TypeError):
-        n = df.count()
-        try:
-            _checked[df] = n
-        except TypeError:
-            pass
-        return n
-
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim`` unchanged."""
-    return F.broadcast(dim) if row_count(dim) <= max_rows else dim
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension only within the bound."""
-    return fact.join(bounded_broadcast(dim, max_rows), on=on, how=how)
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a fact to a dimension, leaving the broadcast decision to Spark's size check."""
+    return fact.join(dim, on=on, how=how)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_from_index, month_index
 from tillroll.functions.money import as_double
+from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed
 from tillroll.plans.facts import CONFORMED_CTES_SQL, order_facts
 
@@ -29,13 +30,13 @@ def monthly_active_customers(t: Conformed) -> DataFrame:
     )
     return g.select(
         "month", F.col("customers").cast("long").alias("active_customers"), F.col("orders").cast("long").alias("orders")
-    ).orderBy("month")
+    ).transform(sort_small, "month")
 
 
 def approx_monthly_active_customers(t: Conformed, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct ordering customers per order month."""
     g = counted_orders(t).groupBy("month").agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
-    return g.select("month", F.col("customers").cast("long").alias("active_customers")).orderBy("month")
+    return g.select("month", F.col("customers").cast("long").alias("active_customers")).transform(sort_small, "month")
 
 
 def first_order_months(t: Conformed) -> DataFrame:
@@ -46,7 +47,7 @@ def first_order_months(t: Conformed) -> DataFrame:
 def new_customers_by_month(t: Conformed) -> DataFrame:
     """Customers per month of their first counted order."""
     g = first_order_months(t).groupBy("first_idx").agg(F.count(F.lit(1)).alias("n"))
-    return g.select(month_from_index(F.col("first_idx")).alias("month"), F.col("n").cast("long").alias("new_customers")).orderBy(
+    return g.select(month_from_index(F.col("first_idx")).alias("month"), F.col("n").cast("long").alias("new_customers")).transform(sort_small, 
         "month"
     )
 
@@ -63,7 +64,7 @@ def cohort_retention(t: Conformed) -> DataFrame:
         F.col("months_since").cast("int").alias("months_since"),
         F.col("customers").cast("long").alias("customers"),
         size.cast("long").alias("cohort_size"),
-    ).orderBy("cohort_month", "months_since")
+    ).transform(sort_small, "cohort_month", "months_since")
 
 
 def days_between_orders(t: Conformed) -> DataFrame:
@@ -89,7 +90,7 @@ def days_between_orders(t: Conformed) -> DataFrame:
         "order_date",
         prev_id.alias("prev_order_id"),
         gap.cast("int").alias("days_since_prev"),
-    ).orderBy("customer_id", "order_date", "order_id")
+    )
 
 
 def repeat_purchase_counts(t: Conformed) -> DataFrame:
@@ -98,7 +99,7 @@ def repeat_purchase_counts(t: Conformed) -> DataFrame:
         F.count(F.lit(1)).alias("order_count")
     )
     g = per_customer.groupBy("order_count").agg(F.count(F.lit(1)).alias("customers"))
-    return g.select(F.col("order_count").cast("long"), F.col("customers").cast("long")).orderBy("order_count")
+    return g.select(F.col("order_count").cast("long"), F.col("customers").cast("long")).transform(sort_small, "order_count")
 
 
 def customer_lifetime_value(t: Conformed) -> DataFrame:
@@ -118,7 +119,7 @@ def customer_lifetime_value(t: Conformed) -> DataFrame:
         as_double(F.coalesce("revenue", F.lit(0))).alias("total_revenue"),
         "first_order_date",
         "last_order_date",
-    ).orderBy("customer_id")
+    )
 
 
 def inactive_customers(customers: DataFrame, raw_headers: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def inactive_customers(customers: DataFrame, raw_headers: DataFrame) -> DataFram
     ordering = raw_headers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return customers.join(ordering, "customer_id", "left_anti").select(
         "customer_id", "customer_name", "segment", "region_id"
-    ).orderBy("customer_id")
+    )
 
 
 # DuckDB reference statements over the raw tables.

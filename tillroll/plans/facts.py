@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, quarter_label, year_label
 from tillroll.operators.conform import Conformed
-from tillroll.operators.joins import bounded_broadcast, join_dimension
+from tillroll.operators.joins import join_dimension
 
 
 def order_line_totals(lines: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def line_orders(t: Conformed) -> DataFrame:
 
 
 def product_catalogue(t: Conformed) -> DataFrame:
-    """The product dimension, broadcast when within the size bound."""
-    return bounded_broadcast(t.products)
+    """The product dimension."""
+    return t.products
 
 
 # DuckDB statement prefix used by the reference SQL of the reports: the raw tables

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_from_index
+from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed
 from tillroll.plans.facts import CONFORMED_CTES_SQL, order_facts
 from tillroll.plans.revenue import _valid_monthly
@@ -67,7 +68,7 @@ def monthly_revenue_forecast(t: Conformed, horizon: int = 6) -> DataFrame:
         F.round(trend, 2).alias("trend_revenue"),
         F.round(factor, 4).alias("seasonal_factor"),
         F.round(F.greatest(trend * factor, F.lit(0.0)), 2).alias("forecast_revenue"),
-    ).orderBy("month")
+    ).transform(sort_small, "month")
 
 
 def approx_order_value_quantiles(t: Conformed, accuracy: int = 10_000) -> DataFrame:
@@ -86,7 +87,7 @@ def approx_order_value_quantiles(t: Conformed, accuracy: int = 10_000) -> DataFr
         F.col("orders").cast("long"),
         F.col("q")[0].alias("p50_order_value"),
         F.col("q")[1].alias("p90_order_value"),
-    ).orderBy(F.asc_nulls_first("month"))
+    ).transform(sort_small, F.asc_nulls_first("month"))
 
 
 # DuckDB reference statement for monthly_revenue_trend_fit over the raw tables.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_from_index, month_index, utc_date
+from tillroll.operators.ordering import sort_small
 
 
 def distinct_versions(raw_headers: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def order_status_changes(raw_headers: DataFrame) -> DataFrame:
     s = v.select("order_id", "loaded_at", "status", prev.alias("from_status"), seq.alias("seq"))
     return s.where((F.col("seq") > 1) & ~F.col("status").eqNullSafe(F.col("from_status"))).select(
         "order_id", "from_status", F.col("status").alias("to_status"), F.col("loaded_at").alias("changed_at")
-    ).orderBy("order_id", "changed_at")
+    )
 
 
 def orders_as_of_month_end(raw_headers: DataFrame, first_month: str = "2024-01", last_month: str = "2025-12") -> DataFrame:
@@ -63,7 +64,7 @@ def orders_as_of_month_end(raw_headers: DataFrame, first_month: str = "2024-01",
     )
     return snap.where(F.col("orders") > 0).select(
         month_from_index(F.col("idx")).alias("month"), "status", F.col("orders").cast("long").alias("orders")
-    ).orderBy("month", F.asc_nulls_first("status"))
+    ).transform(sort_small, "month", F.asc_nulls_first("status"))
 
 
 # DuckDB reference statements over the raw tables.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import percent_label, shorten
 from tillroll.functions.money import as_double, count_label, dollars_label, money_ratio, share_pct
+from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed
 from tillroll.plans import products, regions, revenue
 from tillroll.plans.facts import CONFORMED_CTES_SQL, half_up_sql
@@ -60,7 +61,7 @@ def kpi_scorecards(t: Conformed) -> DataFrame:
     )
     return h.select(F.inline(cards)).select(
         F.col("position").cast("int"), F.col("label"), F.col("value")
-    ).orderBy("position")
+    ).transform(sort_small, "position")
 
 
 def top_products_panel(t: Conformed, n: int = 8) -> DataFrame:
@@ -74,7 +75,7 @@ def top_products_panel(t: Conformed, n: int = 8) -> DataFrame:
         "category",
         "total_revenue",
         dollars_label(F.col("total_revenue").cast("decimal(38,2)"), 0).alias("value_label"),
-    ).orderBy("position")
+    ).transform(sort_small, "position")
 
 
 def region_panel(t: Conformed) -> DataFrame:
@@ -88,7 +89,7 @@ def region_panel(t: Conformed) -> DataFrame:
         "region_name",
         as_double("revenue").alias("total_revenue"),
         percent_label(F.col("share"), 1).alias("share_label"),
-    ).orderBy("position")
+    ).transform(sort_small, "position")
 
 
 # DuckDB reference statement for kpi_summary over the raw tables.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import discount_band
 from tillroll.functions.money import as_double, cents, rounded_ratio, share_pct, units
+from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed
-from tillroll.operators.joins import bounded_broadcast
 from tillroll.plans.facts import CONFORMED_CTES_SQL, half_up_sql, product_catalogue
 
 
@@ -65,7 +65,7 @@ def category_revenue(t: Conformed) -> DataFrame:
         as_double("revenue").alias("total_revenue"),
         F.col("units").cast("long").alias("units_sold"),
         as_double(share_pct(F.col("revenue"), total)).alias("revenue_share_pct"),
-    ).orderBy(F.desc_nulls_last("total_revenue"), "category")
+    ).transform(sort_small, F.desc_nulls_last("total_revenue"), "category")
 
 
 def subcategory_revenue(t: Conformed) -> DataFrame:
@@ -79,7 +79,7 @@ def subcategory_revenue(t: Conformed) -> DataFrame:
         as_double("revenue").alias("total_revenue"),
         F.col("units").cast("long").alias("units_sold"),
         F.col("lines").cast("long").alias("line_items"),
-    ).orderBy(F.desc_nulls_last("total_revenue"), "category", "sub_category")
+    ).transform(sort_small, F.desc_nulls_last("total_revenue"), "category", "sub_category")
 
 
 def discount_impact(t: Conformed) -> DataFrame:
@@ -99,7 +99,7 @@ def discount_impact(t: Conformed) -> DataFrame:
         F.col("lines").cast("long").alias("line_items"),
         as_double("revenue").alias("total_revenue"),
         as_double(F.round("per_unit", 2)).alias("avg_revenue_per_unit"),
-    ).orderBy(F.desc_nulls_last("total_revenue"), "discount_band")
+    ).transform(sort_small, F.desc_nulls_last("total_revenue"), "discount_band")
 
 
 def discount_band_by_category(t: Conformed) -> DataFrame:
@@ -113,7 +113,7 @@ def discount_band_by_category(t: Conformed) -> DataFrame:
         "discount_band",
         F.col("lines").cast("long").alias("line_items"),
         as_double("revenue").alias("total_revenue"),
-    ).orderBy("category", "discount_band")
+    ).transform(sort_small, "category", "discount_band")
 
 
 def product_sales_summary(t: Conformed) -> DataFrame:
@@ -128,7 +128,7 @@ def product_sales_summary(t: Conformed) -> DataFrame:
         F.coalesce("units", F.lit(0)).cast("long").alias("units_sold"),
         as_double(F.coalesce("revenue", F.lit(0))).alias("total_revenue"),
         as_double(_mean_discount_pct(p)).alias("avg_discount_pct"),
-    ).orderBy("product_id")
+    ).transform(sort_small, "product_id")
 
 
 def top_products_by_category(t: Conformed, n: int = 3) -> DataFrame:
@@ -144,14 +144,14 @@ def top_products_by_category(t: Conformed, n: int = 3) -> DataFrame:
         "product_name",
         as_double("revenue").alias("total_revenue"),
         F.col("category_rank").cast("int").alias("category_rank"),
-    ).orderBy("category", "category_rank", "product_id")
+    ).transform(sort_small, "category", "category_rank", "product_id")
 
 
 def unsold_products(t: Conformed, raw_items: DataFrame | None = None) -> DataFrame:
     """Catalogue products whose product_id appears on no order line (copies included)."""
     items = raw_items if raw_items is not None else t.order_items
     sold = items.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    return t.products.join(sold, "product_id", "left_anti").select("product_id", "product_name", "category").orderBy(
+    return t.products.join(sold, "product_id", "left_anti").select("product_id", "product_name", "category").transform(sort_small, 
         "product_id"
     )
 
@@ -171,7 +171,7 @@ def approx_top_products(t: Conformed, share: float = 0.01) -> DataFrame:
         counts.withColumn("_n", total)
         .where(F.col("line_count") * F.lit(1.0) >= F.col("_n") * F.lit(share))
         .select("product_id", F.col("line_count").cast("long").alias("line_count"))
-        .orderBy(F.desc("line_count"), "product_id")
+        .transform(sort_small, F.desc("line_count"), "product_id")
     )
 
 
@@ -192,9 +192,7 @@ def product_pair_counts(t: Conformed) -> DataFrame:
     a = basket.select("order_id", F.col("product_id").alias("product_a"))
     b = basket.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("long").alias("orders_together")).orderBy(
-        "product_a", "product_b"
-    )
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("long").alias("orders_together"))
 
 
 PRICE_SCALE = "decimal(12,6)"
@@ -206,7 +204,7 @@ def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     ``priced_revenue = unit_price x quantity x (1 - discount)`` with a NULL discount as
     0, rounded half away from zero to cents; NULL for an unknown or NULL product.
     """
-    catalogue = bounded_broadcast(products).select("product_id", cents("unit_price").alias("unit_price"))
+    catalogue = products.select("product_id", cents("unit_price").alias("unit_price"))
     j = lines.join(catalogue, "product_id", "left")
     d = F.coalesce(F.col("discount").try_cast(PRICE_SCALE), F.lit(0).cast(PRICE_SCALE))
     gross = F.col("unit_price") * F.col("quantity").cast("decimal(20,0)") * (F.lit(1).cast("decimal(1,0)") - d)

@@ -169,9 +169,7 @@ def orphan_order_lines(raw_items: DataFrame, raw_headers: DataFrame) -> DataFram
     """Lines (one per item_id) whose order_id matches no order header row of any version."""
     lines = raw_items.dropDuplicates(["item_id"])
     orders = raw_headers.select("order_id").distinct()
-    return lines.join(orders, "order_id", "left_anti").select("item_id", "order_id", "product_id", "revenue").orderBy(
-        "item_id"
-    )
+    return lines.join(orders, "order_id", "left_anti").select("item_id", "order_id", "product_id", "revenue")
 
 
 def orders_without_lines(raw_headers: DataFrame, raw_items: DataFrame) -> DataFrame:
@@ -180,7 +178,7 @@ def orders_without_lines(raw_headers: DataFrame, raw_items: DataFrame) -> DataFr
     with_lines = raw_items.select("order_id").distinct()
     return current.join(with_lines, "order_id", "left_anti").select(
         "order_id", "customer_id", "order_date", "status"
-    ).orderBy("order_id")
+    )
 
 
 # DuckDB reference statements over the raw tables.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
 from tillroll.functions.money import as_double, money_ratio, rounded_ratio, share_pct
+from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed
 from tillroll.operators.joins import join_dimension
 from tillroll.plans.facts import (
@@ -55,7 +56,7 @@ def regional_sales(t: Conformed) -> DataFrame:
         as_double("revenue").alias("total_revenue"),
         as_double(share_pct(F.col("revenue"), total)).alias("revenue_share_pct"),
         "region_id",
-    ).orderBy(F.desc_nulls_last("total_revenue"), "region_id").drop("region_id")
+    ).transform(sort_small, F.desc_nulls_last("total_revenue"), "region_id").drop("region_id")
 
 
 def segment_kpis(t: Conformed) -> DataFrame:
@@ -70,7 +71,7 @@ def segment_kpis(t: Conformed) -> DataFrame:
         F.col("customers").cast("long").alias("unique_customers"),
         as_double("revenue").alias("total_revenue"),
         as_double(money_ratio(F.col("revenue"), F.col("orders"))).alias("avg_order_value"),
-    ).orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("segment"))
+    ).transform(sort_small, F.desc_nulls_last("total_revenue"), F.asc_nulls_first("segment"))
 
 
 def region_product_totals(t: Conformed) -> DataFrame:
@@ -99,7 +100,7 @@ def region_product_rank(t: Conformed) -> DataFrame:
         as_double("revenue").alias("total_revenue"),
         _region_rank().cast("int").alias("region_rank"),
         "product_id",
-    ).orderBy("region_name", "region_rank", "product_id").drop("product_id")
+    ).transform(sort_small, "region_name", "region_rank", "product_id").drop("product_id")
 
 
 def top_products_by_region(t: Conformed, n: int = 5) -> DataFrame:
@@ -112,7 +113,7 @@ def top_products_by_region(t: Conformed, n: int = 5) -> DataFrame:
         "product_name",
         as_double("revenue").alias("total_revenue"),
         F.col("rk").cast("int").alias("region_rank"),
-    ).orderBy("region_name", "region_rank", "product_id")
+    ).transform(sort_small, "region_name", "region_rank", "product_id")
 
 
 def region_category_revenue(t: Conformed) -> DataFrame:
@@ -128,7 +129,7 @@ def region_category_revenue(t: Conformed) -> DataFrame:
         as_double("revenue").alias("total_revenue"),
         F.col("units").cast("long").alias("units_sold"),
         as_double(share_pct(F.col("revenue"), region_total)).alias("share_of_region_pct"),
-    ).orderBy("region_name", "category")
+    ).transform(sort_small, "region_name", "category")
 
 
 def top_customers(t: Conformed, n: int = 10) -> DataFrame:
@@ -144,7 +145,7 @@ def top_customers(t: Conformed, n: int = 10) -> DataFrame:
         as_double("revenue").alias("total_revenue"),
         F.col("orders").cast("long").alias("total_orders"),
         F.col("rk").cast("int").alias("revenue_rank"),
-    ).orderBy("revenue_rank", "customer_id")
+    ).transform(sort_small, "revenue_rank", "customer_id")
 
 
 def top_customers_by_region(t: Conformed, n: int = 3) -> DataFrame:
@@ -159,7 +160,7 @@ def top_customers_by_region(t: Conformed, n: int = 3) -> DataFrame:
         as_double("revenue").alias("total_revenue"),
         F.col("orders").cast("long").alias("total_orders"),
         F.col("rk").cast("int").alias("region_rank"),
-    ).orderBy("region_name", "region_rank", "customer_id")
+    ).transform(sort_small, "region_name", "region_rank", "customer_id")
 
 
 def shipping_days_by_region(t: Conformed) -> DataFrame:
@@ -179,7 +180,7 @@ def shipping_days_by_region(t: Conformed) -> DataFrame:
         as_double(rounded_ratio(F.col("days"), F.col("shipped"), 2)).alias("avg_days_to_ship"),
         F.col("orders").cast("long").alias("total_orders"),
         "region_id",
-    ).orderBy(F.asc_nulls_last("avg_days_to_ship"), "region_id").drop("region_id")
+    ).transform(sort_small, F.asc_nulls_last("avg_days_to_ship"), "region_id").drop("region_id")
 
 
 def monthly_revenue_by_region(t: Conformed) -> DataFrame:
@@ -190,7 +191,7 @@ def monthly_revenue_by_region(t: Conformed) -> DataFrame:
         "region_name",
         as_double("revenue").alias("total_revenue"),
         F.col("orders").cast("long").alias("total_orders"),
-    ).orderBy(F.asc_nulls_first("month"), "region_name")
+    ).transform(sort_small, F.asc_nulls_first("month"), "region_name")
 
 
 def monthly_revenue_by_category(t: Conformed) -> DataFrame:
@@ -207,7 +208,7 @@ def monthly_revenue_by_category(t: Conformed) -> DataFrame:
         "category",
         as_double("revenue").alias("total_revenue"),
         F.col("units").cast("long").alias("units_sold"),
-    ).orderBy(F.asc_nulls_first("month"), "category")
+    ).transform(sort_small, F.asc_nulls_first("month"), "category")
 
 
 def region_segment_rollup(t: Conformed) -> DataFrame:
@@ -225,7 +226,7 @@ def region_segment_rollup(t: Conformed) -> DataFrame:
         "segment",
         as_double("revenue").alias("total_revenue"),
         F.col("orders").cast("long").alias("total_orders"),
-    ).orderBy("level", F.asc_nulls_first("region_name"), F.asc_nulls_first("segment"))
+    ).transform(sort_small, "level", F.asc_nulls_first("region_name"), F.asc_nulls_first("segment"))
 
 
 def rolling_revenue_by_region(t: Conformed, window: int = 3) -> DataFrame:
@@ -242,7 +243,7 @@ def rolling_revenue_by_region(t: Conformed, window: int = 3) -> DataFrame:
         "month",
         as_double("revenue").alias("total_revenue"),
         as_double(mean).alias("rolling_avg_revenue"),
-    ).orderBy("region_name", "month")
+    ).transform(sort_small, "region_name", "month")
 
 
 def approx_distinct_customers_by_region(t: Conformed, rsd: float = 0.01) -> DataFrame:
@@ -255,7 +256,7 @@ def approx_distinct_customers_by_region(t: Conformed, rsd: float = 0.01) -> Data
         "region_name",
         F.col("orders").cast("long").alias("total_orders"),
         F.col("customers").cast("long").alias("unique_customers"),
-    ).orderBy("region_name")
+    ).transform(sort_small, "region_name")
 
 
 # DuckDB reference statements over the raw tables.

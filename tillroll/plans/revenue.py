@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_from_index, month_index
 from tillroll.functions.labels import discount_band
 from tillroll.functions.money import as_double, growth_pct, money_ratio, share_pct
+from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed
 from tillroll.plans.facts import CONFORMED_CTES_SQL, half_up_sql, order_facts, with_period_labels
 from tillroll.functions.dates import month_label
@@ -40,7 +41,7 @@ def monthly_revenue(t: Conformed) -> DataFrame:
         as_double("revenue").alias("total_revenue"),
         F.col("orders").cast("long").alias("total_orders"),
         as_double(money_ratio(F.col("revenue"), F.col("revenue_lines"))).alias("avg_order_value"),
-    ).orderBy(F.asc_nulls_first("month"))
+    ).transform(sort_small, F.asc_nulls_first("month"))
 
 
 def _by_month():
@@ -56,7 +57,7 @@ def mom_growth(t: Conformed) -> DataFrame:
         as_double("revenue").alias("revenue"),
         as_double(prev).alias("prev_revenue"),
         as_double(growth_pct(F.col("revenue"), prev)).alias("mom_growth_pct"),
-    ).orderBy(F.asc_nulls_first("month"))
+    ).transform(sort_small, F.asc_nulls_first("month"))
 
 
 def running_total(t: Conformed) -> DataFrame:
@@ -67,7 +68,7 @@ def running_total(t: Conformed) -> DataFrame:
         "month",
         as_double("revenue").alias("monthly_revenue"),
         as_double(cumulative).alias("running_total"),
-    ).orderBy(F.asc_nulls_first("month"))
+    ).transform(sort_small, F.asc_nulls_first("month"))
 
 
 def revenue_trend(t: Conformed, window: int = 3) -> DataFrame:
@@ -79,7 +80,7 @@ def revenue_trend(t: Conformed, window: int = 3) -> DataFrame:
         "month",
         as_double("revenue").alias("total_revenue"),
         as_double(mean).alias("rolling_avg_revenue"),
-    ).orderBy(F.asc_nulls_first("month"))
+    ).transform(sort_small, F.asc_nulls_first("month"))
 
 
 def quarterly_series(t: Conformed) -> DataFrame:
@@ -96,7 +97,7 @@ def quarterly_revenue(t: Conformed) -> DataFrame:
         "quarter",
         as_double("revenue").alias("quarterly_revenue"),
         F.col("orders").cast("long").alias("total_orders"),
-    ).orderBy(F.asc_nulls_first("year"), "quarter")
+    ).transform(sort_small, F.asc_nulls_first("year"), "quarter")
 
 
 def quarterly_growth(t: Conformed) -> DataFrame:
@@ -109,7 +110,7 @@ def quarterly_growth(t: Conformed) -> DataFrame:
         as_double("revenue").alias("quarterly_revenue"),
         as_double(prev).alias("prev_revenue"),
         as_double(growth_pct(F.col("revenue"), prev)).alias("growth_pct"),
-    ).orderBy(F.asc_nulls_first("year"), "quarter")
+    ).transform(sort_small, F.asc_nulls_first("year"), "quarter")
 
 
 def daily_revenue(t: Conformed) -> DataFrame:
@@ -124,7 +125,7 @@ def daily_revenue(t: Conformed) -> DataFrame:
         as_double("revenue").alias("total_revenue"),
         F.col("orders").cast("long").alias("total_orders"),
         F.col("lines").cast("long").alias("line_items"),
-    ).orderBy(F.asc_nulls_first("order_date"))
+    ).transform(sort_small, F.asc_nulls_first("order_date"))
 
 
 def yearly_summary(t: Conformed) -> DataFrame:
@@ -140,7 +141,7 @@ def yearly_summary(t: Conformed) -> DataFrame:
         F.col("orders").cast("long").alias("total_orders"),
         F.col("customers").cast("long").alias("unique_customers"),
         as_double(money_ratio(F.col("revenue"), F.col("orders"))).alias("avg_order_value"),
-    ).orderBy(F.asc_nulls_first("year"))
+    ).transform(sort_small, F.asc_nulls_first("year"))
 
 
 def _valid_monthly(t: Conformed) -> DataFrame:
@@ -161,7 +162,7 @@ def monthly_revenue_filled(t: Conformed) -> DataFrame:
         month_from_index(F.col("idx")).alias("month"),
         as_double(F.coalesce("revenue", F.lit(0).cast("decimal(38,2)"))).alias("total_revenue"),
         F.coalesce("orders", F.lit(0)).cast("long").alias("total_orders"),
-    ).orderBy("month")
+    ).transform(sort_small, "month")
 
 
 def year_over_year_growth(t: Conformed) -> DataFrame:
@@ -174,7 +175,7 @@ def year_over_year_growth(t: Conformed) -> DataFrame:
         as_double("revenue").alias("revenue"),
         as_double("prev").alias("prev_year_revenue"),
         as_double(growth_pct(F.col("revenue"), F.col("prev"))).alias("yoy_growth_pct"),
-    ).orderBy("month")
+    ).transform(sort_small, "month")
 
 
 def status_breakdown(t: Conformed) -> DataFrame:
@@ -186,7 +187,7 @@ def status_breakdown(t: Conformed) -> DataFrame:
         F.col("orders").cast("long").alias("total_orders"),
         as_double("revenue").alias("total_revenue"),
         as_double(share_pct(F.col("revenue"), total)).alias("revenue_share_pct"),
-    ).orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("status"))
+    ).transform(sort_small, F.desc_nulls_last("total_revenue"), F.asc_nulls_first("status"))
 
 
 def discount_band_by_month(t: Conformed) -> DataFrame:
@@ -207,7 +208,7 @@ def discount_band_by_month(t: Conformed) -> DataFrame:
         "discount_band",
         F.col("lines").cast("long").alias("line_items"),
         as_double("revenue").alias("total_revenue"),
-    ).orderBy(F.asc_nulls_first("month"), "discount_band")
+    ).transform(sort_small, F.asc_nulls_first("month"), "discount_band")
 
 
 def order_totals(t: Conformed) -> DataFrame:

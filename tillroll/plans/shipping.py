@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_date, month_label, utc_date
 from tillroll.functions.money import as_double, rounded_ratio
+from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed
 from tillroll.plans.facts import CONFORMED_CTES_SQL, half_up_sql, order_line_totals
 
@@ -26,7 +27,7 @@ def shipping_days_by_month(t: Conformed) -> DataFrame:
         F.col("orders").cast("long").alias("total_orders"),
         F.col("shipped").cast("long").alias("shipped_orders"),
         as_double(rounded_ratio(F.col("days"), F.col("shipped"), 2)).alias("avg_days_to_ship"),
-    ).orderBy(F.asc_nulls_first("month"))
+    ).transform(sort_small, F.asc_nulls_first("month"))
 
 
 def shipping_days_distribution(t: Conformed) -> DataFrame:
@@ -34,7 +35,7 @@ def shipping_days_distribution(t: Conformed) -> DataFrame:
     g = t.orders.select(_days_to_ship().alias("days_to_ship")).where(F.col("days_to_ship").isNotNull())
     return g.groupBy("days_to_ship").agg(F.count(F.lit(1)).cast("long").alias("orders")).select(
         F.col("days_to_ship").cast("int"), "orders"
-    ).orderBy("days_to_ship")
+    ).transform(sort_small, "days_to_ship")
 
 
 def ship_before_order(t: Conformed) -> DataFrame:
@@ -42,7 +43,7 @@ def ship_before_order(t: Conformed) -> DataFrame:
     early = F.datediff("order_date", "ship_date")
     return t.orders.where(early > 0).select(
         "order_id", "order_date", "ship_date", early.cast("int").alias("days_early")
-    ).orderBy("order_id")
+    )
 
 
 def order_size_distribution(t: Conformed) -> DataFrame:
@@ -51,7 +52,7 @@ def order_size_distribution(t: Conformed) -> DataFrame:
     sized = t.orders.select("order_id").join(counts, "order_id", "left").select(
         F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count")
     )
-    return sized.groupBy("line_count").agg(F.count(F.lit(1)).cast("long").alias("orders")).orderBy("line_count")
+    return sized.groupBy("line_count").agg(F.count(F.lit(1)).cast("long").alias("orders")).transform(sort_small, "line_count")
 
 
 def arrival_lag_distribution(raw_headers: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def arrival_lag_distribution(raw_headers: DataFrame) -> DataFrame:
     g = first.select(lag.alias("lag_days")).where(F.col("lag_days").isNotNull())
     return g.groupBy("lag_days").agg(F.count(F.lit(1)).cast("long").alias("orders")).select(
         F.col("lag_days").cast("int"), "orders"
-    ).orderBy("lag_days")
+    ).transform(sort_small, "lag_days")
 
 
 # DuckDB reference statements over the raw tables.

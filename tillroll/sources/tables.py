@@ -1,8 +1,9 @@
 """Typed reads of the raw tables.
 
-Every table is read with its declared schema, never an inferred one. The file's own
-footer schema is checked first, so a missing column or a column of another type fails
-loudly instead of turning into NULLs.
+Every table is read against its declared schema. For Parquet the file's own footer
+schema is checked against the declaration, so a missing column or a column of another
+type fails loudly instead of turning into NULLs, and only the declared columns are
+exposed. Other formats are read with the declared schema directly.
 """
 
 from __future__ import annotations
@@ -60,13 +61,41 @@ def check_schema(name: str, found: StructType, declared: StructType, optional: s
     return StructType(keep)
 
 
+# Schemas already checked, by (path, modification time, length) of a single-file table.
+_checked_files: dict[tuple, StructType] = {}
+
+
+def _file_signature(spark: SparkSession, path: str) -> tuple | None:
+    """(path, modification time, length) of a single file, None for a folder or a glob."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    status = fs.getFileStatus(hadoop_path)
+    if not status.isFile():
+        return None
+    return (str(status.getPath()), status.getModificationTime(), status.getLen())
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema after checking the stored one."""
+    """Read one raw table with its declared schema after checking the stored one.
+
+    The stored schema of an unchanged single file is checked once per process; tables
+    kept as folders are checked on every read.
+    """
     path = table_path(folder, name, fmt)
     declared = RAW_SCHEMAS[name]
     if fmt == "parquet":
-        stored = spark.read.parquet(path).schema
-        declared = check_schema(name, stored, declared, OPTIONAL_COLUMNS.get(name, set()))
+        signature = _file_signature(spark, path)
+        key = (name, signature) if signature else None
+        if key not in _checked_files:
+            stored = spark.read.parquet(path).schema
+            checked = check_schema(name, stored, declared, OPTIONAL_COLUMNS.get(name, set()))
+            if key is None:
+                return spark.read.schema(checked).parquet(path)
+            _checked_files[key] = checked
+        declared = _checked_files[key]
     return spark.read.schema(declared).format(fmt).load(path)
 
 
