@@ -80,7 +80,7 @@ ORDERS_AS_OF_MONTH_END_SQL = """
 WITH m AS (SELECT strftime(d, '%Y-%m') AS month, (d + INTERVAL 1 MONTH - INTERVAL 1 MICROSECOND) AS as_of
            FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) t(d)),
 v AS (SELECT DISTINCT order_id, loaded_at, status FROM order_headers),
-k AS (SELECT m.month, v.order_id, arg_max(v.status, v.loaded_at) AS status
+k AS (SELECT m.month, v.order_id, arg_max_null(v.status, v.loaded_at) AS status
       FROM m JOIN v ON timezone('UTC', v.loaded_at) <= m.as_of GROUP BY 1, 2)
 SELECT month, status, count(*)::BIGINT AS orders FROM k GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
 """

@@ -90,7 +90,7 @@ GROUP BY 1 ORDER BY 1
 """
 
 ARRIVAL_LAG_DISTRIBUTION_SQL = """
-WITH f AS (SELECT order_id, arg_min(order_date, loaded_at) AS d, min(loaded_at) AS t FROM order_headers GROUP BY 1),
+WITH f AS (SELECT order_id, arg_min_null(order_date, loaded_at) AS d, min(loaded_at) AS t FROM order_headers GROUP BY 1),
 g AS (SELECT (timezone('UTC', t)::DATE - CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                                             THEN try_strptime(d, '%Y-%m-%d')::DATE END)::INTEGER AS lag_days FROM f)
 SELECT lag_days, count(*)::BIGINT AS orders FROM g WHERE lag_days IS NOT NULL GROUP BY 1 ORDER BY 1
