@@ -34,11 +34,10 @@ def start_line_quarantine(lines: DataFrame, products: DataFrame, target: str, ch
     checked = line_checks(lines, None, products)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # A micro-batch reads a fixed set of files, so both writes see the same rows.
         clean, bad = split_checked(batch, "item_id")
         _write_partition(clean, os.path.join(target, "clean"), batch_id)
         _write_partition(bad, os.path.join(target, "quarantine"), batch_id)
-        batch.unpersist()
 
     writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -23,7 +23,9 @@ from tillroll.functions.money import as_double, cents, money_ratio, share_pct
 from tillroll.operators.conform import Conformed
 from tillroll.plans.facts import customer_regions
 
-_CENTS_NULL = F.lit(None).cast("decimal(18,2)")
+
+def _no_revenue():
+    return F.lit(None).cast("decimal(18,2)")
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def monthly_revenue_stream(lines: DataFrame, t: Conformed) -> DataFrame:
     joined = _distinct_lines(lines).join(orders, "order_id", "inner")
     first_of_order = joined.dropDuplicates(["order_id"])
     flagged = joined.select("month", "revenue", F.lit(0).alias("new_order")).unionByName(
-        first_of_order.select("month", _CENTS_NULL.alias("revenue"), F.lit(1).alias("new_order"))
+        first_of_order.select("month", _no_revenue().alias("revenue"), F.lit(1).alias("new_order"))
     )
     return flagged.groupBy("month").agg(
         F.sum("revenue").alias("revenue"), F.count("revenue").alias("revenue_lines"), F.sum("new_order").alias("orders")
@@ -64,9 +66,9 @@ def region_revenue_stream(lines: DataFrame, t: Conformed) -> DataFrame:
     keys = ["region_id", "region_name"]
     flagged = (
         joined.select(*keys, "revenue", F.lit(0).alias("new_order"), F.lit(0).alias("new_customer"))
-        .unionByName(first_of_order.select(*keys, _CENTS_NULL.alias("revenue"), F.lit(1).alias("new_order"),
+        .unionByName(first_of_order.select(*keys, _no_revenue().alias("revenue"), F.lit(1).alias("new_order"),
                                            F.lit(0).alias("new_customer")))
-        .unionByName(first_of_customer.select(*keys, _CENTS_NULL.alias("revenue"), F.lit(0).alias("new_order"),
+        .unionByName(first_of_customer.select(*keys, _no_revenue().alias("revenue"), F.lit(0).alias("new_order"),
                                               F.lit(1).alias("new_customer")))
     )
     return flagged.groupBy(*keys).agg(
