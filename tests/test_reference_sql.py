@@ -13,7 +13,7 @@ import pytest
 from tests.compare import diff_rows, duckdb_over
 from tillroll import jobs
 from tillroll.operators import conform, merge
-from tillroll.plans import customers, forecast, history, kpis, pipeline, products, quality, regions, revenue, shipping
+from tillroll.plans import customers, forecast, history, kpis, pipeline, products, quality, regions, returns, revenue, shipping, sql_reports
 
 CASES = {
     "monthly_revenue": (jobs.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
@@ -90,6 +90,11 @@ CASES = {
     "streaming_region_revenue": (jobs.streaming_region_revenue, regions.REGIONAL_SALES_SQL),
     "streaming_line_quarantine": (jobs.streaming_line_quarantine, quality.STREAMED_LINE_QUARANTINE_SQL),
     "incremental_order_upsert": (jobs.incremental_order_upsert, conform.CURRENT_ORDER_VERSIONS_SQL),
+    "dashboard_refresh": (jobs.dashboard_refresh, pipeline.DASHBOARD_REFRESH_SQL),
+    "standalone_sql_reports": (jobs.standalone_sql_reports, sql_reports.STATEMENT_ROW_COUNTS_SQL),
+    "product_return_rates": (jobs.product_return_rates, returns.PRODUCT_RETURN_RATES_SQL),
+    "monthly_discount_rate": (jobs.monthly_discount_rate, returns.MONTHLY_DISCOUNT_RATE_SQL),
+    "late_line_arrivals": (jobs.late_line_arrivals, returns.LATE_LINE_ARRIVALS_SQL),
 }
 
 

@@ -531,3 +531,26 @@ def streaming_line_quarantine(spark: SparkSession, path: str) -> DataFrame:
                                   os.path.join(base, "_checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(os.path.join(base, "quarantine")).select("item_id", "reason")
+
+
+# Returns, discounts and late arrivals
+
+def product_return_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Per product: orders and revenue on cancelled or returned orders and their share."""
+    from tillroll.plans import returns
+
+    return returns.product_return_rates(tables(spark, path))
+
+
+def monthly_discount_rate(spark: SparkSession, path: str) -> DataFrame:
+    """Per order month: list value, discount given and its share."""
+    from tillroll.plans import returns
+
+    return returns.monthly_discount_rate(tables(spark, path))
+
+
+def late_line_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Per landing month: lines, late lines and late revenue."""
+    from tillroll.plans import returns
+
+    return returns.late_line_arrivals(tables(spark, path))

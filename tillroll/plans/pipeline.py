@@ -38,6 +38,35 @@ def standard_reports(t: Conformed) -> list[tuple[str, DataFrame]]:
     return [(name, build(t)) for name, build in STANDARD_REPORTS]
 
 
+def report_builders() -> dict:
+    """Every report and headline dataset buildable from a conformed bundle, by name."""
+    from tillroll.plans import customers, returns, shipping
+
+    builders = dict(STANDARD_REPORTS)
+    builders.update({
+        "region_product_rank": regions.region_product_rank,
+        "discount_impact": products.discount_impact,
+        "quarterly_revenue": revenue.quarterly_revenue,
+        "shipping_days_by_region": regions.shipping_days_by_region,
+        "kpi_summary": kpis.kpi_summary,
+        "revenue_trend": revenue.revenue_trend,
+        "kpi_scorecards": kpis.kpi_scorecards,
+        "top_products_panel": kpis.top_products_panel,
+        "region_panel": kpis.region_panel,
+        "monthly_active_customers": customers.monthly_active_customers,
+        "shipping_days_by_month": shipping.shipping_days_by_month,
+        "product_return_rates": returns.product_return_rates,
+    })
+    return builders
+
+
+def run_reports(t: Conformed, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Lazy reports by name; the eight standard reports when ``names`` is None."""
+    builders = report_builders()
+    chosen = names if names is not None else [name for name, _ in STANDARD_REPORTS]
+    return {name: builders[name](t) for name in chosen}
+
+
 def export_report_csvs(spark: SparkSession, t: Conformed, out_dir: str) -> DataFrame:
     """Write the eight standard reports as CSV under ``out_dir``; (report_name, row_count)."""
     return export_csvs(spark, standard_reports(t), out_dir)
@@ -126,3 +155,21 @@ def _refresh_sql() -> str:
 
 
 REFRESH_TABLES_SQL = _refresh_sql()
+
+
+def _dashboard_sql() -> str:
+    from tillroll.plans import kpis as k
+    from tillroll.plans import products as p
+    from tillroll.plans import revenue as v
+
+    parts = {
+        "kpi_scorecards": k.KPI_SCORECARDS_SQL,
+        "revenue_trend": v.REVENUE_TREND_SQL,
+        "category_revenue": p.CATEGORY_REVENUE_SQL,
+        "top_products_panel": k.TOP_PRODUCTS_PANEL_SQL,
+        "region_panel": k.REGION_PANEL_SQL,
+    }
+    return " UNION ALL ".join(_count_sql(name, sql, "table_name") for name, sql in parts.items())
+
+
+DASHBOARD_REFRESH_SQL = _dashboard_sql()

@@ -127,3 +127,29 @@ def statement_row_counts(spark: SparkSession, prefix: str = "") -> DataFrame:
         for name in REPORT_STATEMENTS
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _statement_counts_sql() -> str:
+    from tillroll.plans import products, regions, revenue
+
+    reference = {
+        "monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
+        "top_products": products.TOP_PRODUCTS_SQL,
+        "regional_sales": regions.REGIONAL_SALES_SQL,
+        "category_revenue": products.CATEGORY_REVENUE_SQL,
+        "segment_kpis": regions.SEGMENT_KPIS_SQL,
+        "mom_growth": revenue.MOM_GROWTH_SQL,
+        "running_total": revenue.RUNNING_TOTAL_SQL,
+        "region_product_rank": regions.REGION_PRODUCT_RANK_SQL,
+        "top_customers": regions.TOP_CUSTOMERS_SQL,
+        "discount_impact": products.DISCOUNT_IMPACT_SQL,
+        "quarterly_revenue": revenue.QUARTERLY_REVENUE_SQL,
+        "shipping_days_by_region": regions.SHIPPING_DAYS_BY_REGION_SQL,
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS statement_name, count(*)::BIGINT AS row_count FROM ({sql})" for name, sql in reference.items()
+    )
+
+
+# DuckDB reference statement: rows each report statement returns over the raw tables.
+STATEMENT_ROW_COUNTS_SQL = _statement_counts_sql()
