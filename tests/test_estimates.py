@@ -64,7 +64,8 @@ def test_value_clusters_cover_ordering_customers(spark, sf):
     summary = clusters.groupBy("cluster").agg(F.avg("total_revenue").alias("mean")).orderBy("cluster").collect()
     assert [r.cluster for r in summary] == [0, 1, 2, 3]
     assert [r.mean for r in summary] == sorted(r.mean for r in summary)
-    ordering = order_facts(jobs.tables(spark, sf)).where("customer_id IS NOT NULL").select("customer_id").distinct()
+    t = jobs.tables(spark, sf)
+    ordering = order_facts(t).join(t.customers, "customer_id", "left_semi").select("customer_id").distinct()
     assert clusters.count() == clusters.select("customer_id").distinct().count() == ordering.count()
 
 
