@@ -74,3 +74,26 @@ def test_forecast_follows_last_month(spark, sf):
     last = max(r.month for r in jobs.monthly_revenue_filled(spark, sf).collect())
     assert len(rows) == 6 and rows[0].month > last
     assert all(r.forecast_revenue >= 0 and r.trend_revenue is not None for r in rows)
+
+
+def test_forecast_beats_flat_mean_on_held_out_months(spark, sf):
+    from tillroll.plans.forecast import monthly_revenue_forecast_backtest
+
+    t = jobs.tables(spark, sf)
+    rows = monthly_revenue_forecast_backtest(t, holdout=6).collect()
+    assert len(rows) == 6
+    model_error = sum(r.abs_pct_error for r in rows) / len(rows)
+    history = [r.total_revenue for r in jobs.monthly_revenue_filled(spark, sf).collect()][:-6]
+    flat = sum(history) / len(history)
+    flat_error = sum(abs(flat - r.actual_revenue) / r.actual_revenue * 100 for r in rows) / len(rows)
+    assert model_error < 20 and model_error < flat_error
+
+
+def test_value_clusters_are_separated(spark, sf):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    from tillroll.plans.clusters import fit_value_clusters
+
+    scored = fit_value_clusters(jobs.tables(spark, sf))
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="raw_cluster").evaluate(scored)
+    assert silhouette > 0.3

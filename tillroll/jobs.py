@@ -554,3 +554,8 @@ def late_line_arrivals(spark: SparkSession, path: str) -> DataFrame:
     from tillroll.plans import returns
 
     return returns.late_line_arrivals(tables(spark, path))
+
+
+def monthly_revenue_forecast_backtest(spark: SparkSession, path: str) -> DataFrame:
+    """Forecast error on the last six months when fitted on the months before them."""
+    return forecast.monthly_revenue_forecast_backtest(tables(spark, path))

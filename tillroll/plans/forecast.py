@@ -30,44 +30,63 @@ def monthly_revenue_trend_fit(t: Conformed, origin: int = TREND_ORIGIN) -> DataF
     )
 
 
-def monthly_revenue_forecast(t: Conformed, horizon: int = 6) -> DataFrame:
-    """Revenue forecast for the ``horizon`` months after the last order month.
-
-    Model: a least-squares linear trend times a multiplicative calendar-month factor,
-    the mean ratio of actual to trend revenue in that calendar month over the history
-    (1 when the month has no history). Columns: month, trend_revenue, seasonal_factor,
-    forecast_revenue.
-    """
-    m = _valid_monthly(t).select("idx", F.col("revenue").cast("double").alias("y")).where(F.col("y").isNotNull())
+def _forecast(monthly: DataFrame, horizon: int, fit_until: F.Column | None = None) -> DataFrame:
+    """idx, trend, factor, forecast for the ``horizon`` months after the last fitted month."""
+    m = monthly.select("idx", F.col("revenue").cast("double").alias("y")).where(F.col("y").isNotNull())
+    if fit_until is not None:
+        m = m.where(F.col("idx") <= fit_until)
     fit = m.agg(
-        F.regr_slope("y", "idx").alias("slope"),
-        F.regr_intercept("y", "idx").alias("intercept"),
+        F.coalesce(F.regr_slope("y", "idx"), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.regr_intercept("y", "idx"), F.avg("y")).alias("intercept"),
         F.max("idx").alias("last_idx"),
-        F.avg("y").alias("mean_y"),
-    )
-    slope = F.coalesce(F.col("slope"), F.lit(0.0))
-    intercept = F.coalesce(F.col("intercept"), F.col("mean_y"))
-    scored = m.select(
-        "idx",
-        "y",
-        (fit.select(slope).scalar() * F.col("idx") + fit.select(intercept).scalar()).alias("trend"),
-    )
-    seasonal = scored.where(F.col("trend") > 0).groupBy((F.col("idx") % 12).alias("moy")).agg(
-        F.avg(F.col("y") / F.col("trend")).alias("factor")
     )
+    trend_of = fit.select("slope").scalar() * F.col("idx") + fit.select("intercept").scalar()
+    seasonal = m.select("idx", "y", trend_of.alias("trend")).where(F.col("trend") > 0).groupBy(
+        (F.col("idx") % 12).alias("moy")
+    ).agg(F.avg(F.col("y") / F.col("trend")).alias("factor"))
     future = fit.where(F.col("last_idx").isNotNull()).select(
-        F.explode(F.sequence(F.col("last_idx") + 1, F.col("last_idx") + horizon)).alias("idx"),
-        slope.alias("slope"),
-        intercept.alias("intercept"),
+        F.explode(F.sequence(F.col("last_idx") + 1, F.col("last_idx") + horizon)).alias("idx"), "slope", "intercept"
     )
     f = future.withColumn("moy", F.col("idx") % 12).join(seasonal, "moy", "left")
     trend = F.col("slope") * F.col("idx") + F.col("intercept")
     factor = F.coalesce(F.col("factor"), F.lit(1.0))
+    return f.select("idx", trend.alias("trend"), factor.alias("factor"), F.greatest(trend * factor, F.lit(0.0)).alias("forecast"))
+
+
+def monthly_revenue_forecast(t: Conformed, horizon: int = 6, fit_until: str | None = None) -> DataFrame:
+    """Revenue forecast for the ``horizon`` months after the last month used for fitting.
+
+    Model: a least-squares linear trend times a multiplicative calendar-month factor,
+    the mean ratio of actual to trend revenue in that calendar month over the history
+    (1 when the month has no history). Fitting uses every month with lines, or only the
+    months up to ``fit_until`` (``YYYY-MM``). Columns: month, trend_revenue,
+    seasonal_factor, forecast_revenue.
+    """
+    cutoff = None if fit_until is None else F.lit(int(fit_until[:4]) * 12 + int(fit_until[5:7]) - 1)
+    f = _forecast(_valid_monthly(t), horizon, cutoff)
     return f.select(
         month_from_index(F.col("idx")).alias("month"),
-        F.round(trend, 2).alias("trend_revenue"),
-        F.round(factor, 4).alias("seasonal_factor"),
-        F.round(F.greatest(trend * factor, F.lit(0.0)), 2).alias("forecast_revenue"),
+        F.round("trend", 2).alias("trend_revenue"),
+        F.round("factor", 4).alias("seasonal_factor"),
+        F.round("forecast", 2).alias("forecast_revenue"),
+    ).transform(sort_small, "month")
+
+
+def monthly_revenue_forecast_backtest(t: Conformed, holdout: int = 6) -> DataFrame:
+    """Forecast the last ``holdout`` months from the months before them, against the actuals.
+
+    Columns: month, actual_revenue, forecast_revenue, abs_pct_error (percent, 1 place).
+    """
+    m = _valid_monthly(t)
+    cutoff = m.agg(F.max("idx")).scalar() - holdout
+    f = _forecast(m, holdout, cutoff)
+    j = f.join(m.select("idx", F.col("revenue").cast("double").alias("actual")), "idx", "inner")
+    error = F.abs(F.col("forecast") - F.col("actual")) / F.col("actual") * 100
+    return j.select(
+        month_from_index(F.col("idx")).alias("month"),
+        F.col("actual").alias("actual_revenue"),
+        F.round("forecast", 2).alias("forecast_revenue"),
+        F.round(error, 1).alias("abs_pct_error"),
     ).transform(sort_small, "month")
 
 
