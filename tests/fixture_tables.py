@@ -4,6 +4,7 @@ Three regions, five customers (one without region or segment), four products (tw
 sharing a name, one never sold), seven orders (one without lines, one cancelled, one
 re-delivered later with a new status, one exact copy) and eight line rows (one
 re-delivered copy, a NULL discount, band edges at 0, 0.05, 0.10, 0.20, 0.25 and 1.0).
+All names, addresses and figures are made up for the tests.
 """
 
 from __future__ import annotations
