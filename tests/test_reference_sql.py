@@ -119,3 +119,12 @@ def test_sorted_reports_come_back_sorted(spark, odd_dir):
     assert months[0] is None and months[1:] == sorted(months[1:])
     revenue_desc = [r.total_revenue for r in jobs.regional_sales(spark, odd_dir).collect()]
     assert revenue_desc == sorted(revenue_desc, reverse=True)
+
+
+@pytest.mark.parametrize("bits", [0, 2])
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_days_between_orders_split_into_small_id_ranges(spark, data_root, bits, folder):
+    """Narrow order_id ranges force most predecessors through the carry between runs."""
+    path = os.path.join(data_root, folder)
+    got = customers.days_between_orders(jobs.tables(spark, path), id_range_bits=bits).collect()
+    assert diff_rows(got, duckdb_over(path).sql(customers.DAYS_BETWEEN_ORDERS_SQL).fetchall()) == []

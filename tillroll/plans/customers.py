@@ -67,23 +67,31 @@ def cohort_retention(t: Conformed) -> DataFrame:
     ).transform(sort_small, "cohort_month", "months_since")
 
 
-def days_between_orders(t: Conformed) -> DataFrame:
+# Width, as a power of two, of the order_id ranges that split one customer-day.
+ORDER_ID_RANGE_BITS = 20
+
+
+def days_between_orders(t: Conformed, id_range_bits: int = ORDER_ID_RANGE_BITS) -> DataFrame:
     """For each counted order, the customer's preceding order (by date, then order_id) and the gap in days.
 
-    Orders are first ordered within (customer, day); each day's last order is then
-    carried to the customer's next active day. Window partitions therefore hold one
-    customer-day of orders, or one row per active day, never a whole account.
+    Orders are first ordered within (customer, day, order_id range); the last order of
+    each such run is then carried to the customer's next run. Counted orders are unique
+    per order_id, so a window partition holds at most 2**id_range_bits orders,
+    however many a single customer or day has; the carrying window holds one row per run.
     """
-    orders = counted_orders(t).select("order_id", "customer_id", "order_date")
-    same_day = orders.withColumn(
-        "prev_same_day", F.lag("order_id").over(Window.partitionBy("customer_id", "order_date").orderBy("order_id"))
+    orders = counted_orders(t).select(
+        "order_id", "customer_id", "order_date", F.shiftright("order_id", id_range_bits).alias("id_range")
+    )
+    run = ["customer_id", "order_date", "id_range"]
+    within = orders.withColumn("prev_in_run", F.lag("order_id").over(Window.partitionBy(*run).orderBy("order_id")))
+    runs = orders.groupBy(*run).agg(F.max("order_id").alias("last_id"))
+    prev_run = F.lag(F.struct("order_date", "last_id")).over(
+        Window.partitionBy("customer_id").orderBy("order_date", "id_range")
     )
-    days = orders.groupBy("customer_id", "order_date").agg(F.max("order_id").alias("last_id"))
-    prev_day = F.lag(F.struct("order_date", "last_id")).over(Window.partitionBy("customer_id").orderBy("order_date"))
-    carried = days.select("customer_id", "order_date", prev_day.alias("prev"))
-    j = same_day.join(carried, ["customer_id", "order_date"], "inner")
-    prev_id = F.coalesce(F.col("prev_same_day"), F.col("prev.last_id"))
-    gap = F.when(F.col("prev_same_day").isNotNull(), F.lit(0)).otherwise(F.datediff("order_date", "prev.order_date"))
+    carried = runs.select(*run, prev_run.alias("prev"))
+    j = within.join(carried, run, "inner")
+    prev_id = F.coalesce(F.col("prev_in_run"), F.col("prev.last_id"))
+    gap = F.when(F.col("prev_in_run").isNotNull(), F.lit(0)).otherwise(F.datediff("order_date", "prev.order_date"))
     return j.select(
         "order_id",
         "customer_id",
