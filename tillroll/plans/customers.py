@@ -79,9 +79,10 @@ def days_between_orders(t: Conformed, id_range_bits: int = ORDER_ID_RANGE_BITS)
     per order_id, so a window partition holds at most 2**id_range_bits orders,
     however many a single customer or day has; the carrying window holds one row per run.
     """
-    orders = counted_orders(t).select(
-        "order_id", "customer_id", "order_date", F.shiftright("order_id", id_range_bits).alias("id_range")
-    )
+    # order_id is never NULL here; a non-nullable range keeps the join from inferring a
+    # filter that would make the two reads of the current orders differ and stop reuse.
+    id_range = F.coalesce(F.shiftright("order_id", id_range_bits), F.lit(0).cast("long"))
+    orders = counted_orders(t).select("order_id", "customer_id", "order_date", id_range.alias("id_range"))
     run = ["customer_id", "order_date", "id_range"]
     within = orders.withColumn("prev_in_run", F.lag("order_id").over(Window.partitionBy(*run).orderBy("order_id")))
     runs = orders.groupBy(*run).agg(F.max("order_id").alias("last_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import iso_date
 from tillroll.operators.conform import latest_versions
 from tillroll.operators.joins import join_dimension
+from tillroll.operators.ordering import sort_small
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.sources.tables import RawTables
 
@@ -49,35 +50,76 @@ FOREIGN_KEYS = [
 _RESULT_COLUMNS = ["table_name", "column_name", "rule", "violations"]
 
 
-def _rule_row(df: DataFrame, table: str, column: str, rule: str, violations) -> DataFrame:
-    return df.agg(violations.alias("violations")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(rule).alias("rule"),
-        F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
+def _key_family(tables: dict, table: str, key: str, positions: dict) -> DataFrame:
+    """One row of counts for a table keyed by ``key`` and the foreign keys pointing at it.
+
+    The table's own rows (with NULL flags of its required columns) and the non-NULL
+    foreign-key values of its children are stacked and aggregated once per key value,
+    combining map-side, so a key repeated on a large share of rows collapses before the
+    shuffle. A second, global aggregation turns the per-key counts into the table's rule
+    counts: rows, distinct non-NULL keys, NULLs per required column and, per child, the
+    rows whose key has no parent row. ``positions`` gives each rule's place in the result.
+    """
+    required = [c for t, c in REQUIRED_COLUMNS if t == table]
+    children = [(ct, cc) for ct, cc, pt, pc in FOREIGN_KEYS if pt == table and pc == key]
+    key_type = tables[table].schema[key].dataType
+    parts = [
+        tables[table].select(
+            F.col(key).alias("_key"),
+            F.lit(1).alias("_own"),
+            *[F.col(c).isNull().cast("int").alias(f"_null_{c}") for c in required],
+            *[F.lit(0).alias(f"_child_{i}") for i in range(len(children))],
+        )
+    ]
+    for i, (child, column) in enumerate(children):
+        parts.append(
+            tables[child].where(F.col(column).isNotNull()).select(
+                F.col(column).cast(key_type).alias("_key"),
+                F.lit(0).alias("_own"),
+                *[F.lit(0).alias(f"_null_{c}") for c in required],
+                *[F.lit(1 if j == i else 0).alias(f"_child_{j}") for j in range(len(children))],
+            )
+        )
+    counted = [c for c in parts[0].columns if c != "_key"]
+    per_key = reduce(DataFrame.unionByName, parts).groupBy("_key").agg(*[F.sum(c).alias(c) for c in counted])
+    has_parent = F.col("_own") > 0
+    rules = [(table, key, "primary_key", F.sum("_own") - F.count_if(F.col("_key").isNotNull() & has_parent))]
+    rules += [(table, c, "not_null", F.sum(f"_null_{c}")) for c in required]
+    rules += [
+        (child, column, "foreign_key", F.sum(F.when(~has_parent, F.col(f"_child_{i}"))))
+        for i, (child, column) in enumerate(children)
+    ]
+    totals = per_key.agg(*[rule[3].alias(f"_r{i}") for i, rule in enumerate(rules)])
+    checked = F.array(
+        *[
+            F.struct(
+                F.lit(t).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.lit(r).alias("rule"),
+                F.coalesce(F.col(f"_r{i}"), F.lit(0)).cast("long").alias("violations"),
+                F.lit(positions[(t, c, r)]).alias("_pos"),
+            )
+            for i, (t, c, r, _) in enumerate(rules)
+        ]
     )
+    return totals.select(F.explode(checked).alias("r")).select("r.*")
 
 
 def constraint_violations(raw: RawTables) -> DataFrame:
     """Violations of the 5 primary keys, 10 required columns and 4 foreign keys (19 rows).
 
     Primary key: rows minus distinct non-NULL keys. Required: NULL rows. Foreign key:
-    rows whose non-NULL value has no parent (a NULL foreign key is legal).
+    rows whose non-NULL value has no parent (a NULL foreign key is legal). Each table is
+    checked together with the foreign keys that point at it, in one aggregation keyed by
+    its primary key; every raw table is read once per key it is grouped by.
     """
     tables = dict(raw.items())
-    rows = []
-    for table, column in PRIMARY_KEYS:
-        df = tables[table]
-        rows.append(_rule_row(df, table, column, "primary_key", F.count(F.lit(1)) - F.count_distinct(column)))
-    for table, column in REQUIRED_COLUMNS:
-        df = tables[table]
-        rows.append(_rule_row(df, table, column, "not_null", F.count_if(F.col(column).isNull())))
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        per_value = tables[child].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        keys = tables[parent].select(F.col(parent_column).alias(column)).distinct()
-        orphans = per_value.join(keys, column, "left_anti")
-        rows.append(_rule_row(orphans, child, column, "foreign_key", F.sum("n")))
-    return reduce(DataFrame.unionByName, rows)
+    order = [(t, c, "primary_key") for t, c in PRIMARY_KEYS]
+    order += [(t, c, "not_null") for t, c in REQUIRED_COLUMNS]
+    order += [(t, c, "foreign_key") for t, c, _, _ in FOREIGN_KEYS]
+    positions = {rule: i for i, rule in enumerate(order)}
+    rows = reduce(DataFrame.unionByName, [_key_family(tables, t, k, positions) for t, k in PRIMARY_KEYS])
+    return rows.transform(sort_small, "_pos").drop("_pos")
 
 
 def column_null_profile(raw: RawTables) -> DataFrame:

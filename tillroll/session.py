@@ -27,6 +27,9 @@ def local_session(app_name: str = "tillroll", cpus: int | str = "*", shuffle_par
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.driver.memory", "8g")
+        # Skips capturing the Python call site of every DataFrame call (error context only),
+        # which otherwise costs a JVM round trip per call while plans are built.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
