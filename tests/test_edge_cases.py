@@ -171,3 +171,37 @@ def test_latest_version_ignores_arrival_order(spark):
     later = dt.datetime(2025, 6, 1)
     headers = [(1, 1, "2024-01-01", None, "Pending", later), (1, 1, "2024-01-01", "2024-01-03", "Completed", LOADED)]
     assert rows(conform_orders(spark.createDataFrame(headers, RAW_SCHEMAS["order_headers"])).select("status")) == [("Pending",)]
+
+
+def test_month_end_counts_match_brute_force(spark):
+    from tillroll.plans import history
+
+    t = dt.datetime
+    headers = [
+        (10, 1, "2023-06-01", None, "Pending", t(2023, 6, 1)),
+        (10, 1, "2023-06-01", None, "Shipped", t(2023, 11, 30)),
+        (10, 1, "2023-06-01", None, "Completed", t(2024, 3, 5)),
+        (10, 1, "2023-06-01", None, None, t(2024, 3, 20)),
+        (10, 1, "2023-06-01", None, None, t(2024, 3, 20)),
+        (10, 1, "2023-06-01", None, "Returned", t(2026, 2, 1)),
+        (11, 2, "2025-12-01", None, "Lost", None),
+        (11, 2, "2025-12-01", None, "Pending", t(2025, 12, 31, 23, 59, 59, 999999)),
+        (12, 3, "2026-01-02", None, "Pending", t(2026, 1, 2)),
+        (13, 3, "2024-07-02", None, "Pending", t(2024, 7, 2)),
+        (13, 3, "2024-07-02", None, "Completed", t(2024, 7, 31)),
+        (13, 3, "2024-07-02", None, "Cancelled", t(2025, 1, 1)),
+    ]
+    raw = raw_tables(spark, order_headers=headers)
+    want = {}
+    for year in (2024, 2025):
+        for month in range(1, 13):
+            as_of = t(year + month // 12, month % 12 + 1, 1) - dt.timedelta(microseconds=1)
+            latest = {}
+            for order_id, _, _, _, status, loaded in headers:
+                if loaded is not None and loaded <= as_of and (order_id not in latest or loaded > latest[order_id][0]):
+                    latest[order_id] = (loaded, status)
+            for _, status in latest.values():
+                key = (f"{year}-{month:02d}", status)
+                want[key] = want.get(key, 0) + 1
+    got = {(r.month, r.status): r.orders for r in history.orders_as_of_month_end(raw.order_headers).collect()}
+    assert got == want

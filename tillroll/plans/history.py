@@ -1,9 +1,10 @@
 """Order history: status transitions between versions and point-in-time counts.
 
 Month-end snapshots are computed from version intervals, not by copying the table
-once per month: each distinct version is current from the month it landed until the
-month its successor landed, so it contributes a +1 and a -1 event and a running sum
-over months gives every snapshot. The work is linear in the number of versions.
+once per month: an order's last version of each landing month is current from that
+month until the month its successor landed, so it contributes a +1 and a -1 event and
+a running sum over months gives every snapshot. The work is linear in the number of
+versions.
 """
 
 from __future__ import annotations
@@ -40,10 +41,17 @@ def orders_as_of_month_end(raw_headers: DataFrame, first_month: str = "2024-01",
     """
     lo = int(first_month[:4]) * 12 + int(first_month[5:7]) - 1
     hi = int(last_month[:4]) * 12 + int(last_month[5:7]) - 1
-    v = distinct_versions(raw_headers).select("order_id", "loaded_at", "status")
-    landed = month_index(utc_date("loaded_at"))
-    nxt = F.lead(landed).over(Window.partitionBy("order_id").orderBy("loaded_at"))
-    spans = v.select("status", landed.alias("start"), nxt.alias("stop"))
+    # Only an order's last version landed by a month end counts then, so versions are
+    # first reduced to the last one per (order, landing month), with months before the
+    # range folded into its first month and months after it into one stop month. This
+    # combines map-side, and each order's window then holds at most hi - lo + 2 rows
+    # however many versions it has.
+    landed = F.least(F.greatest(month_index(utc_date("loaded_at")), F.lit(lo)), F.lit(hi + 1))
+    last = raw_headers.where(F.col("loaded_at").isNotNull()).groupBy("order_id", landed.alias("landed")).agg(
+        F.max(F.struct("loaded_at", "status")).alias("v")
+    )
+    nxt = F.lead("landed").over(Window.partitionBy("order_id").orderBy("landed"))
+    spans = last.select(F.col("v.status").alias("status"), F.col("landed").alias("start"), nxt.alias("stop"))
     spans = spans.select(
         "status",
         F.greatest(F.col("start"), F.lit(lo)).alias("start"),
