@@ -128,3 +128,12 @@ def test_days_between_orders_split_into_small_id_ranges(spark, data_root, bits,
     path = os.path.join(data_root, folder)
     got = customers.days_between_orders(jobs.tables(spark, path), id_range_bits=bits).collect()
     assert diff_rows(got, duckdb_over(path).sql(customers.DAYS_BETWEEN_ORDERS_SQL).fetchall()) == []
+
+
+@pytest.mark.parametrize("run_bits, block_bits", [(0, 1), (0, 62), (3, 30), (40, 41)])
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_status_changes_split_into_small_runs(spark, data_root, run_bits, block_bits, folder):
+    """Narrow runs and blocks send previous statuses through both carries."""
+    path = os.path.join(data_root, folder)
+    got = history.order_status_changes(jobs.raw(spark, path).order_headers, run_bits, block_bits).collect()
+    assert diff_rows(got, duckdb_over(path).sql(history.ORDER_STATUS_CHANGES_SQL).fetchall()) == []

@@ -21,15 +21,66 @@ def distinct_versions(raw_headers: DataFrame) -> DataFrame:
     return raw_headers.dropDuplicates(["order_id", "loaded_at"])
 
 
-def order_status_changes(raw_headers: DataFrame) -> DataFrame:
-    """Versions after an order's first whose status differs from the previous version's (NULL-aware)."""
-    v = distinct_versions(raw_headers).select("order_id", "loaded_at", "status")
-    w = Window.partitionBy("order_id").orderBy("loaded_at")
-    prev = F.lag("status").over(w)
-    seq = F.row_number().over(w)
-    s = v.select("order_id", "loaded_at", "status", prev.alias("from_status"), seq.alias("seq"))
-    return s.where((F.col("seq") > 1) & ~F.col("status").eqNullSafe(F.col("from_status"))).select(
-        "order_id", "from_status", F.col("status").alias("to_status"), F.col("loaded_at").alias("changed_at")
+# Widths, as powers of two of microseconds, of the loaded_at ranges that split one
+# order's versions: runs of about a second inside blocks of about twelve days.
+RUN_BITS = 20
+BLOCK_BITS = 40
+
+
+def order_status_changes(raw_headers: DataFrame, run_bits: int = RUN_BITS, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Versions after an order's first whose status differs from the previous version's (NULL-aware).
+
+    Distinct versions are ordered by loaded_at. An order's versions are split into runs
+    (loaded_at microseconds >> ``run_bits``) inside blocks (>> ``block_bits``): the
+    previous status is found inside the run, and a run's first version takes the last
+    status of the block's previous run, or of the order's previous block. A version
+    without a loaded_at sorts first in a run of its own. Distinct versions of one order
+    have distinct loaded_at values, so a run holds at most 2**run_bits of them and a
+    block at most 2**(block_bits - run_bits) runs; the per-order window holds one row
+    per block. No order, however many versions it has, becomes one long window.
+    """
+    micros = F.unix_micros("loaded_at")
+    lowest = F.lit(-(2**63)).cast("long")
+    v = distinct_versions(raw_headers).select(
+        "order_id",
+        "loaded_at",
+        "status",
+        F.coalesce(F.shiftright(micros, run_bits), lowest).alias("run"),
+        F.coalesce(F.shiftright(micros, block_bits), lowest).alias("block"),
+    )
+    # A previous version is carried as struct(status), so a missing one (NULL struct)
+    # differs from one whose status is NULL.
+    within = v.select(
+        "order_id", "run", "block", "loaded_at", "status",
+        F.lag(F.struct("status")).over(Window.partitionBy("order_id", "run").orderBy("loaded_at")).alias("prev"),
+    )
+    runs = within.groupBy("order_id", "run").agg(
+        F.max("block").alias("block"), F.max(F.struct("loaded_at", "status")).alias("last")
+    )
+    runs = runs.select(
+        "order_id", "run", "block", "last",
+        F.lag(F.struct("last.status")).over(Window.partitionBy("order_id", "block").orderBy("run")).alias("prev_run"),
+    )
+    blocks = runs.groupBy("order_id", "block").agg(F.max("last").alias("last"))
+    blocks = blocks.select(
+        "order_id", "block",
+        F.lag(F.struct("last.status")).over(Window.partitionBy("order_id").orderBy("block")).alias("prev_block"),
+    )
+    r, b = runs.alias("r"), blocks.alias("b")
+    run_prev = r.join(
+        b, F.col("r.order_id").eqNullSafe(F.col("b.order_id")) & (F.col("r.block") == F.col("b.block")), "inner"
+    ).select(
+        F.col("r.order_id").alias("order_id"), F.col("r.run").alias("run"),
+        F.coalesce("r.prev_run", "b.prev_block").alias("prev_first"),
+    )
+    w, p = within.alias("w"), run_prev.alias("p")
+    j = w.join(p, F.col("w.order_id").eqNullSafe(F.col("p.order_id")) & (F.col("w.run") == F.col("p.run")), "inner")
+    prev = F.coalesce(F.col("w.prev"), F.col("p.prev_first"))
+    return j.where(prev.isNotNull() & ~F.col("w.status").eqNullSafe(prev.getField("status"))).select(
+        F.col("w.order_id").alias("order_id"),
+        prev.getField("status").alias("from_status"),
+        F.col("w.status").alias("to_status"),
+        F.col("w.loaded_at").alias("changed_at"),
     )
 
 
