@@ -95,6 +95,8 @@ CASES = {
     "product_return_rates": (jobs.product_return_rates, returns.PRODUCT_RETURN_RATES_SQL),
     "monthly_discount_rate": (jobs.monthly_discount_rate, returns.MONTHLY_DISCOUNT_RATE_SQL),
     "late_line_arrivals": (jobs.late_line_arrivals, returns.LATE_LINE_ARRIVALS_SQL),
+    "customer_churn_by_month": (jobs.customer_churn_by_month, customers.CUSTOMER_CHURN_BY_MONTH_SQL),
+    "basket_size_by_segment": (jobs.basket_size_by_segment, customers.BASKET_SIZE_BY_SEGMENT_SQL),
 }
 
 

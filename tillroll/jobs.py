@@ -533,6 +533,18 @@ def streaming_line_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, "quarantine")).select("item_id", "reason")
 
 
+# Customer churn and basket size
+
+def customer_churn_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Per month: customers won so far, active in the last three months, lapsed, returning and new."""
+    return customers.customer_churn_by_month(tables(spark, path))
+
+
+def basket_size_by_segment(spark: SparkSession, path: str) -> DataFrame:
+    """Per segment and order month: orders and mean lines, units and revenue per order."""
+    return customers.basket_size_by_segment(tables(spark, path))
+
+
 # Returns, discounts and late arrivals
 
 def product_return_rates(spark: SparkSession, path: str) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_from_index, month_index
-from tillroll.functions.money import as_double
+from tillroll.functions.money import as_double, money_ratio, rounded_ratio
 from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed
-from tillroll.plans.facts import CONFORMED_CTES_SQL, order_facts
+from tillroll.plans.facts import CONFORMED_CTES_SQL, half_up_sql, order_facts
 
 
 def counted_orders(t: Conformed) -> DataFrame:
@@ -139,6 +139,86 @@ def inactive_customers(customers: DataFrame, raw_headers: DataFrame) -> DataFram
     )
 
 
+
+# A customer counts as active in the month of a counted order and this many months after
+# it; with no order for that long the customer has lapsed.
+ACTIVE_MONTHS = 3
+
+
+def customer_churn_by_month(t: Conformed, active_months: int = ACTIVE_MONTHS) -> DataFrame:
+    """Per month from the first to the last month with counted orders: customers won so far,
+    active (a counted order this month or in the previous ``active_months - 1``), lapsed,
+    newly lapsed this month, returning after a lapse this month, and new this month.
+
+    Each active month covers itself and the next ``active_months - 1`` months; a
+    customer's covered months form intervals that start at an order after a lapse and end
+    ``active_months`` after the last order before one. Intervals become +1/-1 events per
+    month and a running sum over months gives the active count. The window that finds the
+    intervals holds one row per active month of one customer.
+    """
+    active = counted_orders(t).select("customer_id", month_index("order_date").alias("idx")).distinct()
+    w = Window.partitionBy("customer_id").orderBy("idx")
+    prev, nxt = F.lag("idx").over(w), F.lead("idx").over(w)
+    marks = active.select(
+        "idx",
+        prev.isNull().alias("first"),
+        (prev.isNotNull() & (F.col("idx") - prev > active_months)).alias("returning"),
+        (nxt.isNull() | (nxt - F.col("idx") > active_months)).alias("lapses"),
+    )
+    starts = marks.where(F.col("first") | F.col("returning")).select(
+        "idx", F.lit(1).alias("delta"), F.col("first").cast("int").alias("new"), F.col("returning").cast("int").alias("back"),
+        F.lit(0).alias("lapsed"),
+    )
+    ends = marks.where("lapses").select(
+        (F.col("idx") + active_months).alias("idx"), F.lit(-1).alias("delta"), F.lit(0).alias("new"), F.lit(0).alias("back"),
+        F.lit(1).alias("lapsed"),
+    )
+    per_month = starts.unionByName(ends).groupBy("idx").agg(
+        *[F.sum(c).alias(c) for c in ("delta", "new", "back", "lapsed")]
+    )
+    bounds = active.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
+    months = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("idx"))
+    m = months.join(per_month, "idx", "left").na.fill(0, ["delta", "new", "back", "lapsed"])
+    upto = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    won, now_active = F.sum("new").over(upto), F.sum("delta").over(upto)
+    return m.select(
+        month_from_index(F.col("idx")).alias("month"),
+        won.cast("long").alias("customers_to_date"),
+        now_active.cast("long").alias("active_customers"),
+        (won - now_active).cast("long").alias("lapsed_customers"),
+        F.col("lapsed").cast("long").alias("newly_lapsed"),
+        F.col("back").cast("long").alias("returning_customers"),
+        F.col("new").cast("long").alias("new_customers"),
+    ).transform(sort_small, "month")
+
+
+def basket_size_by_segment(t: Conformed) -> DataFrame:
+    """Per customer segment text (NULL its own group) and order month: counted orders and
+    the mean lines, units and revenue per order, each rounded half away from zero to 2 places.
+
+    Current orders with lines whose customer is known (inner join). Orders are first
+    summed per (customer, month), so an account with a large share of all orders
+    collapses map-side before it meets the customer table.
+    """
+    per_customer = order_facts(t).groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("line_count").alias("lines"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )
+    s = per_customer.join(t.customers.select("customer_id", "segment"), "customer_id", "inner").groupBy(
+        "segment", "month"
+    ).agg(*[F.sum(c).alias(c) for c in ("orders", "lines", "units", "revenue")])
+    return s.select(
+        "segment",
+        "month",
+        F.col("orders").cast("long").alias("orders"),
+        as_double(rounded_ratio(F.col("lines"), F.col("orders"), 2)).alias("avg_lines"),
+        as_double(rounded_ratio(F.col("units"), F.col("orders"), 2)).alias("avg_units"),
+        as_double(money_ratio(F.col("revenue"), F.col("orders"))).alias("avg_order_value"),
+    ).transform(sort_small, F.asc_nulls_first("segment"), F.asc_nulls_first("month"))
+
+
 # DuckDB reference statements over the raw tables.
 _COUNTED_SQL = CONFORMED_CTES_SQL + """
 , co AS (SELECT * FROM facts_c WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
@@ -190,3 +270,36 @@ INACTIVE_CUSTOMERS_SQL = """
 SELECT customer_id, customer_name, segment, region_id FROM customers c
 WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.customer_id = c.customer_id) ORDER BY 1
 """
+
+CUSTOMER_CHURN_BY_MONTH_SQL = _COUNTED_SQL + f"""
+, a AS (SELECT DISTINCT customer_id, year(order_date) * 12 + month(order_date) - 1 AS idx FROM co),
+f AS (SELECT customer_id, min(idx) AS first_idx FROM a GROUP BY 1),
+m AS (SELECT unnest(range(min(idx), max(idx) + 1)) AS idx FROM a)
+SELECT printf('%04d-%02d', m.idx // 12, m.idx % 12 + 1) AS month,
+       (SELECT count(*) FROM f WHERE first_idx <= m.idx)::BIGINT AS customers_to_date,
+       (SELECT count(DISTINCT customer_id) FROM a WHERE a.idx BETWEEN m.idx - {ACTIVE_MONTHS - 1} AND m.idx)::BIGINT
+           AS active_customers,
+       ((SELECT count(*) FROM f WHERE first_idx <= m.idx)
+        - (SELECT count(DISTINCT customer_id) FROM a WHERE a.idx BETWEEN m.idx - {ACTIVE_MONTHS - 1} AND m.idx))::BIGINT
+           AS lapsed_customers,
+       (SELECT count(*) FROM a x WHERE x.idx = m.idx - {ACTIVE_MONTHS}
+          AND NOT EXISTS (SELECT 1 FROM a y WHERE y.customer_id = x.customer_id
+                          AND y.idx BETWEEN m.idx - {ACTIVE_MONTHS - 1} AND m.idx))::BIGINT AS newly_lapsed,
+       (SELECT count(*) FROM a x WHERE x.idx = m.idx
+          AND EXISTS (SELECT 1 FROM a y WHERE y.customer_id = x.customer_id AND y.idx < m.idx - {ACTIVE_MONTHS})
+          AND NOT EXISTS (SELECT 1 FROM a y WHERE y.customer_id = x.customer_id
+                          AND y.idx BETWEEN m.idx - {ACTIVE_MONTHS} AND m.idx - 1))::BIGINT AS returning_customers,
+       (SELECT count(*) FROM f WHERE first_idx = m.idx)::BIGINT AS new_customers
+FROM m ORDER BY 1
+"""
+
+BASKET_SIZE_BY_SEGMENT_SQL = CONFORMED_CTES_SQL + f"""
+, s AS (SELECT c.segment, f.month, count(*) AS orders, sum(f.line_count) AS lines, sum(f.units) AS units,
+               sum(f.revenue) AS revenue
+        FROM facts_c f JOIN customers c ON f.customer_id = c.customer_id GROUP BY 1, 2)
+SELECT segment, month, orders::BIGINT AS orders,
+       {half_up_sql("lines", "orders", 2)} AS avg_lines,
+       {half_up_sql("units", "orders", 2)} AS avg_units,
+       {half_up_sql("revenue * 100", "orders", 2, scale_down=100)} AS avg_order_value
+FROM s ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
