@@ -205,3 +205,20 @@ def test_month_end_counts_match_brute_force(spark):
                 want[key] = want.get(key, 0) + 1
     got = {(r.month, r.status): r.orders for r in history.orders_as_of_month_end(raw.order_headers).collect()}
     assert got == want
+
+
+def test_bounded_broadcast_hints_only_within_its_row_bound(spark):
+    from tillroll.operators.joins import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        dim = spark.range(10).withColumnRenamed("id", "k")
+
+        def plan(side):
+            return facts.join(side, "k")._jdf.queryExecution().executedPlan().toString()
+
+        assert "BroadcastHashJoin" in plan(bounded_broadcast(dim, 10))
+        assert "BroadcastHashJoin" not in plan(bounded_broadcast(dim, 9))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -5,7 +5,8 @@ when its size estimate, an upper bound derived from file sizes, is under
 ``spark.sql.autoBroadcastJoinThreshold``; beyond it the join is a sort-merge join, and
 adaptive execution re-plans from the actual shuffle sizes and splits skewed partitions.
 :func:`bounded_broadcast` adds an explicit hint after counting the rows, for places
-where one count is paid once and reused (the static side of a long-running stream).
+where one count is paid once and reused: the static product keys that every
+micro-batch of the streaming line checks joins.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_date
 from tillroll.operators.conform import latest_versions
-from tillroll.operators.joins import join_dimension
+from tillroll.operators.joins import bounded_broadcast, join_dimension
 from tillroll.operators.ordering import sort_small
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.sources.tables import RawTables
@@ -175,13 +175,18 @@ def order_checks(raw_headers: DataFrame, customers: DataFrame) -> DataFrame:
     return j.withColumn("reasons", _reasons(rules)).drop("_known")
 
 
-def line_checks(raw_items: DataFrame, raw_headers: DataFrame | None, products: DataFrame) -> DataFrame:
+def line_checks(raw_items: DataFrame, raw_headers: DataFrame | None, products: DataFrame,
+                broadcast_rows: int | None = None) -> DataFrame:
     """Order lines (one per item_id) with an array of failed rule names.
 
     ``raw_headers`` may be None when order arrival is not checked (streaming lines).
+    With ``broadcast_rows``, the known product keys are counted once now and broadcast
+    when there are at most that many; otherwise Spark's own size check decides.
     """
     lines = raw_items.dropDuplicates(["item_id"])
     known_products = products.select("product_id", F.lit(True).alias("_product")).distinct()
+    if broadcast_rows is not None:
+        known_products = bounded_broadcast(known_products, broadcast_rows)
     j = join_dimension(lines, known_products, "product_id", "left")
     rules = []
     if raw_headers is not None:

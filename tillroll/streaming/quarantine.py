@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS
 from tillroll.plans.quality import line_checks, split_checked
 
 
@@ -30,8 +31,13 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 def start_line_quarantine(lines: DataFrame, products: DataFrame, target: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Route streamed lines to ``target/clean`` and ``target/quarantine``."""
-    checked = line_checks(lines, None, products)
+    """Route streamed lines to ``target/clean`` and ``target/quarantine``.
+
+    The product keys are counted once when the stream starts; when they fit under
+    :data:`DEFAULT_BROADCAST_ROWS` every micro-batch joins them by broadcast instead of
+    shuffling its lines.
+    """
+    checked = line_checks(lines, None, products, broadcast_rows=DEFAULT_BROADCAST_ROWS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch reads a fixed set of files, so both writes see the same rows.
