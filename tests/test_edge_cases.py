@@ -222,3 +222,27 @@ def test_bounded_broadcast_hints_only_within_its_row_bound(spark):
         assert "BroadcastHashJoin" not in plan(bounded_broadcast(dim, 9))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_churn_counts_a_three_month_gap_as_active_and_a_longer_one_as_a_lapse(spark):
+    from tillroll.plans import customers
+
+    # Customer 1 orders in January and April 2024 (never lapses); customer 2 in January
+    # and June (lapses in April, returns in June). Order 3 has no lines and is ignored.
+    headers = [
+        (1, 1, "2024-01-05", None, "Completed", LOADED),
+        (2, 1, "2024-04-05", None, "Completed", LOADED),
+        (3, 2, "2024-03-01", None, "Completed", LOADED),
+        (4, 2, "2024-01-20", None, "Completed", LOADED),
+        (5, 2, "2024-06-30", None, "Completed", LOADED),
+    ]
+    items = [(i, order_id, 1, 1, 0.0, 10.0, LOADED) for i, order_id in enumerate([1, 2, 4, 5], start=1)]
+    t = conform(raw_tables(spark, order_headers=headers, order_items=items))
+    assert rows(customers.customer_churn_by_month(t)) == [
+        ("2024-01", 2, 2, 0, 0, 0, 2),
+        ("2024-02", 2, 2, 0, 0, 0, 0),
+        ("2024-03", 2, 2, 0, 0, 0, 0),
+        ("2024-04", 2, 1, 1, 1, 0, 0),
+        ("2024-05", 2, 1, 1, 0, 0, 0),
+        ("2024-06", 2, 2, 0, 0, 1, 0),
+    ]
