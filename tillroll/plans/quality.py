@@ -47,9 +47,6 @@ FOREIGN_KEYS = [
     ("order_items", "product_id", "products", "product_id"),
 ]
 
-_RESULT_COLUMNS = ["table_name", "column_name", "rule", "violations"]
-
-
 def _key_family(tables: dict, table: str, key: str, positions: dict) -> DataFrame:
     """One row of counts for a table keyed by ``key`` and the foreign keys pointing at it.
 
