@@ -451,8 +451,13 @@ def region_panel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_report_csvs(spark: SparkSession, path: str) -> DataFrame:
-    """Write the eight standard reports as CSV; rows written per report."""
-    return pipeline.export_report_csvs(spark, tables(spark, path), output_dir(spark, "report_csvs"))
+    """Write the eight standard reports as CSV; rows written per report.
+
+    The conformed facts are staged once under the run's folder and shared by the reports.
+    """
+    base = output_dir(spark, "report_csvs")
+    t = pipeline.staged_facts(spark, tables(spark, path), os.path.join(base, "_facts"))
+    return pipeline.export_report_csvs(spark, t, os.path.join(base, "reports"))
 
 
 def daily_reporting_run(spark: SparkSession, path: str) -> DataFrame:
@@ -461,8 +466,13 @@ def daily_reporting_run(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
-    """Rebuild every dashboard panel dataset; rows written per panel."""
-    return pipeline.dashboard_refresh(spark, tables(spark, path), output_dir(spark, "dashboard"))
+    """Rebuild every dashboard panel dataset; rows written per panel.
+
+    The conformed facts are staged once under the run's folder and shared by the panels.
+    """
+    base = output_dir(spark, "dashboard")
+    t = pipeline.staged_facts(spark, tables(spark, path), os.path.join(base, "_facts"))
+    return pipeline.dashboard_refresh(spark, t, os.path.join(base, "panels"))
 
 
 def load_typed_tables(spark: SparkSession, path: str) -> DataFrame:

@@ -83,6 +83,26 @@ def read_conformed(spark: SparkSession, folder: str) -> Conformed:
                        ("regions", "products", "customers", "orders", "order_items")))
 
 
+def staged_facts(spark: SparkSession, t: Conformed, folder: str) -> Conformed:
+    """``t`` with its conformed orders and lines written once as Parquet under ``folder``
+    and read back; the dimensions are kept as they are.
+
+    A bundle of reports built on the result shares one dedupe of the fact tables
+    instead of repeating it per report, and each report's scan of the stored facts is
+    column-pruned. The write goes through Spark's commit protocol, so a lost executor
+    only reruns its tasks.
+    """
+    for name in ("orders", "order_items"):
+        getattr(t, name).write.mode("overwrite").parquet(os.path.join(folder, name))
+    return Conformed(
+        regions=t.regions,
+        products=t.products,
+        customers=t.customers,
+        orders=spark.read.parquet(os.path.join(folder, "orders")),
+        order_items=spark.read.parquet(os.path.join(folder, "order_items")),
+    )
+
+
 def daily_reporting_run(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
     """Conform and store the tables, export the standard reports, return the headline row.
 
