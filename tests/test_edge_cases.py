@@ -246,3 +246,34 @@ def test_churn_counts_a_three_month_gap_as_active_and_a_longer_one_as_a_lapse(sp
         ("2024-05", 2, 1, 1, 0, 0, 0),
         ("2024-06", 2, 2, 0, 0, 1, 0),
     ]
+
+
+@pytest.mark.parametrize("run_bits, block_bits", [(20, 40), (0, 1)])
+def test_status_changes_with_null_keys_match_brute_force(spark, run_bits, block_bits):
+    from tillroll.plans import history
+
+    t = dt.datetime
+    versions = [
+        (None, "Pending", t(2024, 1, 1)),
+        (None, "Shipped", t(2024, 1, 1, 0, 0, 1)),
+        (20, "Pending", None),
+        (20, "Pending", t(2024, 2, 1)),
+        (20, None, t(2024, 2, 1, 0, 0, 0, 5)),
+        (20, None, t(2024, 2, 1, 0, 0, 0, 5)),
+        (20, "Shipped", t(2024, 3, 15)),
+        (20, "Completed", t(2025, 6, 1)),
+        (21, "Pending", None),
+        (21, "Completed", t(2024, 5, 5)),
+        (22, "Pending", t(2024, 5, 5)),
+    ]
+    headers = [(order_id, 1, "2024-01-01", None, status, loaded) for order_id, status, loaded in versions]
+    raw = raw_tables(spark, order_headers=headers)
+    want = []
+    for order_id in {v[0] for v in versions}:
+        own = sorted({(v[2], v[1]) for v in versions if v[0] == order_id}, key=lambda x: (x[0] is not None, x[0] or t.min))
+        for (_, before), (loaded, after) in zip(own, own[1:]):
+            if before != after:
+                want.append((order_id, before, after, loaded))
+    got = rows(history.order_status_changes(raw.order_headers, run_bits, block_bits))
+    key = lambda r: (r[0] is not None, r[0] or 0, r[3])
+    assert sorted(got, key=key) == sorted(want, key=key)
