@@ -7,8 +7,8 @@ compared. A group of copies is never expanded into pairs:
 
 * documents with the same shingle set form one node,
 * in each band bucket every node is compared with one member, another one per bucket,
-* members that stay apart from it are compared, in blocks, with the members of other
-  components in their bucket.
+* members that stay apart from it are compared, in blocks, with all members of their
+  bucket, and one link is kept for each component that they join.
 """
 
 from __future__ import annotations
@@ -135,20 +135,32 @@ def _agreement(similarity: float) -> Callable[..., Column]:
     return close
 
 
-def _apart(similarity: float) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Pairs within one block whose sketches agree though their components differ."""
+def _joining(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links between strays and members of one block whose components differ."""
 
     def run(block: pa.Table) -> pa.Table:
-        stray = np.asarray(block["stray"])
-        node, component = np.asarray(block["node"]), np.asarray(block["component"])
-        sketch = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(node), -1)
+        stray, node, component = (np.asarray(block[name]) for name in ("stray", "node", "component"))
+        sets = block["shingles"].combine_chunks()
+        size = np.diff(np.asarray(sets.offsets))
+        _, code = np.unique(np.asarray(sets.flatten()), return_inverse=True)
+        ends = np.cumsum(size)
         members = np.flatnonzero(~stray)
-        found = []
-        for i in np.flatnonzero(stray):
-            others = members[component[members] != component[i]]
-            near = others[(sketch[others] == sketch[i]).mean(axis=1) >= similarity - SLACK]
-            found.append(np.stack([np.minimum(node[i], node[near]), np.maximum(node[i], node[near])]))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+        inside = np.repeat(~stray, size)
+        member_codes = code[inside]
+        starts = np.cumsum(size[members]) - size[members]
+        known = np.zeros(len(code) + 1, np.int32)
+        found = [np.zeros((2, 0), np.int64)]
+        for i in np.flatnonzero(stray) if len(members) else ():
+            own = code[ends[i] - size[i]:ends[i]]
+            known[own] = 1
+            common = np.add.reduceat(known[member_codes], starts)
+            known[own] = 0
+            near = (100 * common >= percent * (size[i] + size[members] - common)) & (component[members] != component[i])
+            # One link to each other component is enough to join it.
+            _, first = np.unique(component[members][near], return_index=True)
+            other = node[members][near][first]
+            found.append(np.stack([np.minimum(node[i], other), np.maximum(node[i], other)]))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
 
     return run
@@ -192,8 +204,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
 
     links = _confirmed(scratch, _likely(pairs, sketches, percent), full, percent)
     found = components(scratch, links)
-    more = _strays(scratch, members, found, sketches, percent)
-    second = _confirmed(scratch, more, full, percent)
+    second = scratch.save(_strays(scratch, members, found, full, percent), "joining")
     if not second.isEmpty():
         found = components(scratch, links.union(second))
 
@@ -223,20 +234,24 @@ def _confirmed(scratch: Scratch, pairs: DataFrame, full: DataFrame, percent: int
                         .where(f"100 * common >= {percent} * (total - common)").select("a", "b"), "confirmed")
 
 
-def _strays(scratch: Scratch, members: DataFrame, found: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs between components that share a bucket of three or more nodes.
+def _strays(scratch: Scratch, members: DataFrame, found: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links between components that share a bucket of three or more nodes.
 
-    A stray is a member outside its hub's component. Strays meet all members of their
-    bucket in blocks of about ``BLOCK`` members; a stray goes to every block.
+    A stray is a member outside its hub's component. The strays and the members of a
+    bucket are dealt to blocks of about ``BLOCK``, and each block of strays meets each
+    block of members.
     """
     own = found.select("node", "component")
     hubs = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
     placed = members.where("n > 2").join(own, "node", "left").join(hubs, "hub", "left").select(
-        "band", "n", "node", F.coalesce("component", "node").alias("component"), F.coalesce("hub_component", "hub").alias("hub_component"))
-    placed = scratch.save(placed.withColumn("stray", F.expr("component <> hub_component")), "placed")
-    mixed = scratch.save(placed.where("stray").select("band").distinct(), "mixed")
-    open_ = placed.join(mixed, "band", "left_semi").join(sketches.select("node", "sketch"), "node")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    member = open_.select("band", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"), "node", "component", "sketch", F.lit(False).alias("stray"))
-    stray = open_.where("stray").select("band", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "node", "component", "sketch", F.lit(True).alias("stray"))
-    return member.union(stray).groupBy("band", "block").applyInArrow(_apart(percent / 100), "a bigint, b bigint").distinct()
+        "band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"), "node", F.coalesce("component", "node").alias("component"),
+        F.expr("coalesce(component, node) <> coalesce(hub_component, hub)").alias("stray"))
+    placed = scratch.save(placed, "placed")
+    mixed = scratch.save(placed.where("stray").groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("stray_blocks")), "mixed")
+    met = placed.join(mixed, "band").join(full, "node")
+    deal = lambda blocks: F.pmod(F.xxhash64("node"), blocks).cast("int")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    columns = ["band", "block", "stray_block", "node", "component", "shingles", "stray"]
+    member = met.withColumns({"block": deal("blocks"), "stray": F.lit(False)}).withColumn("stray_block", each("stray_blocks")).select(columns)
+    stray = met.where("stray").withColumn("stray_block", deal("stray_blocks")).withColumn("block", each("blocks")).select(columns)
+    return member.union(stray).groupBy("band", "block", "stray_block").applyInArrow(_joining(percent), "a bigint, b bigint").distinct()
