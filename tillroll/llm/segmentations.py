@@ -28,8 +28,8 @@ from tillroll.llm.words import mix, slices
 SAMPLES = 2
 SEED = 11
 LONGEST = 24
-KNOWN_UNITS = 300_000
-SLICE = 1 << 20
+KNOWN_UNITS = 100_000
+SLICE = 1 << 19
 #: Keeps products of piece weights within the range of doubles; cancels within a unit.
 BYTE_SCALE = 1e3
 STEPS_PER_UNIT = 128
@@ -114,8 +114,8 @@ class Lattice:
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self._grown = {name: _Grown(kind) for name, kind in (
-            ("last", np.int64), ("first", np.int64), ("start", np.int64), ("piece", np.int32), ("share", np.float64), ("log_share", np.float64), ("log_rest", np.float64))}
-        self._grown["first"].append(np.zeros(1, np.int64))
+            ("last", np.int32), ("first", np.int32), ("start", np.int32), ("piece", np.int32), ("share", np.float32), ("log_share", np.float32), ("log_rest", np.float32))}
+        self._grown["first"].append(np.zeros(1, np.int32))
         self._show()
 
     def _show(self) -> None:
@@ -242,7 +242,7 @@ class _Sample:
     def __init__(self, lattice: Lattice, edges: np.ndarray, owner: np.ndarray, value: float, key: int, fixed: int = 0, out: tuple[int, ...] = ()) -> None:
         """``fixed`` steps are shared with an earlier sample; ``out`` edges are excluded at the next."""
         self.edges, self.owner, self.value, self.key, self.fixed, self.out = edges, owner, value, key, fixed, out
-        before = np.concatenate(([0.0], np.cumsum(lattice.log_share[edges])))
+        before = np.concatenate(([0.0], np.cumsum(lattice.log_share[edges], dtype=np.float64)))
         self.log_probability = float(before[-1])
         mass = before[fixed:-1] + lattice.log_rest[edges[fixed:]]
         if out:
