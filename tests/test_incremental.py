@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 from tests.compare import diff_rows
 from tests.fixture_tables import LOADED, ORDER_HEADERS, ORDER_ITEMS, raw_tables
@@ -11,6 +12,7 @@ from tillroll.operators import merge
 from tillroll.operators.conform import conform
 from tillroll.plans import regions, revenue
 from tillroll.sources.schemas import RAW_SCHEMAS
+from tillroll.sources import sinks
 from tillroll.streaming import reports
 from tillroll.streaming.quarantine import start_line_quarantine
 from tillroll.streaming.sources import read_stream
@@ -52,10 +54,10 @@ def test_streaming_monthly_revenue_survives_restart(spark, tmp_path):
     t = conform(raw_tables(spark))
     land(spark, landing, "order_items", ORDER_ITEMS[:4])
 
-    def run():
-        agg = reports.monthly_revenue_stream(read_stream(spark, landing, "order_items", max_files_per_trigger=1), t)
-        reports.start_results_table(agg, reports.finish_monthly, out, ck).awaitTermination()
-        return reports.read_results(spark, out)
+    def run(now=t):
+        lines = read_stream(spark, landing, "order_items", max_files_per_trigger=1)
+        reports.start_order_totals(lines, out, ck).awaitTermination()
+        return reports.monthly_revenue(reports.order_totals(spark, out), now)
 
     partial = run()
     assert rows(partial) == [("2024-01", 380.0, 2, 126.67)]
@@ -63,6 +65,10 @@ def test_streaming_monthly_revenue_survives_restart(spark, tmp_path):
     land(spark, landing, "order_items", ORDER_ITEMS[3:] + [(3, 2, 1, 2, 0.05, 190.00, LOADED)])
     final = run()
     assert diff_rows(final.collect(), revenue.monthly_revenue(t).collect()) == []
+    # headers that land after their lines count without any new line
+    early = replace(t, orders=t.orders.where("order_id > 2"))
+    assert diff_rows(run(early).collect(), revenue.monthly_revenue(early).collect()) == []
+    assert diff_rows(run().collect(), revenue.monthly_revenue(t).collect()) == []
 
 
 def test_streaming_region_revenue_matches_batch(spark, tmp_path):
@@ -70,9 +76,25 @@ def test_streaming_region_revenue_matches_batch(spark, tmp_path):
     t = conform(raw_tables(spark))
     land(spark, landing, "order_items", ORDER_ITEMS[:3])
     land(spark, landing, "order_items", ORDER_ITEMS[2:])
-    agg = reports.region_revenue_stream(read_stream(spark, landing, "order_items", max_files_per_trigger=1), t)
-    reports.start_results_table(agg, reports.finish_regional, out, ck).awaitTermination()
-    assert diff_rows(reports.read_results(spark, out).collect(), regions.regional_sales(t).collect()) == []
+    reports.start_order_totals(read_stream(spark, landing, "order_items", max_files_per_trigger=1), out, ck).awaitTermination()
+    report = reports.regional_sales(reports.order_totals(spark, out), t)
+    assert diff_rows(report.collect(), regions.regional_sales(t).collect()) == []
+
+
+def test_no_line_ever_streamed(spark, tmp_path):
+    assert reports.order_totals(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_csv_keeps_outer_blanks_quotes_and_line_breaks(spark, tmp_path):
+    written = [("Technology", "1"), ("Technology ", "2"), (' a "b", c', "3"), ("two\nlines", "4")]
+    sinks.write_csv(spark.createDataFrame(written, "name string, n string"), str(tmp_path / "csv"))
+    assert rows(sinks.read_csv(spark, str(tmp_path / "csv"))) == sorted(written)
+
+
+def test_upsert_into_an_empty_table(spark, tmp_path):
+    headers = spark.createDataFrame(ORDER_HEADERS, RAW_SCHEMAS["order_headers"])
+    merge.upsert(spark, str(tmp_path / "orders"), headers.limit(0))
+    assert {r.action for r in merge.upsert(spark, str(tmp_path / "orders"), headers).collect()} == {"inserted"}
 
 
 def test_streaming_upsert_restart_keeps_latest(spark, tmp_path):

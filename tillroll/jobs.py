@@ -413,7 +413,7 @@ def quarantine_order_lines(spark: SparkSession, path: str) -> DataFrame:
 def _write_split(spark: SparkSession, clean: DataFrame, bad: DataFrame, base: str) -> DataFrame:
     clean.write.mode("overwrite").parquet(os.path.join(base, "clean"))
     bad.write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
-    return spark.read.parquet(os.path.join(base, "quarantine"))
+    return spark.read.schema(bad.schema).parquet(os.path.join(base, "quarantine"))
 
 
 def orphan_order_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -487,7 +487,8 @@ def refresh_tables(spark: SparkSession, path: str) -> DataFrame:
 
 def standalone_sql_reports(spark: SparkSession, path: str) -> DataFrame:
     """Register the conformed tables as views and run every report statement; rows per statement."""
-    sql_reports.register_views(tables(spark, path))
+    facts = os.path.join(output_dir(spark, "sql_reports"), "_facts")
+    sql_reports.register_views(pipeline.staged_facts(spark, tables(spark, path), facts))
     return sql_reports.statement_row_counts(spark)
 
 
@@ -506,29 +507,27 @@ def incremental_order_upsert(spark: SparkSession, path: str) -> DataFrame:
 
 
 def streaming_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Stream order_items into the monthly revenue results table until caught up; return it."""
+    """Stream order_items into totals per order until caught up; return the monthly revenue report."""
     from tillroll.streaming import reports
     from tillroll.streaming.sources import read_stream
 
     base = output_dir(spark, "streaming_monthly_revenue")
-    agg = reports.monthly_revenue_stream(read_stream(spark, path, "order_items"), tables(spark, path))
-    query = reports.start_results_table(agg, reports.finish_monthly, os.path.join(base, "monthly_revenue"),
-                                        os.path.join(base, "_checkpoint"))
-    query.awaitTermination()
-    return reports.read_results(spark, os.path.join(base, "monthly_revenue")).transform(sort_small, F.asc_nulls_first("month"))
+    totals = os.path.join(base, "order_totals")
+    reports.start_order_totals(read_stream(spark, path, "order_items"), totals, os.path.join(base, "_checkpoint")).awaitTermination()
+    report = reports.monthly_revenue(reports.order_totals(spark, totals), tables(spark, path))
+    return reports.stored(report, os.path.join(base, "monthly_revenue")).transform(sort_small, F.asc_nulls_first("month"))
 
 
 def streaming_region_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Stream order_items into the regional sales results table until caught up; return it."""
+    """Stream order_items into totals per order until caught up; return the regional sales report."""
     from tillroll.streaming import reports
     from tillroll.streaming.sources import read_stream
 
     base = output_dir(spark, "streaming_region_revenue")
-    agg = reports.region_revenue_stream(read_stream(spark, path, "order_items"), tables(spark, path))
-    query = reports.start_results_table(agg, reports.finish_regional, os.path.join(base, "regional_sales"),
-                                        os.path.join(base, "_checkpoint"))
-    query.awaitTermination()
-    return reports.read_results(spark, os.path.join(base, "regional_sales")).transform(sort_small, F.desc_nulls_last("total_revenue"))
+    totals = os.path.join(base, "order_totals")
+    reports.start_order_totals(read_stream(spark, path, "order_items"), totals, os.path.join(base, "_checkpoint")).awaitTermination()
+    report = reports.regional_sales(reports.order_totals(spark, totals), tables(spark, path))
+    return reports.stored(report, os.path.join(base, "regional_sales")).transform(sort_small, F.desc_nulls_last("total_revenue"))
 
 
 def streaming_line_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -540,7 +539,11 @@ def streaming_line_quarantine(spark: SparkSession, path: str) -> DataFrame:
     query = start_line_quarantine(read_stream(spark, path, "order_items"), raw(spark, path).products, base,
                                   os.path.join(base, "_checkpoint"))
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(base, "quarantine")).select("item_id", "reason")
+    quarantine = os.path.join(base, "quarantine")
+    schema = "item_id bigint, reason string"
+    if not merge.table_exists(spark, quarantine):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(quarantine)
 
 
 # Customer churn and basket size

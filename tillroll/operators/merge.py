@@ -48,7 +48,7 @@ def merge_versions(existing: DataFrame, batch: DataFrame, key: str = "order_id",
     return j.select(*picked, action.alias("action"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,9 +60,9 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, key: str = "order
     """Merge ``batch`` into the bucketed Parquet table at ``target``; return the touched rows with action."""
     checkpoint_dir(spark)
     batch = with_bucket(batch, key, buckets)
-    if _exists(spark, target):
+    if table_exists(spark, target):
         touched = batch.select(BUCKET).distinct()
-        existing = spark.read.parquet(target).join(touched, BUCKET, "left_semi")
+        existing = spark.read.schema(batch.schema).parquet(target).join(touched, BUCKET, "left_semi")
     else:
         existing = batch.select(*[c for c in batch.columns]).limit(0)
     merged = with_bucket(merge_versions(existing, batch, key, version), key, buckets).checkpoint(eager=True)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 def sort_small(df: DataFrame, *cols) -> DataFrame:
     """Sort a result that is small by construction (one row per month, region, band, product...).
 
-    The rows are gathered into one task and sorted there, which skips the sampling pass
-    and the extra stage of a range-partitioned global sort. Only the last stage, which
-    holds the already aggregated rows, runs as one task. Use ``orderBy`` for results
-    that grow with the data.
+    The finished rows are moved to one task and sorted there, which skips the sampling
+    pass of a range-partitioned global sort and leaves the aggregation before it parallel.
+    Use ``orderBy`` for results that grow with the data.
     """
-    return df.coalesce(1).sortWithinPartitions(*cols)
+    return df.repartition(1).sortWithinPartitions(*cols)

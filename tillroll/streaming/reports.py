@@ -1,15 +1,11 @@
-"""Reports kept up to date from order lines arriving as a stream.
-
-Lines are deduplicated by item_id in streaming state, so a copy arriving in a later
-batch is not counted again. The current orders (and customers and regions) are a
-static side joined to each micro-batch. Distinct counts are kept exactly by counting
-only the first line seen of each order (and of each customer): those rows come from
-further state-backed deduplications and are added to the aggregate as flags. With no
-watermark nothing is dropped, so late lines still count; the state grows with the
-number of keys, for which a RocksDB state store suits large inputs.
-
-Results are written in full on every micro-batch (they hold one row per month or
-region), so the results table always reflects every line processed so far.
+"""Revenue reports from order lines that arrive as a stream.
+
+The stream keeps one thing: totals per order. Copies of an item_id are dropped in
+streaming state, without a watermark, so late lines still count; each micro-batch writes
+its totals to a partition of its own, so a replayed batch replaces what it wrote before.
+A report joins all totals with the current orders when it is built. A line whose order
+header lands later is therefore counted as soon as the header is there, even if no
+further line arrives.
 """
 
 from __future__ import annotations
@@ -21,33 +17,45 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import month_label
 from tillroll.functions.money import as_double, cents, money_ratio, share_pct
 from tillroll.operators.conform import Conformed
+from tillroll.operators.merge import table_exists
 from tillroll.plans.facts import customer_regions
 
+TOTALS_SCHEMA = "order_id bigint, revenue decimal(28,2), revenue_lines bigint"
 
-def _no_revenue():
-    return F.lit(None).cast("decimal(18,2)")
 
+def start_order_totals(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add the totals per order of every micro-batch of new lines to the table ``target``."""
+    fresh = lines.dropDuplicates(["item_id"]).select("order_id", cents("revenue").alias("revenue"))
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["item_id"]).select("item_id", "order_id", cents("revenue").alias("revenue"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("order_id").agg(F.sum("revenue").alias("revenue"), F.count("revenue").alias("revenue_lines"))
+        (
+            totals.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(target)
+        )
+
+    writer = fresh.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def monthly_revenue_stream(lines: DataFrame, t: Conformed) -> DataFrame:
-    """Streaming aggregate per month: revenue, revenue_lines, orders (exact)."""
-    orders = t.orders.select("order_id", month_label("order_date").alias("month"))
-    joined = _distinct_lines(lines).join(orders, "order_id", "inner")
-    first_of_order = joined.dropDuplicates(["order_id"])
-    flagged = joined.select("month", "revenue", F.lit(0).alias("new_order")).unionByName(
-        first_of_order.select("month", _no_revenue().alias("revenue"), F.lit(1).alias("new_order"))
-    )
-    return flagged.groupBy("month").agg(
-        F.sum("revenue").alias("revenue"), F.count("revenue").alias("revenue_lines"), F.sum("new_order").alias("orders")
-    )
+def order_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Revenue and priced lines of every order over all micro-batches so far."""
+    if not table_exists(spark, target):
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    stored = spark.read.schema(TOTALS_SCHEMA).parquet(target)
+    return stored.groupBy("order_id").agg(F.sum("revenue").alias("revenue"), F.sum("revenue_lines").alias("revenue_lines"))
 
 
-def finish_monthly(agg: DataFrame) -> DataFrame:
-    """The monthly revenue report from the streaming aggregate."""
-    return agg.select(
+def monthly_revenue(totals: DataFrame, t: Conformed) -> DataFrame:
+    """The monthly revenue report from totals per order."""
+    months = t.orders.select("order_id", month_label("order_date").alias("month")).join(totals, "order_id").groupBy("month").agg(
+        F.sum("revenue").alias("revenue"), F.sum("revenue_lines").alias("revenue_lines"), F.count("*").alias("orders")
+    )
+    return months.select(
         "month",
         as_double("revenue").alias("total_revenue"),
         F.col("orders").cast("long").alias("total_orders"),
@@ -55,31 +63,16 @@ def finish_monthly(agg: DataFrame) -> DataFrame:
     )
 
 
-def region_revenue_stream(lines: DataFrame, t: Conformed) -> DataFrame:
-    """Streaming aggregate per region: revenue, orders and customers (exact)."""
-    orders = t.orders.select("order_id", "customer_id").join(
-        customer_regions(t).select("customer_id", "region_id", "region_name"), "customer_id", "inner"
+def regional_sales(totals: DataFrame, t: Conformed) -> DataFrame:
+    """The regional sales report from totals per order; summed by customer before the customer join."""
+    customers = t.orders.select("order_id", "customer_id").join(totals, "order_id").groupBy("customer_id").agg(
+        F.sum("revenue").alias("revenue"), F.count("*").alias("orders")
     )
-    joined = _distinct_lines(lines).join(orders, "order_id", "inner")
-    first_of_order = joined.dropDuplicates(["order_id"])
-    first_of_customer = first_of_order.dropDuplicates(["customer_id"])
-    keys = ["region_id", "region_name"]
-    flagged = (
-        joined.select(*keys, "revenue", F.lit(0).alias("new_order"), F.lit(0).alias("new_customer"))
-        .unionByName(first_of_order.select(*keys, _no_revenue().alias("revenue"), F.lit(1).alias("new_order"),
-                                           F.lit(0).alias("new_customer")))
-        .unionByName(first_of_customer.select(*keys, _no_revenue().alias("revenue"), F.lit(0).alias("new_order"),
-                                              F.lit(1).alias("new_customer")))
+    regions = customers.join(customer_regions(t), "customer_id").groupBy("region_id", "region_name").agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.count("*").alias("customers")
     )
-    return flagged.groupBy(*keys).agg(
-        F.sum("revenue").alias("revenue"), F.sum("new_order").alias("orders"), F.sum("new_customer").alias("customers")
-    )
-
-
-def finish_regional(agg: DataFrame) -> DataFrame:
-    """The regional sales report from the streaming aggregate."""
     total = F.sum("revenue").over(Window.partitionBy())
-    return agg.select(
+    return regions.select(
         "region_name",
         F.col("orders").cast("long").alias("total_orders"),
         F.col("customers").cast("long").alias("unique_customers"),
@@ -88,16 +81,7 @@ def finish_regional(agg: DataFrame) -> DataFrame:
     )
 
 
-def start_results_table(agg: DataFrame, finish, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``target`` equal to ``finish(aggregate so far)``, rewritten after each micro-batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).coalesce(1).write.mode("overwrite").parquet(target)
-
-    writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_results(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
+def stored(report: DataFrame, target: str) -> DataFrame:
+    """Replace the results table ``target`` with ``report`` and read it back."""
+    report.write.mode("overwrite").parquet(target)
+    return report.sparkSession.read.schema(report.schema).parquet(target)
