@@ -14,8 +14,9 @@ before every blank, and runs without one are cut every ``LONGEST`` characters.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
+from typing import Tuple
 
 import numpy as np
 import pyarrow as pa
@@ -338,8 +339,8 @@ def _parted(walked: tuple[np.ndarray, np.ndarray], counts: np.ndarray) -> list[t
 
 
 @cache
-def _lattice(path: str) -> Lattice:
-    return Lattice(path)
+def _pieces(path: str) -> Pieces:
+    return Pieces(path)
 
 
 def segmented(model: str, samples: int = SAMPLES) -> Callable[[Column | str, Column | str], Column]:
@@ -351,31 +352,38 @@ def segmented(model: str, samples: int = SAMPLES) -> Callable[[Column | str, Col
     """
 
     @arrow_udf(RESULT)
-    def encode(doc_id: pa.Array, text: pa.Array) -> pa.Array:
-        lattice = _lattice(model)
-        ids, sizes, counts, scores = [np.zeros(0, np.int32)], [], [], []
-        for i, j in slices(text, SLICE):
-            for found in sampled(lattice, doc_id[i:j].to_pylist(), text[i:j].to_pylist(), samples):
-                counts.append(len(found))
-                for edges, probability, inclusion in found:
-                    ids.append(lattice.piece[edges])
-                    sizes.append(len(edges))
-                    scores.append((probability, inclusion))
-        offsets = lambda n: pa.array(np.concatenate(([0], np.cumsum(n))).astype(np.int32))
-        scored = np.array(scores, np.float64).reshape(-1, 2)
-        one = pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets(sizes), pa.array(np.concatenate(ids))), pa.array(scored[:, 0].copy()), pa.array(scored[:, 1].copy())],
-                                         ["ids", "log_probability", "log_inclusion"])
-        return pa.ListArray.from_arrays(offsets(counts), one)
+    def encode(batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # One lattice for each task: it goes when the task ends.
+        lattice = Lattice(model)
+        for doc_id, text in batches:
+            yield _encoded(lattice, doc_id, text, samples)
 
     return encode
 
 
+def _encoded(lattice: Lattice, doc_id: pa.Array, text: pa.Array, samples: int) -> pa.Array:
+    """The sampled segmentations of a batch, as ``RESULT``."""
+    ids, sizes, counts, scores = [np.zeros(0, np.int32)], [], [], []
+    for i, j in slices(text, SLICE):
+        for found in sampled(lattice, doc_id[i:j].to_pylist(), text[i:j].to_pylist(), samples):
+            counts.append(len(found))
+            for edges, probability, inclusion in found:
+                ids.append(lattice.piece[edges])
+                sizes.append(len(edges))
+                scores.append((probability, inclusion))
+    offsets = lambda n: pa.array(np.concatenate(([0], np.cumsum(n))).astype(np.int32))
+    scored = np.array(scores, np.float64).reshape(-1, 2)
+    pieces = pa.ListArray.from_arrays(offsets(sizes), pa.array(np.concatenate(ids)))
+    one = pa.StructArray.from_arrays([pieces, pa.array(scored[:, 0].copy()), pa.array(scored[:, 1].copy())], ["ids", "log_probability", "log_inclusion"])
+    return pa.ListArray.from_arrays(offsets(counts), one)
+
+
 def decoded(model: str) -> Callable[[Column | str], Column]:
     """A column function from an array of ids to its text; null stays null."""
 
     @arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        pieces = _lattice(model).pieces
+        pieces = _pieces(model)
         return pa.array([None if x.as_py() is None else pieces.decode(x.as_py()) for x in ids], pa.string())
 
     return decode
