@@ -543,7 +543,7 @@ def streaming_line_quarantine(spark: SparkSession, path: str) -> DataFrame:
     schema = "item_id bigint, reason string"
     if not merge.table_exists(spark, quarantine):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(quarantine)
+    return spark.read.schema(schema).parquet(quarantine).select("item_id", "reason")
 
 
 # Customer churn and basket size
