@@ -16,15 +16,15 @@ WIDE_INT = "decimal(38,0)"
 
 
 def cents(value: Column | str) -> Column:
-    """A stored money amount as decimal(18,2), rounded half-up; NULL stays NULL."""
+    """A stored money amount as decimal(18,2), rounded half-up; NULL stays NULL, a value out of range fails."""
     c = F.col(value) if isinstance(value, str) else value
-    return c.try_cast(CENTS)
+    return c.cast(CENTS)
 
 
 def fraction(value: Column | str) -> Column:
-    """A stored discount as decimal(5,4) (0.05 becomes 0.0500); NULL stays NULL."""
+    """A stored discount as decimal(5,4) (0.05 becomes 0.0500); NULL stays NULL, a value out of range fails."""
     c = F.col(value) if isinstance(value, str) else value
-    return c.try_cast(FRACTION)
+    return c.cast(FRACTION)
 
 
 def units(value: Column | str, scale: int) -> Column:

@@ -1,8 +1,8 @@
 """Conforming raw tables: current order versions, one row per order line, typed values.
 
-Both steps are aggregations keyed by the business key, so Spark combines copies and
-versions map-side before the shuffle; a key repeated millions of times collapses to one
-row per task before it travels.
+Order versions combine map-side, so an order repeated millions of times collapses to one
+row per task before it travels. Order lines travel once, by order: their copies share the
+order, and so do the totals and joins that follow.
 """
 
 from __future__ import annotations
@@ -17,20 +17,19 @@ from tillroll.functions.money import cents, fraction
 from tillroll.sources.tables import RawTables
 
 DEFAULT_STATUS = "Completed"
+EARLIEST = "0001-01-01"
 
 
 def latest_versions(headers: DataFrame, key: str = "order_id", version: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    Rows that share key and version are identical copies, so the greatest struct of
-    (version, other columns) is that row. Rows with a NULL version are never chosen over
-    a versioned one.
+    Rows that share key and version are identical copies. Each column is chosen on its
+    own, so that columns nobody reads are never scanned. Rows with a NULL version are
+    never chosen over a versioned one.
     """
-    others = [c for c in headers.columns if c not in (key, version)]
-    latest = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_v")
-    return headers.groupBy(key).agg(latest).select(key, *[F.col(f"_v.{c}").alias(c) for c in [version, *others]]).select(
-        *headers.columns
-    )
+    at = F.coalesce(F.col(version), F.lit(EARLIEST).cast("timestamp"))
+    latest = [F.max_by(c, at).alias(c) for c in headers.columns if c != key]
+    return headers.groupBy(key).agg(*latest).select(*headers.columns)
 
 
 def distinct_lines(items: DataFrame, key: str = "item_id") -> DataFrame:
@@ -45,9 +44,8 @@ def conform_orders(headers: DataFrame) -> DataFrame:
     ``YYYY-MM-DD`` (anything else is NULL); status as stored, 'Completed' only when the
     input has no status column at all.
     """
-    current = latest_versions(headers)
     status = F.col("status") if "status" in headers.columns else F.lit(DEFAULT_STATUS)
-    return current.select(
+    typed = headers.select(
         "order_id",
         "customer_id",
         iso_date("order_date").alias("order_date"),
@@ -55,6 +53,7 @@ def conform_orders(headers: DataFrame) -> DataFrame:
         status.cast("string").alias("status"),
         "loaded_at",
     )
+    return latest_versions(typed)
 
 
 def conform_order_lines(items: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def conform_order_lines(items: DataFrame) -> DataFrame:
 
     A missing discount column means no discount (0); a stored NULL stays NULL.
     """
-    lines = distinct_lines(items)
+    lines = items.repartition("order_id").dropDuplicates(["order_id", "item_id"])
     discount = fraction("discount") if "discount" in items.columns else F.lit(0).cast("decimal(5,4)")
     return lines.select(
         "item_id",
