@@ -67,6 +67,7 @@ CASES = {
     "order_size_distribution": (jobs.order_size_distribution, shipping.ORDER_SIZE_DISTRIBUTION_SQL),
     "arrival_lag_distribution": (jobs.arrival_lag_distribution, shipping.ARRIVAL_LAG_DISTRIBUTION_SQL),
     "order_status_changes": (jobs.order_status_changes, history.ORDER_STATUS_CHANGES_SQL),
+    "order_status_dwell_times": (jobs.order_status_dwell_times, history.ORDER_STATUS_DWELL_TIMES_SQL),
     "orders_as_of_month_end": (jobs.orders_as_of_month_end, history.ORDERS_AS_OF_MONTH_END_SQL),
     "merge_order_updates": (jobs.merge_order_updates, merge.MERGE_ORDER_UPDATES_SQL),
     "conform_orders": (jobs.conform_orders_job, conform.CONFORM_ORDERS_SQL),

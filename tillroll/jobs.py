@@ -342,6 +342,11 @@ def order_status_changes(spark: SparkSession, path: str) -> DataFrame:
     return history.order_status_changes(raw(spark, path).order_headers)
 
 
+def order_status_dwell_times(spark: SparkSession, path: str) -> DataFrame:
+    """How long orders stay in each status."""
+    return history.order_status_dwell_times(raw(spark, path).order_headers)
+
+
 def orders_as_of_month_end(spark: SparkSession, path: str) -> DataFrame:
     """Order counts per status as known at each month end."""
     return history.orders_as_of_month_end(raw(spark, path).order_headers)

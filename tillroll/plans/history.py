@@ -84,6 +84,59 @@ def order_status_changes(raw_headers: DataFrame, run_bits: int = RUN_BITS, block
     )
 
 
+# Stays are counted in ranges of about a minute before single lengths are compared.
+LENGTH_BITS = 26
+
+
+def order_status_dwell_times(raw_headers: DataFrame) -> DataFrame:
+    """Per status, the stays that ended and their median and 90th percentile length in hours.
+
+    A stay lasts from the version that brings a status to the next one with another
+    status; an order's last stay is open and doesn't count. Percentiles are exact and
+    interpolated between neighbours: counts per range of lengths show which ranges hold
+    the wanted ranks, and only the lengths in those are put in order.
+    """
+    changes = order_status_changes(raw_headers)
+    first = raw_headers.groupBy("order_id").agg(F.min("loaded_at").alias("first_at"))
+    before = F.lag("changed_at").over(Window.partitionBy("order_id").orderBy("changed_at"))
+    stays = changes.withColumn("before", before).join(first, "order_id").select(
+        F.col("from_status").alias("status"),
+        (F.unix_micros("changed_at") - F.unix_micros(F.coalesce("before", "first_at"))).alias("length"),
+    )
+    lengths = stays.groupBy("status", "length").agg(F.count(F.lit(1)).alias("n")).withColumn("span", F.shiftright("length", LENGTH_BITS))
+
+    def below(order: str, *group: str):
+        """Rows of the group that come before this one's."""
+        return F.sum("n").over(Window.partitionBy(*group).orderBy(order)) - F.col("n")
+
+    def holds(rank, start):
+        return (rank >= start) & (rank < start + F.col("n"))
+
+    last = F.sum("n").over(Window.partitionBy("status")) - 1
+    spans = lengths.groupBy("status", "span").agg(F.sum("n").alias("n")).select("status", "span", "n", below("span", "status").alias("start"), last.alias("last"))
+    ranks = [f(F.col("last") * percent / 100).cast("long") for percent in (50, 90) for f in (F.floor, F.ceil)]
+    wanted = spans.withColumn("ranks", F.array(*ranks)).where(F.exists("ranks", lambda r: holds(r, F.col("start"))))
+    w, v = wanted.select("status", "span", "start", "last", "ranks").alias("w"), lengths.alias("v")
+    inside = v.join(w, F.col("v.status").eqNullSafe(F.col("w.status")) & (F.col("v.span") == F.col("w.span"))).select(
+        "v.status", "v.span", "length", "n", "start", "last", "ranks")
+    placed = inside.withColumn("at", F.col("start") + below("length", "status", "span"))
+    found = placed.groupBy("status").agg(
+        F.max("last").alias("last"),
+        *[F.max(F.when(holds(F.col("ranks")[i], F.col("at")), F.col("length"))).alias(f"length_{i}") for i in range(4)],
+    )
+
+    def hours(percent: int, low: str, high: str):
+        part = F.pmod(F.col("last") * percent, F.lit(100)) / 100
+        return (F.col(low) + part * (F.col(high) - F.col(low))) / 3.6e9
+
+    return found.select(
+        "status",
+        (F.col("last") + 1).alias("stays"),
+        hours(50, "length_0", "length_1").alias("median_hours"),
+        hours(90, "length_2", "length_3").alias("p90_hours"),
+    )
+
+
 def orders_as_of_month_end(raw_headers: DataFrame, first_month: str = "2024-01", last_month: str = "2025-12") -> DataFrame:
     """Known orders per status at each month end from ``first_month`` to ``last_month`` (UTC).
 
@@ -135,6 +188,15 @@ SELECT order_id, from_status, status AS to_status, loaded_at AS changed_at
 FROM s WHERE seq > 1 AND status IS DISTINCT FROM from_status ORDER BY 1, 4
 """
 
+ORDER_STATUS_DWELL_TIMES_SQL = """
+WITH v AS (SELECT DISTINCT order_id, loaded_at, status FROM order_headers),
+s AS (SELECT *, lag(status) OVER w AS old, row_number() OVER w AS seq FROM v WINDOW w AS (PARTITION BY order_id ORDER BY loaded_at)),
+b AS (SELECT order_id, status, loaded_at, lead(loaded_at) OVER (PARTITION BY order_id ORDER BY loaded_at) AS until
+      FROM s WHERE seq = 1 OR status IS DISTINCT FROM old),
+h AS (SELECT status, (epoch_us(until) - epoch_us(loaded_at)) / 3.6e9 AS hours FROM b WHERE until IS NOT NULL)
+SELECT status, count(*)::BIGINT AS stays, quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours FROM h GROUP BY 1
+"""
+
 ORDERS_AS_OF_MONTH_END_SQL = """
 WITH m AS (SELECT strftime(d, '%Y-%m') AS month, (d + INTERVAL 1 MONTH - INTERVAL 1 MICROSECOND) AS as_of
            FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) t(d)),
