@@ -8,7 +8,8 @@ best set on the agenda gives the next segmentation; what remains of the set is s
 each of its steps. So only the sampled segmentations are ever spelled out.
 
 The model's merge ranks stand for piece probabilities by Zipf's law. The lattice is cut
-before every blank, and runs without one are cut every ``LONGEST`` characters.
+before every blank, between letters and signs or digits, which pieces don't mix, and
+every ``LONGEST`` characters of a run without such a cut.
 """
 
 from __future__ import annotations
@@ -29,14 +30,15 @@ from tillroll.llm.words import mix, slices
 SAMPLES = 2
 SEED = 11
 LONGEST = 24
-KNOWN_UNITS = 100_000
+KNOWN_UNITS = 250_000
 SLICE = 1 << 19
 #: Keeps products of piece weights within the range of doubles; cancels within a unit.
 BYTE_SCALE = 1e3
 STEPS_PER_UNIT = 128
 RESULT = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
 
-_LONG = re.compile(rf"[^ ]{{{LONGEST + 1}}}")
+_SIGNS = r"!-@\[-`{-\xa9\xab-\xb9\xbb-\xbf\u2000-\u206f\x00-\x1f"
+_UNIT = re.compile(rf" ?(?:[^ {_SIGNS}]{{1,{LONGEST}}}|[{_SIGNS}]{{1,{LONGEST}}})| ")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -50,7 +52,7 @@ class Pieces:
         model = SentencePieceProcessor(model_file=path)
         self.spelled: list[bytes] = []
         self.byte_ids = np.zeros(256, np.int64)
-        ranks, hashes, ids = [], [], []
+        ranks, ids = [], []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
@@ -60,28 +62,32 @@ class Pieces:
                 self.byte_ids[self.spelled[-1][0]] = i
             else:
                 self.spelled.append(piece.replace("▁", " ").encode())
-                hashes.append(_spell_hash(self.spelled[-1]))
                 ids.append(i)
                 ranks.append(max(0.0, -model.get_score(i)))
-        order = np.argsort(np.array(hashes, np.uint64))
-        self.hashes, self.ids = np.array(hashes, np.uint64)[order], np.array(ids)[order]
+        hashes, self.begins = _spell_hashes([self.spelled[i] for i in ids])
+        order = np.argsort(hashes)
+        self.hashes, self.ids = hashes[order], np.array(ids)[order]
         share = 1 / (np.array(ranks)[order] + 3)
         self.weights = share / share.sum()
         self.least = float(self.weights.min()) / 4
         self.longest = max(map(len, self.spelled))
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.hashes >> np.uint64(44)] = True
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids spell, without the blank that encoding put before it."""
         return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-def _spell_hash(piece: bytes) -> int:
-    h = 0
-    for byte in piece:
-        h = (h * int(_BASE) + int(_BYTES[byte])) % (1 << 64)
-    return int(mix(np.array([h], np.uint64))[0])
+def _spell_hashes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each piece, and by the top 20 bits of a hash whether a piece may begin so."""
+    data, size = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
+    first = np.cumsum(size) - size
+    rolling, hashes, begins = np.zeros(len(pieces), np.uint64), np.zeros(len(pieces), np.uint64), np.zeros(1 << 20, bool)
+    for n in range(1, int(size.max()) + 1):
+        at = np.flatnonzero(size >= n)
+        rolling[at] = rolling[at] * _BASE + _BYTES[data[first[at] + n - 1]]
+        hashes[at] = mix(rolling[at])
+        begins[hashes[at] >> np.uint64(44)] = True
+    return hashes, begins
 
 
 class _Grown:
@@ -102,25 +108,25 @@ class _Grown:
 
 
 class Lattice:
-    """Lattices of many units (a blank and a word) in common arrays.
+    """Lattices of many units (words with the blank before them, signs) in common arrays.
 
     A node is a place in a unit. Each edge that ends there is a piece, with the share of
     the node's forward sum that comes through it.
     """
 
     def __init__(self, path: str) -> None:
-        self.pieces = Pieces(path)
+        self.pieces = _pieces(path)
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self._grown = {name: _Grown(kind) for name, kind in (
-            ("last", np.int32), ("first", np.int32), ("start", np.int32), ("piece", np.int32), ("share", np.float32), ("log_share", np.float32), ("log_rest", np.float32))}
+            ("last", np.int32), ("first", np.int32), ("start", np.int32), ("piece", np.int32), ("share", np.float32), ("log_rest", np.float32))}
         self._grown["first"].append(np.zeros(1, np.int32))
         self._show()
 
     def _show(self) -> None:
-        self.last, self.first, self.start, self.piece, self.share, self.log_share, self.log_rest = (x.values for x in self._grown.values())
+        self.last, self.first, self.start, self.piece, self.share, self.log_rest = (x.values for x in self._grown.values())
 
     def learn(self, units: list[str]) -> None:
         """Add the lattices of new units: last node, edges by end node, shares."""
@@ -142,10 +148,11 @@ class Lattice:
                 break
             rolling[at] = rolling[at] * _BASE + _BYTES[data[at + n - 1]]
             hashed = mix(rolling[at])
-            near = np.flatnonzero(p.maybe[hashed >> np.uint64(44)])
-            slot = np.minimum(np.searchsorted(p.hashes, hashed[near]), len(p.hashes) - 1)
-            hit = p.hashes[slot] == hashed[near]
-            where, slot = at[near[hit]], slot[hit]
+            on = p.begins[hashed >> np.uint64(44)]
+            at, hashed = at[on], hashed[on]
+            slot = np.minimum(np.searchsorted(p.hashes, hashed), len(p.hashes) - 1)
+            hit = p.hashes[slot] == hashed
+            where, slot = at[hit], slot[hit]
             single[where[width[where] == n]] = True
             found.append((where, np.full(len(where), n), p.ids[slot], p.weights[slot] * BYTE_SCALE**n))
         # Characters that are no piece are spelled in bytes.
@@ -177,8 +184,7 @@ class Lattice:
         nodes, edges = len(self.first) - 1, len(self.start)
         self._grown["first"].size -= 1
         with np.errstate(divide="ignore"):
-            new = {"last": node + size + nodes, "first": first + edges, "start": start + nodes, "piece": piece, "share": share,
-                   "log_share": np.log(share), "log_rest": np.log(rest)}
+            new = {"last": node + size + nodes, "first": first + edges, "start": start + nodes, "piece": piece, "share": share, "log_rest": np.log(rest)}
         for name, values in new.items():
             self._grown[name].append(values)
         self._show()
@@ -190,13 +196,11 @@ class Lattice:
             self._forget()
         found, counts = [], []
         for text in texts:
-            own = [" " + word for word in text.split(" ")] if text else []
-            if _LONG.search(text):
-                own = [unit[i:i + LONGEST + 1] for unit in own for i in range(0, len(unit), LONGEST + 1)]
+            own = _UNIT.findall(" " + text) if text else []
             found += own
             counts.append(len(own))
         if fresh := set(found).difference(self.known):
-            self.learn(sorted(fresh))
+            self.learn(list(fresh))
         return np.fromiter(map(self.known.__getitem__, found), np.int64, len(found)), np.array(counts, np.int64)
 
     def walk(self, node: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -243,7 +247,7 @@ class _Sample:
     def __init__(self, lattice: Lattice, edges: np.ndarray, owner: np.ndarray, value: float, key: int, fixed: int = 0, out: tuple[int, ...] = ()) -> None:
         """``fixed`` steps are shared with an earlier sample; ``out`` edges are excluded at the next."""
         self.edges, self.owner, self.value, self.key, self.fixed, self.out = edges, owner, value, key, fixed, out
-        before = np.concatenate(([0.0], np.cumsum(lattice.log_share[edges], dtype=np.float64)))
+        before = np.concatenate(([0.0], np.cumsum(np.log(lattice.share[edges]), dtype=np.float64)))
         self.log_probability = float(before[-1])
         mass = before[fixed:-1] + lattice.log_rest[edges[fixed:]]
         if out:
@@ -254,7 +258,8 @@ class _Sample:
 
 def _siblings(lattice: Lattice, edge: int, out: tuple[int, ...]) -> list[int]:
     """The edges that end where ``edge`` does, without those in ``out``."""
-    node = int(np.searchsorted(lattice.first, edge, "right")) - 1
+    # A key of another type would convert the whole array on every call.
+    node = int(np.searchsorted(lattice.first, lattice.first.dtype.type(edge), "right")) - 1
     return [e for e in range(int(lattice.first[node]), int(lattice.first[node + 1])) if e not in out]
 
 
@@ -384,7 +389,7 @@ def decoded(model: str) -> Callable[[Column | str], Column]:
     @arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         pieces = _pieces(model)
-        return pa.array([None if x.as_py() is None else pieces.decode(x.as_py()) for x in ids], pa.string())
+        return pa.array([pieces.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids], pa.string())
 
     return decode
 
