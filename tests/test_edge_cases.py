@@ -19,7 +19,7 @@ from tillroll.operators.conform import conform, conform_order_lines, conform_ord
 from tillroll.plans import kpis, products, quality, revenue
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.sources.sinks import read_csv, write_csv
-from tillroll.sources.tables import SchemaMismatch, read_table
+from tillroll.sources.tables import SchemaMismatch, read_strictly, read_table
 
 
 def rows(df):
@@ -144,6 +144,34 @@ def test_schema_mismatch_is_loud(spark, tmp_path):
         read_table(spark, folder, "products")
 
 
+def test_strict_read_finds_a_column_missing_in_one_file(spark, tmp_path):
+    folder = str(tmp_path)
+    whole = spark.createDataFrame([(1, "Ann", None, 1, "Consumer")], RAW_SCHEMAS["customers"]).coalesce(1)
+    path = os.path.join(folder, "customers")
+    whole.write.parquet(path)
+    assert read_strictly(spark, folder, "customers").count() == 1
+    whole.write.mode("append").parquet(path)
+    assert read_strictly(spark, folder, "customers").count() == 2
+    whole.drop("segment").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="segment is missing"):
+        read_strictly(spark, folder, "customers")
+
+
+def test_strict_read_wants_optional_columns_too(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([], RAW_SCHEMAS["order_headers"]).drop("status").write.parquet(os.path.join(folder, "order_headers"))
+    assert read_table(spark, folder, "order_headers").count() == 0
+    with pytest.raises(SchemaMismatch, match="status is missing"):
+        read_strictly(spark, folder, "order_headers")
+
+
+def test_tables_are_found_behind_a_file_address(spark, tmp_path):
+    regions = spark.createDataFrame(REGIONS, RAW_SCHEMAS["regions"])
+    for layout in ("regions", "regions.parquet"):
+        regions.write.parquet(str(tmp_path / layout / layout))
+        assert read_table(spark, f"file://{tmp_path}/{layout}", "regions").count() == len(REGIONS)
+
+
 def test_declared_schema_read(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame(REGIONS, RAW_SCHEMAS["regions"]).write.parquet(os.path.join(folder, "regions"))
@@ -207,23 +235,6 @@ def test_month_end_counts_match_brute_force(spark):
     assert got == want
 
 
-def test_bounded_broadcast_hints_only_within_its_row_bound(spark):
-    from tillroll.operators.joins import bounded_broadcast
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        facts = spark.range(1000).withColumnRenamed("id", "k")
-        dim = spark.range(10).withColumnRenamed("id", "k")
-
-        def plan(side):
-            return facts.join(side, "k")._jdf.queryExecution().executedPlan().toString()
-
-        assert "BroadcastHashJoin" in plan(bounded_broadcast(dim, 10))
-        assert "BroadcastHashJoin" not in plan(bounded_broadcast(dim, 9))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_churn_counts_a_three_month_gap_as_active_and_a_longer_one_as_a_lapse(spark):
     from tillroll.plans import customers
 

@@ -8,9 +8,11 @@ from dataclasses import replace
 
 from tests.compare import diff_rows
 from tests.fixture_tables import LOADED, ORDER_HEADERS, ORDER_ITEMS, raw_tables
+from tillroll import jobs
 from tillroll.operators import merge
 from tillroll.operators.conform import conform
 from tillroll.plans import regions, revenue
+from tillroll.session import latest_output
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.sources import sinks
 from tillroll.streaming import reports
@@ -121,3 +123,34 @@ def test_streaming_quarantine_counts_each_line_once(spark, tmp_path):
     assert clean.count() == clean.select("item_id").distinct().count() == 6
     bad = rows(spark.read.parquet(os.path.join(target, "quarantine")).select("item_id", "reason"))
     assert bad == [(7, "bad_discount"), (9, "bad_quantity"), (9, "missing_product"), (9, "missing_revenue")]
+
+
+def land_shop(spark, folder, items):
+    for name, table in raw_tables(spark).items():
+        if name != "order_items":
+            table.write.parquet(os.path.join(folder, name))
+    land(spark, folder, "order_items", items)
+
+
+def test_a_second_stream_run_reads_only_new_files(spark, tmp_path):
+    shop = str(tmp_path / "shop")
+    land_shop(spark, shop, ORDER_ITEMS[:4])
+    assert diff_rows(jobs.streaming_monthly_revenue(spark, shop).collect(), jobs.monthly_revenue(spark, shop).collect()) == []
+    first = next((tmp_path / "shop" / "order_items").glob("*.parquet"))
+    land(spark, shop, "order_items", ORDER_ITEMS[4:])
+    whole = jobs.monthly_revenue(spark, shop).collect()
+    # An unreadable file fails the run if it is read again.
+    first.write_bytes(b"made up: no Parquet file")
+    assert diff_rows(jobs.streaming_monthly_revenue(spark, shop).collect(), whole) == []
+
+
+def test_the_newest_run_of_a_writing_job_is_found(spark, tmp_path):
+    shop = str(tmp_path / "shop")
+    land_shop(spark, shop, ORDER_ITEMS[:4])
+    jobs.refresh_tables(spark, shop).collect()
+    earlier = latest_output(spark, "tables", "order_items")
+    land(spark, shop, "order_items", ORDER_ITEMS[4:])
+    counts = {r.table_name: r.row_count for r in jobs.refresh_tables(spark, shop).collect()}
+    newest = latest_output(spark, "tables", "order_items")
+    assert newest != earlier and spark.read.parquet(newest).count() == counts["order_items"] == len({r[0] for r in ORDER_ITEMS})
+    assert latest_output(spark, "tables", "nothing") is None

@@ -31,7 +31,7 @@ from tillroll.plans import (
     shipping,
     sql_reports,
 )
-from tillroll.session import output_dir
+from tillroll.session import output_dir, resumed_dir
 from tillroll.sources.tables import RawTables, read_raw_tables
 
 # Orders loaded before this instant form the existing table of the merge job.
@@ -401,21 +401,20 @@ def column_null_profile(spark: SparkSession, path: str) -> DataFrame:
 def quarantine_orders(spark: SparkSession, path: str) -> DataFrame:
     """Write valid current orders and quarantined ones; return the quarantine (order_id, reason)."""
     r = raw(spark, path)
-    clean, bad = quality.split_checked(quality.order_checks(r.order_headers, r.customers), "order_id")
-    base = output_dir(spark, "quarantine_orders")
-    return _write_split(spark, clean, bad, base)
+    return _write_split(spark, quality.order_checks(r.order_headers, r.customers), "order_id", output_dir(spark, "quarantine_orders"))
 
 
 def quarantine_order_lines(spark: SparkSession, path: str) -> DataFrame:
     """Write valid order lines and quarantined ones; return the quarantine (item_id, reason)."""
     r = raw(spark, path)
     checked = quality.line_checks(r.order_items, r.order_headers, r.products)
-    clean, bad = quality.split_checked(checked, "item_id")
-    base = output_dir(spark, "quarantine_order_lines")
-    return _write_split(spark, clean, bad, base)
+    return _write_split(spark, checked, "item_id", output_dir(spark, "quarantine_order_lines"))
 
 
-def _write_split(spark: SparkSession, clean: DataFrame, bad: DataFrame, base: str) -> DataFrame:
+def _write_split(spark: SparkSession, checked: DataFrame, key: str, base: str) -> DataFrame:
+    """Write the checked rows once, then the clean and the quarantined ones from that copy."""
+    checked.write.parquet(os.path.join(base, "_checked"))
+    clean, bad = quality.split_checked(spark.read.schema(checked.schema).parquet(os.path.join(base, "_checked")), key)
     clean.write.mode("overwrite").parquet(os.path.join(base, "clean"))
     bad.write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
     return spark.read.schema(bad.schema).parquet(os.path.join(base, "quarantine"))
@@ -514,33 +513,33 @@ def incremental_order_upsert(spark: SparkSession, path: str) -> DataFrame:
 def streaming_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
     """Stream order_items into totals per order until caught up; return the monthly revenue report."""
     from tillroll.streaming import reports
-    from tillroll.streaming.sources import read_stream
+    from tillroll.streaming.sources import read_stream, stream_identity
 
-    base = output_dir(spark, "streaming_monthly_revenue")
+    base = resumed_dir(spark, "streaming_monthly_revenue", stream_identity(spark, path, "order_items"))
     totals = os.path.join(base, "order_totals")
     reports.start_order_totals(read_stream(spark, path, "order_items"), totals, os.path.join(base, "_checkpoint")).awaitTermination()
     report = reports.monthly_revenue(reports.order_totals(spark, totals), tables(spark, path))
-    return reports.stored(report, os.path.join(base, "monthly_revenue")).transform(sort_small, F.asc_nulls_first("month"))
+    return reports.stored(report, os.path.join(output_dir(spark, "streaming_monthly_revenue"), "monthly_revenue")).transform(sort_small, F.asc_nulls_first("month"))
 
 
 def streaming_region_revenue(spark: SparkSession, path: str) -> DataFrame:
     """Stream order_items into totals per order until caught up; return the regional sales report."""
     from tillroll.streaming import reports
-    from tillroll.streaming.sources import read_stream
+    from tillroll.streaming.sources import read_stream, stream_identity
 
-    base = output_dir(spark, "streaming_region_revenue")
+    base = resumed_dir(spark, "streaming_region_revenue", stream_identity(spark, path, "order_items"))
     totals = os.path.join(base, "order_totals")
     reports.start_order_totals(read_stream(spark, path, "order_items"), totals, os.path.join(base, "_checkpoint")).awaitTermination()
     report = reports.regional_sales(reports.order_totals(spark, totals), tables(spark, path))
-    return reports.stored(report, os.path.join(base, "regional_sales")).transform(sort_small, F.desc_nulls_last("total_revenue"))
+    return reports.stored(report, os.path.join(output_dir(spark, "streaming_region_revenue"), "regional_sales")).transform(sort_small, F.desc_nulls_last("total_revenue"))
 
 
 def streaming_line_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Stream order_items through validation until caught up; return the quarantine (item_id, reason)."""
     from tillroll.streaming.quarantine import start_line_quarantine
-    from tillroll.streaming.sources import read_stream
+    from tillroll.streaming.sources import read_stream, stream_identity
 
-    base = output_dir(spark, "streaming_line_quarantine")
+    base = resumed_dir(spark, "streaming_line_quarantine", stream_identity(spark, path, "order_items"))
     query = start_line_quarantine(read_stream(spark, path, "order_items"), raw(spark, path).products, base,
                                   os.path.join(base, "_checkpoint"))
     query.awaitTermination()

@@ -1,26 +1,14 @@
 """Joins of facts to dimension tables.
 
-Dimension joins carry no broadcast hint by default. Spark itself broadcasts a side only
-when its size estimate, an upper bound derived from file sizes, is under
-``spark.sql.autoBroadcastJoinThreshold``; beyond it the join is a sort-merge join, and
-adaptive execution re-plans from the actual shuffle sizes and splits skewed partitions.
-:func:`bounded_broadcast` adds an explicit hint after counting the rows, for places
-where one count is paid once and reused: the static product keys that every
-micro-batch of the streaming line checks joins.
+They carry no broadcast hint. Spark broadcasts a side only when its size estimate, an
+upper bound derived from file sizes, is under ``spark.sql.autoBroadcastJoinThreshold``;
+beyond it the join is a sort-merge join, and adaptive execution re-plans from the actual
+shuffle sizes and splits skewed partitions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that an explicit hint broadcasts to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim`` unchanged."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.conform import Conformed, conform
 from tillroll.plans import kpis, products, regions, revenue
 from tillroll.sources.sinks import export_csvs, write_tables
-from tillroll.sources.tables import RawTables, read_raw_tables
+from tillroll.sources.schemas import RAW_TABLES
+from tillroll.sources.tables import RawTables, read_strictly
 
 # The eight standard reports, in export order.
 STANDARD_REPORTS = (
@@ -123,11 +124,10 @@ def dashboard_refresh(spark: SparkSession, t: Conformed, out_dir: str) -> DataFr
 
 
 def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the raw tables with declared schemas (failing on a mismatch) and count their rows."""
-    raw = read_raw_tables(spark, folder)
+    """Count the rows of the raw tables; a column missing in any file, or of another type, fails."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), F.col("row_count").cast("long"))
-        for name, df in raw.items()
+        for name, df in [(name, read_strictly(spark, folder, name)) for name in RAW_TABLES]
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -64,11 +66,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def _job_folder(spark: SparkSession, name: str) -> str:
+    base = _conf(spark, OUTPUT_DIR_CONF) or os.path.join(checkpoint_dir(spark), "outputs")
+    return os.path.join(base, name)
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a writing job.
 
-    Under ``spark.tillroll.outputDir`` when set, else under the checkpoint folder. Each
-    call returns a fresh sub-folder so runs never clobber each other.
+    Runs of a job lie side by side in ``<spark.tillroll.outputDir>/<name>``, or below the
+    checkpoint folder without that setting, and sort by time. A run never touches what
+    an earlier one wrote; :func:`latest_output` finds the newest.
     """
-    base = _conf(spark, OUTPUT_DIR_CONF) or os.path.join(checkpoint_dir(spark), "outputs")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(_job_folder(spark, name), f"run-{started}-{uuid.uuid4().hex[:6]}")
+
+
+def latest_output(spark: SparkSession, name: str, table: str) -> str | None:
+    """The newest complete copy of ``table`` (a path within a run) that job ``name`` wrote."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(_job_folder(spark, name), "run-*", table, "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((str(x.getPath().getParent()) for x in found or ()), default=None)
+
+
+def resumed_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which a streaming job keeps its progress on ``source``: the same on every run."""
+    return os.path.join(_job_folder(spark, name), f"stream-{sha256(source.encode()).hexdigest()[:16]}")

@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, fields
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.schemas import OPTIONAL_COLUMNS, RAW_SCHEMAS, RAW_TABLES
@@ -35,12 +39,12 @@ class RawTables:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
 
-def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
-    """Where table ``name`` lives under ``folder``: ``name.parquet`` file or ``name`` folder."""
+def table_path(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> str:
+    """Where table ``name`` lives under ``folder``: ``name.parquet``, or else the folder ``name``."""
     candidate = os.path.join(folder, f"{name}.{fmt}")
-    if "://" in folder or os.path.exists(candidate):
-        return candidate
-    return os.path.join(folder, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(candidate)
+    exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return candidate if exists else os.path.join(folder, name)
 
 
 def check_schema(name: str, found: StructType, declared: StructType, optional: set[str] = frozenset()) -> StructType:
@@ -65,7 +69,7 @@ def check_schema(name: str, found: StructType, declared: StructType, optional: s
 _checked_files: dict[tuple, StructType] = {}
 
 
-def _file_signature(spark: SparkSession, path: str) -> tuple | None:
+def file_signature(spark: SparkSession, path: str) -> tuple | None:
     """(path, modification time, length) of a single file, None for a folder or a glob."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -78,16 +82,37 @@ def _file_signature(spark: SparkSession, path: str) -> tuple | None:
     return (str(status.getPath()), status.getModificationTime(), status.getLen())
 
 
+def check_every_file(table: DataFrame, name: str) -> None:
+    """Raise if one of the table's files lacks a column, which would read as NULL there.
+
+    Counts values by file and looks at the schema of those files only that have a column
+    without any.
+    """
+    values = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(*(F.count(c).alias(c) for c in table.columns))
+    for row in values.where(reduce(or_, (F.col(c) == 0 for c in table.columns))).select("file").toLocalIterator():
+        check_schema(name, table.sparkSession.read.parquet(unquote(row.file)).schema, RAW_SCHEMAS[name])
+
+
+def read_strictly(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one raw Parquet table; every declared column must be in every file, with its type."""
+    path = table_path(spark, folder, name)
+    check_schema(name, spark.read.option("mergeSchema", True).parquet(path).schema, RAW_SCHEMAS[name])
+    table = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    if file_signature(spark, path) is None:
+        check_every_file(table, name)
+    return table
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema after checking the stored one.
 
     The stored schema of an unchanged single file is checked once per process; tables
     kept as folders are checked on every read.
     """
-    path = table_path(folder, name, fmt)
+    path = table_path(spark, folder, name, fmt)
     declared = RAW_SCHEMAS[name]
     if fmt == "parquet":
-        signature = _file_signature(spark, path)
+        signature = file_signature(spark, path)
         key = (name, signature) if signature else None
         if key not in _checked_files:
             stored = spark.read.parquet(path).schema
