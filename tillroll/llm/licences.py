@@ -22,6 +22,7 @@ SENTENCES = (
     ("notice-kept", "the above copyright notice and this permission notice shall be included in all copies"),
     ("no-warranty", "the software is provided as is without warranty of any kind"),
     ("isc-grant", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc-grant", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"),
     ("isc-warranty", "the software is provided as is and the author disclaims all warranties"),
     ("bsd-grant", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-source", "redistributions of source code must retain the above copyright notice"),
@@ -34,16 +35,21 @@ SENTENCES = (
     ("gpl3", "gnu general public license version 3"),
     ("gpl2", "gnu general public license version 2"),
     ("gpl-free", "redistribute it and or modify it under the terms of the gnu general public license"),
-    ("version3", "either version 3 of the license"),
-    ("version2", "either version 2 of the license"),
+    ("agpl-free", "redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("lgpl-free", "redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("version3", "version 3 of the license"),
+    ("version21", "version 2.1 of the license"),
+    ("version2", "version 2 of the license"),
     ("any-later", "or at your option any later version"),
     ("mpl2", "subject to the terms of the mozilla public license v. 2.0"),
+    ("mpl2", "mozilla public license version 2.0"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("cc0", "cc0 1.0 universal"),
     ("cc-by-nc4", "cc by nc 4.0"),
     ("cc-by-sa4", "cc by sa 4.0"),
     ("cc-by4", "cc by 4.0"),
     ("cc-by-sa4", "creative commons attribution sharealike 4.0"),
+    ("cc-by-nc4", "creative commons attribution noncommercial 4.0"),
     ("cc-by4", "creative commons attribution 4.0"),
 )
 
@@ -51,9 +57,12 @@ SENTENCES = (
 RULES = (
     ("GPL-3.0-or-later", "gpl-free( version3)? any-later|gpl3 any-later|gpl-free version3 any-later"),
     ("GPL-2.0-or-later", "gpl-free version2 any-later|gpl2 any-later"),
-    ("AGPL-3.0", "agpl3"),
-    ("LGPL-3.0", "lgpl3"),
-    ("LGPL-2.1", "lgpl21"),
+    ("AGPL-3.0-or-later", "agpl-free version3 any-later|(agpl-free )?agpl3 any-later"),
+    ("LGPL-3.0-or-later", "lgpl-free version3 any-later|(lgpl-free )?lgpl3 any-later"),
+    ("LGPL-2.1-or-later", "lgpl-free version21 any-later|(lgpl-free )?lgpl21 any-later"),
+    ("AGPL-3.0", "agpl3|agpl-free version3"),
+    ("LGPL-3.0", "lgpl3|lgpl-free version3"),
+    ("LGPL-2.1", "lgpl21|lgpl-free version21"),
     ("GPL-3.0", "gpl3|gpl-free version3"),
     ("GPL-2.0", "gpl2|gpl-free version2"),
     ("Apache-2.0", "apache2-(under|title)( as-is-basis)?"),
@@ -69,9 +78,12 @@ RULES = (
     ("CC-BY-4.0", "cc-by4"),
 )
 
+#: Every text with a known phrase has one of these, in lower case and before signs are taken out.
+NEAR = r"licen[cs]e|permission|redistribut|endorse|cc0|(as[^a-z0-9]+is|any[^a-z0-9]+later|public[^a-z0-9]+domain|creative[^a-z0-9]+commons|cc[^a-z0-9]+by)\b"
 #: Every known phrase has one of these.
 ANCHOR = "licen[cs]e|permi|redistribut|provided as is|provided by the|as is|version [23]|creative commons|cc0|cc by|public domain|option|endorse"
-SENTENCE_END = r"(?<=[.!?;])\s+|\n\s*\n"
+#: The "v." before a version number ends no sentence.
+SENTENCE_END = r"(?<=[.!?;])(?<!\b[Vv]\.)\s+|\n\s*\n"
 
 
 def _literal(rows: tuple[tuple[str, str], ...], first: str, second: str) -> Column:
@@ -112,6 +124,6 @@ def licences(docs: DataFrame) -> DataFrame:
     in ``sentences``.
     """
     none = F.array().cast("array<string>")
-    near = F.lower("text").rlike("licen[cs]e|permission|redistribut|public domain|creative commons|cc0|cc.by")
+    near = F.lower("text").rlike(NEAR)
     marked = docs.select("doc_id", F.when(near, _identifiers(F.col("text"))).otherwise(none).alias("sentences"))
     return marked.select("doc_id", F.when(F.size("sentences") > 0, _licences(F.col("sentences"))).otherwise(none).alias("licences"), "sentences")
