@@ -21,16 +21,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 ROUNDS = 8
-KINDS = ("email", "card", "phone", "ssn", "ip", "date")
+KINDS = ("email", "card", "phone", "ssn", "ip", "date", "iban")
+
+#: Country codes by the fewest and most digits that follow them; the last line has all other codes.
+PHONE_LENGTHS = (
+    ("1|7", 10, 10),
+    ("3[34]|351|4[018]", 9, 9),
+    ("4[57]", 8, 8),
+    ("44", 9, 10),
+    ("49", 6, 11),
+    ("2(?:[07]|[1-689]\\d)|(?!351)3(?:[01269]|[578]\\d)|4(?:[36]|2\\d)|5(?:[1-8]|[09]\\d)|6(?:[0-6]|[789]\\d)|8(?:[1246]|[03578]\\d)|9(?:[0-58]|[679]\\d)", 6, 12),
+)
+#: Length of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
 
 _EMAIL = re.compile(r"(?<![\w.%+-])([\w.%+-]++)(@(?:[\w-]+\.)+[A-Za-z]{2,})")
+_SPACE = r"[ \xa0\u202f]"
+_GAP = rf"\)?(?:{_SPACE}|[./-])?\(?"
+_ABROAD = re.compile(rf"(?:\+|00(?=\d{{1,3}}(?:{_SPACE}|[./-])))(?:" + "|".join(
+    # A last group of one digit is more likely the next word of the text.
+    rf"(?P<code{k}>{code})(?:{_SPACE}?\(0\))?(?P<own{k}>(?:{_GAP}\d){{{least},{most}}})(?<=\d\d)" for k, (code, least, most) in enumerate(PHONE_LENGTHS)) + r")(?!\w)")
+_IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})\d\d(?:{_SPACE}?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_LENGTHS.items())
 _NUMBER = re.compile(
     r"(?<![\w.])(?:"
     r"(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w])"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})(?![\w])"
     r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)"
+    rf"|(?P<abroad>{re.sub(r'[?]P<[a-z]+[0-9]>', '?:', _ABROAD.pattern)})"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})(?!\w))"
+    r"|(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
+    rf"|(?P<iban>{_IBAN})(?!\w))"
 )
 
 
@@ -72,6 +96,11 @@ def _fill(form: str, digits: str) -> str:
     return "".join(next(left) if c.isdigit() else c for c in form)
 
 
+def iban_digits(country: str, account: str) -> str:
+    """The two check digits that complete an IBAN."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country) + '00') % 97:02}"
+
+
 class Pseudonymizer:
     """Replaces personal values in texts; ``key`` decides the pseudonyms."""
 
@@ -99,7 +128,17 @@ class Pseudonymizer:
                 return None
             new = str(self._permutation("card", 10 ** len(body))(int(body))).zfill(len(body))
             return _fill(value, new + str(luhn_digit(new)))
-        if kind == "phone":
+        if kind == "iban":
+            return self._iban(value)
+        if kind == "abroad":
+            parts = _ABROAD.fullmatch(value).groupdict()
+            code, own = next((parts[f"code{k}"], parts[f"own{k}"]) for k in range(len(PHONE_LENGTHS)) if parts[f"code{k}"])
+            if code != "1":
+                # The first digit tells mobile from fixed lines and stays.
+                number = "".join(c for c in own if c.isdigit())
+                moved = self._permutation(f"phone {code} {number[0]}", 10 ** (len(number) - 1))(int(number[1:]))
+                return value[:-len(own)] + _fill(own, number[0] + str(moved).zfill(len(number) - 1))
+        if kind in ("phone", "abroad"):
             ahead, own = digits[:-10], int(digits[-10:])
             regular = lambda x: x // 10**7 >= 200 and x // 10**4 % 1000 >= 200
             new = self._within("phone", own, 10**10, lambda x: regular(x) == regular(own))
@@ -115,22 +154,35 @@ class Pseudonymizer:
         return self._date(value)
 
     def _email(self, value: str) -> str:
-        """Letters and digits move within their class; signs and other letters stay."""
         local, at, host = value.partition("@")
-        classes = [next(((first, n) for first, n in (("a", 26), ("A", 26), ("0", 10)) if 0 <= ord(c) - ord(first) < n), None) for c in local]
+        return (self._signs(local) or f"x{local}") + at + host
+
+    def _iban(self, value: str) -> str | None:
+        """Country and the kind of each sign stay; the check digits are made anew."""
+        signs = "".join(c for c in value if c.isalnum())
+        country, account = signs[:2], signs[4:]
+        if iban_digits(country, account) != signs[2:4]:
+            return None
+        new = self._signs(account, f"iban {country} ")
+        left = iter(country + iban_digits(country, new) + new)
+        return "".join(next(left) if c.isalnum() else c for c in value)
+
+    def _signs(self, value: str, name: str = "") -> str | None:
+        """Letters and digits move within their class, others stay; None if there are only others."""
+        classes = [next(((first, n) for first, n in (("a", 26), ("A", 26), ("0", 10)) if 0 <= ord(c) - ord(first) < n), None) for c in value]
         size, x = 1, 0
-        for c, kind in zip(local, classes):
+        for c, kind in zip(value, classes):
             if kind:
                 size, x = size * kind[1], x * kind[1] + ord(c) - ord(kind[0])
         if size == 1:
-            return f"x{local}{at}{host}"
-        x, out = self._permutation("".join(k[0] if k else "." for k in classes), size)(x), []
-        for c, kind in zip(reversed(local), reversed(classes)):
+            return None
+        x, out = self._permutation(name + "".join(k[0] if k else "." for k in classes), size)(x), []
+        for c, kind in zip(reversed(value), reversed(classes)):
             if kind:
                 x, rest = divmod(x, kind[1])
                 c = chr(ord(kind[0]) + rest)
             out.append(c)
-        return "".join(reversed(out)) + at + host
+        return "".join(reversed(out))
 
     def _date(self, value: str) -> str | None:
         """A day between 1900 and 2099 stays there; day first, or month first if only that is a date."""
@@ -155,8 +207,9 @@ class Pseudonymizer:
             kind = match.lastgroup if match.re is _NUMBER else "email"
             new = self._replaced(kind, match[0])
             if new is None:
-                return match[0]
-            counts[kind] += 1
+                # What only looks like an IBAN may hold other numbers.
+                return match[0][:4] + _NUMBER.sub(swap, match[0][4:]) if kind == "iban" else match[0]
+            counts["phone" if kind == "abroad" else kind] += 1
             return new
 
         parts, end = [], 0
@@ -182,8 +235,9 @@ def pseudonymized(key: bytes) -> Callable[[Column | str], Column]:
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """doc_id, the whole text with pseudonyms and the number of values of each kind.
 
-    Covers e-mail addresses, card numbers with a right check digit, phone numbers, social
-    security numbers, IPv4 addresses and calendar dates. Invalid values stay as they are.
-    A null text stays null, with counts of 0.
+    Covers e-mail addresses, card numbers and IBANs with right check digits, phone numbers
+    with a country code (after + or 00) or in North American groups, social security
+    numbers, IPv4 addresses and calendar dates. Invalid values stay as they are, and so do
+    national phone numbers of other countries. A null text stays null, with counts of 0.
     """
     return docs.select("doc_id", pseudonymized(key)("text").alias("swapped")).select("doc_id", "swapped.*")
