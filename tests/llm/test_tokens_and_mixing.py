@@ -14,7 +14,8 @@ from tillroll.llm.token_files import END_ID, WordEncoder, tokenized
 from tillroll.llm.wavelet import WaveletMatrix
 
 ODD_TEXTS = ["", " ", "  ", " a", "a ", "a  b", " \n a\n\nb \n c", "a\n b", "a  b", "it's 'll  we''ve 12 3", "ü 😀  é<|endoftext|> x", "a　 b", "x y\r\n z",
-             "①ﬁ", "x" * 300, "日本語テキスト" * 30, "▁x ▁", "a\x00b", "<s> <0x41>", None]
+             "①ﬁ", "x" * 300, "日本語テキスト" * 30, "▁x ▁", "a\x00b", "<s> <0x41>",
+             "end <|endoftext|> next", "<|endoftext|>", "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n c<|endoftext", None]
 
 
 @pytest.mark.parametrize("size", [0, 1, 511, 513, 3000])
@@ -28,12 +29,15 @@ def test_wavelet_matrix_against_an_array(size):
 
 
 def test_word_encoder_equals_the_tokenizer():
-    encoder = WordEncoder(jobs.tokenizer_file("byte_bpe_50k.json"))
+    from tokenizers import Tokenizer
+
+    path = jobs.tokenizer_file("byte_bpe_50k.json")
+    encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
     texts = [t or "" for t in ODD_TEXTS]
     ids, counts = encoder.encode(texts)
     assert np.split(ids, np.cumsum(counts)[:-1])[0].tolist() == []
     for own, text in zip(np.split(ids, np.cumsum(counts)[:-1]), texts):
-        assert own.tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
+        assert own.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_token_index_is_read_back_from_the_files(spark, data_root):
@@ -41,7 +45,6 @@ def test_token_index_is_read_back_from_the_files(spark, data_root):
 
     path = jobs.tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     sample = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text")
     odd = spark.createDataFrame([(10_000 + i, t) for i, t in enumerate(ODD_TEXTS)], "doc_id bigint, text string")
     docs, want, start = sample.union(odd), [], 0

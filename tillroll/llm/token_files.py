@@ -43,14 +43,19 @@ class WordEncoder:
     Its pattern never joins a blank to what stands before it, so a text may be cut before
     each blank that follows a visible character, without any change to the ids. Latin
     letters and the signs after them are two units of that pattern, which the tokenizer's
-    model merges without looking for units again.
+    model merges without looking for units again. Added tokens such as an end mark keep
+    their own id wherever a text spells them, so texts are cut there first.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.lstrip or token.rstrip or token.single_word for token in added):
+            raise ValueError("added tokens whose match depends on the text around them are not supported")
+        spelled = sorted((token.content for token in added), key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(map(re.escape, spelled)) or '(?!)'})")
         self._merges = Tokenizer(self._tokenizer.model)
         self._forget()
 
@@ -93,10 +98,15 @@ class WordEncoder:
             self._forget()
         words, counts = [], np.empty(len(texts), np.int64)
         for i, text in enumerate(texts):
-            own = (_CUT.split(text) if _BLANK_AFTER_SPACE.search(text) else text.split(" ")) if text else []
-            words += own[:1]
-            words += [" " + word for word in own[1:]]
-            counts[i] = len(own)
+            before = len(words)
+            for k, part in enumerate(self._added.split(text)):
+                if k % 2:
+                    words.append(part)
+                elif part:
+                    own = _CUT.split(part) if _BLANK_AFTER_SPACE.search(part) else part.split(" ")
+                    words += own[:1]
+                    words += [" " + word for word in own[1:]]
+            counts[i] = len(words) - before
         if fresh := set(words).difference(self._known):
             self._learn(sorted(fresh))
         code = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
