@@ -93,6 +93,19 @@ def test_vector_links_equal_all_pairs(spark):
     assert len(links) > 500
 
 
+def test_near_copies_are_found_among_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    n, pairs, size = 20_000, 2_000, 64
+    x = unit(np.sqrt(0.85) * unit(np.ones((1, size))) + np.sqrt(0.15) * unit(rng.standard_normal((n, size))))
+    aside = rng.standard_normal((pairs, size))
+    aside = unit(aside - (aside * x[:pairs]).sum(axis=1, keepdims=True) * x[:pairs])
+    x = np.concatenate([x, 0.985 * x[:pairs] + np.sqrt(1 - 0.985**2) * aside])
+    vectors = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id bigint, embedding array<double>, label int")
+    found = near_vectors(spark, vectors).where(f"vec_id >= {n} and n_links > 0").count()
+    assert found >= 0.997 * pairs
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark, spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).collect() == []
 
