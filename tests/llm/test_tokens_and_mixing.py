@@ -67,6 +67,22 @@ def test_segmentations_decode_to_their_text(spark):
     assert {r.doc_id for r in rows} == {i for i, t in enumerate(ODD_TEXTS) if t} | {None}
 
 
+def test_no_piece_crosses_the_units_of_the_lattice():
+    pieces = segmentations.Pieces(jobs.tokenizer_file("piece_bpe_32k.model"))
+    spelled = [pieces.spelled[i].decode() for i in pieces.ids]
+    assert [x for x in spelled if not segmentations._UNIT.fullmatch(x)] == []
+
+
+def test_long_runs_and_blanks_use_all_pieces():
+    lattice = segmentations.Lattice(jobs.tokenizer_file("piece_bpe_32k.model"))
+    texts = ["a" + " " * 16 + "return", "international" * 3000, "=" * 40_000, " " * 5000]
+    for text, found in zip(texts, segmentations.sampled(lattice, [1, 2, 3, 4], texts, 2)):
+        assert len(found) == 2 and all(np.isfinite(probability) for _, probability, _ in found)
+        assert all(lattice.pieces.decode(lattice.piece[edges].tolist()) == text for edges, _, _ in found)
+    seen = {lattice.pieces.spelled[i] for found in segmentations.sampled(lattice, list(range(300)), texts[:1] * 300, 2) for edges, _, _ in found for i in lattice.piece[edges]}
+    assert any(len(x) > 1 and not x.strip() for x in seen)
+
+
 def test_segmentations_follow_their_probabilities():
     lattice = segmentations.Lattice(jobs.tokenizer_file("piece_bpe_32k.model"))
     runs = 4000

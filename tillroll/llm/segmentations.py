@@ -8,8 +8,8 @@ best set on the agenda gives the next segmentation; what remains of the set is s
 each of its steps. So only the sampled segmentations are ever spelled out.
 
 The model's merge ranks stand for piece probabilities by Zipf's law. The lattice is cut
-before every blank, between letters and signs or digits, which pieces don't mix, and
-every ``LONGEST`` characters of a run without such a cut.
+before every run of blanks and between letters and signs or digits, where no piece of the
+model crosses.
 """
 
 from __future__ import annotations
@@ -29,16 +29,18 @@ from tillroll.llm.words import mix, slices
 
 SAMPLES = 2
 SEED = 11
-LONGEST = 24
 KNOWN_UNITS = 250_000
+KNOWN_EDGES = 12_000_000
 SLICE = 1 << 19
 #: Keeps products of piece weights within the range of doubles; cancels within a unit.
 BYTE_SCALE = 1e3
+#: Forward sums of longer units are scaled anew after so many bytes.
+RESCALED = 32
 STEPS_PER_UNIT = 128
 RESULT = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
 
 _SIGNS = r"!-@\[-`{-\xa9\xab-\xb9\xbb-\xbf\u2000-\u206f\x00-\x1f"
-_UNIT = re.compile(rf" ?(?:[^ {_SIGNS}]{{1,{LONGEST}}}|[{_SIGNS}]{{1,{LONGEST}}})| ")
+_UNIT = re.compile(rf" *(?:[^ {_SIGNS}]+|[{_SIGNS}]+)| +")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -164,18 +166,23 @@ class Lattice:
         node = begin + np.arange(len(raw))
         start = where + unit[where]
         end = start + length
-        order = np.argsort((place[where] + length).astype(np.int16), kind="stable")
+        order = np.argsort((place[where] + length).astype(np.int16 if size.max() < 1 << 15 else np.int64), kind="stable")
         start, end, piece, weight, depth = start[order], end[order], piece[order], weight[order], (place[where] + length)[order]
         sums = np.zeros(len(data) + len(raw))
         sums[node] = 1
-        through = np.zeros(len(start))
+        share = np.zeros(len(start))
         cuts = np.searchsorted(depth, np.arange(1, depth.max() + 2 if len(depth) else 1))
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            through[a:b] = sums[start[a:b]] * weight[a:b]
-            np.add.at(sums, end[a:b], through[a:b])
+        for reached, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]), start=1):
+            through = sums[start[a:b]] * weight[a:b]
+            np.add.at(sums, end[a:b], through)
+            share[a:b] = through / sums[end[a:b]]
+            if reached % RESCALED == 0:
+                # Later edges start at most one piece back.
+                recent = node[size > reached][:, None] + np.arange(max(0, reached - p.longest), reached + 1)
+                sums[recent] /= sums[recent].max(axis=1, keepdims=True)
         order = np.argsort(end, kind="stable")
         start, end, piece = start[order], end[order], piece[order]
-        share = through[order] / sums[end]
+        share = share[order]
         first = np.searchsorted(end, np.arange(len(sums) + 1))
         many = np.diff(first)[end] > 1
         least = np.ones(len(sums))
@@ -192,7 +199,7 @@ class Lattice:
 
     def units(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The units of all texts, as numbers, and how many each text has."""
-        if len(self.known) > KNOWN_UNITS:
+        if len(self.known) > KNOWN_UNITS or len(self.start) > KNOWN_EDGES:
             self._forget()
         found, counts = [], []
         for text in texts:
@@ -207,12 +214,15 @@ class Lattice:
         """Sample a path from each node back to its unit's start: edges and steps of each path."""
         steps = np.zeros(len(node), np.int64)
         found, active = [], np.flatnonzero(self.first[node + 1] > self.first[node])
-        node = node.copy()
+        node, key = node.copy(), key.copy()
         step = 0
         while len(active):
             here = node[active]
             edge, stop = self.first[here], self.first[here + 1] - 1
-            draw = _uniform(key[active] + np.uint64(step))
+            if step and step % STEPS_PER_UNIT == 0:
+                # The keys that follow belong to the next unit.
+                key[active] = mix(key[active] + np.uint64(step))
+            draw = _uniform(key[active] + np.uint64(step % STEPS_PER_UNIT))
             open_ = np.arange(len(active))
             while len(open_):
                 draw[open_] -= self.share[edge[open_]]
