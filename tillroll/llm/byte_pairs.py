@@ -26,11 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tillroll.llm.recall import Recall
 from tillroll.llm.words import slices
 
 #: What is encoded on its own: contractions, letters, digits, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Remembered runs of text; as many again stay from the time before.
+#: Remembered runs of text.
 KNOWN_RUNS = 300_000
 WORDS_AT_ONCE = 50_000
 TOKENS_AT_ONCE = 1 << 19
@@ -74,7 +75,7 @@ _CUT = re.compile(r"(?<=\S) ")
 _WORDS = regex.compile(PATTERN)
 
 
-def _runs(text: str) -> list[str]:
+def cut(text: str) -> list[str]:
     """The text cut before each blank that follows a visible character; no word crosses there."""
     first, *others = _CUT.split(text) if _BLANK_AFTER_SPACE.search(text) else text.split(" ")
     return [first, *(" " + run for run in others)]
@@ -99,8 +100,7 @@ class BytePairs:
         self._db.register("file", pa.table({"id": pa.array(self._ranks.values(), pa.int32()), "piece": pieces, "mark": marks}))
         self._db.execute("CREATE TABLE vocabulary AS SELECT * FROM file")
         self._db.execute(MERGES_SQL)
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._known = Recall(KNOWN_RUNS, self._ids)
 
     def _contracted(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as little-endian 32-bit numbers."""
@@ -111,7 +111,8 @@ class BytePairs:
         ids = np.frombuffer("".join(tokens).encode("utf-32-le"), "<u4") - np.uint32(FIRST_MARK)
         return _parts(ids.tobytes(), [4 * len(t) for t in tokens])
 
-    def _learn(self, runs: list[str]) -> None:
+    def _ids(self, runs: list[str]) -> Iterator[bytes]:
+        """The ids of each run, as little-endian 32-bit numbers."""
         split = [_WORDS.findall(run) for run in runs]
         ids: dict[str, bytes] = {}
         others: dict[str, bytes] = {}
@@ -124,18 +125,13 @@ class BytePairs:
         for part in batched(others.items(), WORDS_AT_ONCE):
             names, raw = zip(*part)
             ids.update(zip(names, self._contracted(raw)))
-        self._known.update((run, ids[words[0]] if len(words) == 1 else b"".join(map(ids.__getitem__, words))) for run, words in zip(runs, split))
+        for words in split:
+            yield ids[words[0]] if len(words) == 1 else b"".join(map(ids.__getitem__, words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
-        if len(self._known) > KNOWN_RUNS:
-            self._known, self._older = {}, self._known
-        split = list(map(_runs, texts))
-        fresh = set().union(*split).difference(self._known)
-        again = fresh.intersection(self._older)
-        self._known.update((run, self._older[run]) for run in again)
-        if fresh := fresh - again:
-            self._learn(list(fresh))
+        split = list(map(cut, texts))
+        self._known.prepare(set(chain.from_iterable(split)))
         return [b"".join(map(self._known.__getitem__, runs)) for runs in split]
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
@@ -194,10 +190,3 @@ def encoded_texts(docs: DataFrame, ranks: str) -> DataFrame:
     """doc_id, the ids of every whole text, and the bytes they decode to; one row per row of ``docs``."""
     ids = docs.select("doc_id", encoded(ranks)("text").alias("ids"))
     return ids.withColumn("decoded", decoded(ranks)("ids"))
-
-
-def digests(texts: DataFrame) -> DataFrame:
-    """doc_id, n_tokens and SHA-256 sums of the ids (decimal, joined by commas) and of the decoded bytes."""
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))

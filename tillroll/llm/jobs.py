@@ -10,7 +10,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, licences, mixing, near_texts, near_vectors, pseudonyms, quality, secrets, segmentations, token_files
+from tillroll.llm import (
+    alignments,
+    byte_pairs,
+    language,
+    licences,
+    mixing,
+    near_texts,
+    near_vectors,
+    prefix_trie,
+    pseudonyms,
+    quality,
+    secrets,
+    segmentations,
+    token_files,
+)
 
 PSEUDONYM_KEY_CONF = "spark.tillroll.pseudonymKey"
 
@@ -103,3 +117,24 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of the weighted mixture, one row for each use."""
     docs = table(spark, folder, "documents").select("doc_id", "lang", "source", estimated_tokens().alias("n_tokens"))
     return mixing.mixed(spark, docs, source_tree(), WEIGHTS, F.col("n_tokens"), MIX_SHARE, MIX_EPOCHS)
+
+
+def byte_pair_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, and digests of its ids and of the text they decode to."""
+    texts = byte_pairs.encoded_texts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
+    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the links between their tokens are."""
+    found = alignments.aligned(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    counted = alignments.with_link_counts(spark, found.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix tree of all conversations."""
+    turns = table(spark, folder, "conversations")
+    return prefix_trie.prefix_trie(spark, turns, turns)
