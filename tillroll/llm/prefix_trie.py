@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.scratch import Scratch
 
 #: Conversations in a container before it is burst.
-CONTAINER = 4096
+CONTAINER = 512
 #: Turns by which a container is burst at once.
 LEVELS = 8
 NODES_AT_ONCE = 20_000
