@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.fixture_tables import LOADED, ORDER_HEADERS, ORDER_ITEMS, PRODUCTS, REGIONS, raw_tables
+from tests.fixture_tables import LATER, LOADED, ORDER_HEADERS, ORDER_ITEMS, PRODUCTS, REGIONS, raw_tables
 from tillroll.functions.labels import shorten
 from tillroll.functions.money import rounded_ratio
 from tillroll.operators.conform import conform, conform_order_lines, conform_orders
@@ -288,3 +288,17 @@ def test_status_changes_with_null_keys_match_brute_force(spark, run_bits, block_
     got = rows(history.order_status_changes(raw.order_headers, run_bits, block_bits))
     key = lambda r: (r[0] is not None, r[0] or 0, r[3])
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_lines_of_a_hot_order_are_spread_over_tasks(spark):
+    items = spark.range(30_000).select(
+        F.col("id").alias("item_id"), F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).cast("long").alias("order_id"), F.lit(1).cast("long").alias("product_id"),
+        F.lit(1).cast("long").alias("quantity"), F.lit(0.0).alias("discount"), F.lit(1.0).alias("revenue"), F.lit(LATER).alias("loaded_at"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = conform_order_lines(items.union(items.where("order_id = 1")))
+        shares = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(shares) == 30_000 and max(shares) < 6_000

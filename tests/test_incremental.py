@@ -138,6 +138,9 @@ def test_a_second_stream_run_reads_only_new_files(spark, tmp_path):
     assert diff_rows(jobs.streaming_monthly_revenue(spark, shop).collect(), jobs.monthly_revenue(spark, shop).collect()) == []
     first = next((tmp_path / "shop" / "order_items").glob("*.parquet"))
     land(spark, shop, "order_items", ORDER_ITEMS[4:])
+    # A table's schema comes from the file whose name sorts first: make that the new one.
+    new = next(f for f in first.parent.glob("*.parquet") if f != first)
+    new.rename(new.with_name(f"a-{new.name}"))
     whole = jobs.monthly_revenue(spark, shop).collect()
     # An unreadable file fails the run if it is read again.
     first.write_bytes(b"made up: no Parquet file")

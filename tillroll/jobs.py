@@ -10,6 +10,8 @@ logic lives in :mod:`tillroll.plans` and works on any bundle of DataFrames.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,8 @@ from tillroll.plans import (
     shipping,
     sql_reports,
 )
-from tillroll.session import output_dir, resumed_dir
+from tillroll.session import output_dir, published_dir, resumed_dir
+from tillroll.sources.table_log import TableLog
 from tillroll.sources.tables import RawTables, read_raw_tables
 
 # Orders loaded before this instant form the existing table of the merge job.
@@ -454,29 +457,54 @@ def region_panel(spark: SparkSession, path: str) -> DataFrame:
     return kpis.region_panel(tables(spark, path))
 
 
-def export_report_csvs(spark: SparkSession, path: str) -> DataFrame:
-    """Write the eight standard reports as CSV; rows written per report.
+def _staged(spark: SparkSession, path: str, job: str) -> Conformed:
+    """The conformed tables, with the facts written once for all reports of a run."""
+    return pipeline.staged_facts(spark, tables(spark, path), os.path.join(output_dir(spark, job), "_facts"))
+
+
+def _published(spark: SparkSession, kind: str = "") -> Callable[[str], str]:
+    return lambda name: published_dir(spark, os.path.join(kind, name))
 
-    The conformed facts are staged once under the run's folder and shared by the reports.
+
+def publish_reports(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+    """Build all summary reports, or those named, and replace their published tables; rows per report.
+
+    ``TableLog(spark, published_dir(spark, name)).read()`` gives the newest complete copy.
     """
-    base = output_dir(spark, "report_csvs")
-    t = pipeline.staged_facts(spark, tables(spark, path), os.path.join(base, "_facts"))
-    return pipeline.export_report_csvs(spark, t, os.path.join(base, "reports"))
+    names = pipeline.known(pipeline.report_builders() if names is None else names)
+    reports = pipeline.run_reports(_staged(spark, path, "publish_reports"), names)
+    return pipeline.publish(spark, reports, _published(spark), "report_name")
+
+
+def export_report_csvs(spark: SparkSession, path: str) -> DataFrame:
+    """Replace the published CSVs of the eight standard reports; rows per report."""
+    reports = pipeline.run_reports(_staged(spark, path, "report_csvs"))
+    return pipeline.publish(spark, reports, _published(spark, "csv"), "report_name", as_csv=True)
 
 
 def daily_reporting_run(spark: SparkSession, path: str) -> DataFrame:
-    """Conform, store, report and export; returns the headline row."""
-    return pipeline.daily_reporting_run(spark, raw(spark, path), output_dir(spark, "daily_reporting_run"))
+    """Replace the conformed tables, export the standard reports built on them, return the headline row."""
+    refresh_tables(spark, path)
+    place = _published(spark, "tables")
+    t = Conformed(*(TableLog(spark, place(f.name)).read() for f in fields(Conformed)))
+    pipeline.publish(spark, pipeline.run_reports(t), _published(spark, "csv"), "report_name", as_csv=True)
+    return kpis.kpi_summary(t)
 
 
 def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
-    """Rebuild every dashboard panel dataset; rows written per panel.
+    """Replace every published dashboard panel dataset; rows per panel."""
+    panels = pipeline.run_reports(_staged(spark, path, "dashboard"), pipeline.DASHBOARD_PANELS)
+    return pipeline.publish(spark, panels, _published(spark, "panels"), "table_name")
 
-    The conformed facts are staged once under the run's folder and shared by the panels.
-    """
-    base = output_dir(spark, "dashboard")
-    t = pipeline.staged_facts(spark, tables(spark, path), os.path.join(base, "_facts"))
-    return pipeline.dashboard_refresh(spark, t, os.path.join(base, "panels"))
+
+def sales_mart(spark: SparkSession, path: str) -> DataFrame:
+    """Bring the wide sales table, published as ``sales_mart``, up to date and return it."""
+    from tillroll.streaming.mart import SalesMart
+    from tillroll.streaming.sources import stream_identity
+
+    source = " ".join(stream_identity(spark, path, name) for name in ("order_items", "order_headers"))
+    mart = SalesMart(spark, path, published_dir(spark, "sales_mart"), source)
+    return mart.bring_up_to_date(os.path.join(resumed_dir(spark, "sales_mart", source), "_checkpoint"))
 
 
 def load_typed_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -485,8 +513,8 @@ def load_typed_tables(spark: SparkSession, path: str) -> DataFrame:
 
 
 def refresh_tables(spark: SparkSession, path: str) -> DataFrame:
-    """Write the five conformed tables; rows written per table."""
-    return pipeline.refresh_tables(spark, tables(spark, path), output_dir(spark, "tables"))
+    """Replace the five published conformed tables; rows per table."""
+    return pipeline.publish(spark, dict(tables(spark, path).items()), _published(spark, "tables"), "table_name")
 
 
 def standalone_sql_reports(spark: SparkSession, path: str) -> DataFrame:
@@ -500,10 +528,10 @@ def standalone_sql_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def incremental_order_upsert(spark: SparkSession, path: str) -> DataFrame:
     """Stream order_headers into the current-orders table until caught up; return the table."""
-    from tillroll.streaming.sources import read_stream
+    from tillroll.streaming.sources import read_stream, stream_identity
     from tillroll.streaming.upsert import start_order_upsert
 
-    base = output_dir(spark, "incremental_order_upsert")
+    base = resumed_dir(spark, "incremental_order_upsert", stream_identity(spark, path, "order_headers"))
     target = os.path.join(base, "orders")
     query = start_order_upsert(spark, read_stream(spark, path, "order_headers"), target, os.path.join(base, "_checkpoint"))
     query.awaitTermination()

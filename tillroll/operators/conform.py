@@ -1,8 +1,8 @@
 """Conforming raw tables: current order versions, one row per order line, typed values.
 
 Order versions combine map-side, so an order repeated millions of times collapses to one
-row per task before it travels. Order lines travel once, by order: their copies share the
-order, and so do the totals and joins that follow.
+row per task before it travels. So do copies of order lines; what is left is dealt by order
+and line, so that an order with very many lines is spread over tasks.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def conform_order_lines(items: DataFrame) -> DataFrame:
 
     A missing discount column means no discount (0); a stored NULL stays NULL.
     """
-    lines = items.repartition("order_id").dropDuplicates(["order_id", "item_id"])
+    lines = items.dropDuplicates(["order_id", "item_id"])
     discount = fraction("discount") if "discount" in items.columns else F.lit(0).cast("decimal(5,4)")
     return lines.select(
         "item_id",

@@ -1,27 +1,21 @@
-"""Upserting order versions into a current-orders table kept as Parquet.
+"""Upserting order versions into a current-orders table laid out by ranges of the key.
 
-The table is partitioned by a hash bucket of the key. An upsert reads only the buckets
-the batch touches, merges them with the batch (latest version wins, so an older
-version never replaces a newer one), cuts the lineage with a reliable checkpoint and
-overwrites just those buckets. Applying the same batch again yields the same table.
+An upsert reads only the ranges that the batch touches, merges them with it (the latest
+version wins, so an older one never replaces a newer one) and adds a version of the table in
+which those ranges are new. Order ids rise over time, so a small recent batch touches few
+ranges. Applying the same batch again yields the same table.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.conform import latest_versions
-from tillroll.session import checkpoint_dir
-
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
-
+from tillroll.sources.table_log import TableLog, fitting_width, key_range
 
-def with_bucket(df: DataFrame, key: str = "order_id", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+#: Rows that a range should have when a table is first written.
+ROWS_IN_RANGE = 4_000_000
 
 
 def merge_versions(existing: DataFrame, batch: DataFrame, key: str = "order_id", version: str = "loaded_at") -> DataFrame:
@@ -31,7 +25,7 @@ def merge_versions(existing: DataFrame, batch: DataFrame, key: str = "order_id",
     action is 'inserted' (key only in the batch), 'updated' (in both) or 'unchanged'
     (only in the existing table).
     """
-    columns = [c for c in existing.columns if c != BUCKET]
+    columns = existing.columns
     incoming = latest_versions(batch.select(*columns), key, version)
     e = existing.select(*columns).alias("e")
     b = incoming.alias("b")
@@ -56,33 +50,28 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert(spark: SparkSession, target: str, batch: DataFrame, key: str = "order_id", version: str = "loaded_at",
-           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge ``batch`` into the bucketed Parquet table at ``target``; return the touched rows with action."""
-    checkpoint_dir(spark)
-    batch = with_bucket(batch, key, buckets)
-    if table_exists(spark, target):
-        touched = batch.select(BUCKET).distinct()
-        existing = spark.read.schema(batch.schema).parquet(target).join(touched, BUCKET, "left_semi")
-    else:
-        existing = batch.select(*[c for c in batch.columns]).limit(0)
-    merged = with_bucket(merge_versions(existing, batch, key, version), key, buckets).checkpoint(eager=True)
-    (
-        merged.drop("action")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
-    return merged.drop(BUCKET)
+           rows_in_range: int = ROWS_IN_RANGE) -> DataFrame:
+    """Merge ``batch`` into the table at ``target``; return the rows of all touched ranges with action."""
+    log = TableLog(spark, target)
+    before = log.newest()
+    width = before.width if before and before.width else fitting_width(batch, key, rows_in_range)
+    merged_schema = merge_versions(batch, batch, key, version).schema
+    if width is None:
+        if before is None:
+            log.add(None, batch.schema, {})
+        return spark.createDataFrame([], merged_schema)
+    # No more ranges than the table has, however many rows the batch holds.
+    touched = {row[0] for row in batch.select(key_range(key, width)).distinct().collect()}
+    existing = log.read(before, touched) if before else batch.limit(0)
+    # The files keep the action too; readers of the table don't see that column.
+    parts = log.write_ranges(merge_versions(existing, batch, key, version), key, width)
+    log.add(before, existing.schema, {**(before.parts if before else {}), **parts}, width)
+    return spark.read.schema(merged_schema).parquet(*(f"{log.folder}/{part}" for part in parts.values()))
 
 
 def read_table(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
-
-
-def table_folder(base: str, name: str) -> str:
-    return os.path.join(base, name)
+    """The newest version of the upserted table."""
+    return TableLog(spark, target).read()
 
 
 # DuckDB reference statement: the orders table loaded before 2025-07-01 merged with the later rows.

@@ -1,87 +1,118 @@
-"""End-to-end runs: refresh conformed tables, export the standard reports, rebuild panels."""
+"""Bundles of reports, published as tables or CSVs at a fixed place under their names."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.conform import Conformed, conform
-from tillroll.plans import kpis, products, regions, revenue
-from tillroll.sources.sinks import export_csvs, write_tables
+from tillroll.operators.conform import Conformed
+from tillroll.plans import customers, kpis, products, regions, revenue, shipping
 from tillroll.sources.schemas import RAW_TABLES
-from tillroll.sources.tables import RawTables, read_strictly
+from tillroll.sources.sinks import read_csv, write_csv
+from tillroll.sources.table_log import TableLog
+from tillroll.sources.tables import read_strictly
+
+#: Reports that are built at the same time.
+AT_ONCE = 6
+
+# Every summary report and panel dataset, by name.
+REPORTS = {
+    "monthly_revenue": revenue.monthly_revenue,
+    "top_products": products.top_products,
+    "regional_sales": regions.regional_sales,
+    "category_revenue": products.category_revenue,
+    "segment_kpis": regions.segment_kpis,
+    "mom_growth": revenue.mom_growth,
+    "running_total": revenue.running_total,
+    "top_customers": regions.top_customers,
+    "region_product_rank": regions.region_product_rank,
+    "discount_impact": products.discount_impact,
+    "quarterly_revenue": revenue.quarterly_revenue,
+    "shipping_days_by_region": regions.shipping_days_by_region,
+    "kpi_summary": kpis.kpi_summary,
+    "revenue_trend": revenue.revenue_trend,
+    "kpi_scorecards": kpis.kpi_scorecards,
+    "top_products_panel": kpis.top_products_panel,
+    "region_panel": kpis.region_panel,
+    "subcategory_revenue": products.subcategory_revenue,
+    "status_breakdown": revenue.status_breakdown,
+    "daily_revenue": revenue.daily_revenue,
+    "yearly_summary": revenue.yearly_summary,
+    "monthly_revenue_filled": revenue.monthly_revenue_filled,
+    "quarterly_growth": revenue.quarterly_growth,
+    "year_over_year_growth": revenue.year_over_year_growth,
+    "rolling_revenue_by_region": regions.rolling_revenue_by_region,
+    "monthly_revenue_by_region": regions.monthly_revenue_by_region,
+    "monthly_revenue_by_category": regions.monthly_revenue_by_category,
+    "region_category_revenue": regions.region_category_revenue,
+    "region_segment_rollup": regions.region_segment_rollup,
+    "top_products_by_category": products.top_products_by_category,
+    "top_products_by_region": regions.top_products_by_region,
+    "top_customers_by_region": regions.top_customers_by_region,
+    "product_sales_summary": products.product_sales_summary,
+    "customer_lifetime_value": customers.customer_lifetime_value,
+    "monthly_active_customers": customers.monthly_active_customers,
+    "new_customers_by_month": customers.new_customers_by_month,
+    "cohort_retention": customers.cohort_retention,
+    "repeat_purchase_counts": customers.repeat_purchase_counts,
+    "order_size_distribution": shipping.order_size_distribution,
+    "shipping_days_by_month": shipping.shipping_days_by_month,
+    "shipping_days_distribution": shipping.shipping_days_distribution,
+    "discount_band_by_category": products.discount_band_by_category,
+    "discount_band_by_month": revenue.discount_band_by_month,
+}
 
-# The eight standard reports, in export order.
-STANDARD_REPORTS = (
-    ("monthly_revenue", revenue.monthly_revenue),
-    ("top_products", products.top_products),
-    ("regional_sales", regions.regional_sales),
-    ("category_revenue", products.category_revenue),
-    ("segment_kpis", regions.segment_kpis),
-    ("mom_growth", revenue.mom_growth),
-    ("running_total", revenue.running_total),
-    ("top_customers", regions.top_customers),
-)
 
-DASHBOARD_PANELS = (
-    ("kpi_scorecards", kpis.kpi_scorecards),
-    ("revenue_trend", revenue.revenue_trend),
-    ("category_revenue", products.category_revenue),
-    ("top_products_panel", kpis.top_products_panel),
-    ("region_panel", kpis.region_panel),
-)
+# The eight standard reports, in export order.
+STANDARD_REPORTS = tuple((name, REPORTS[name]) for name in (
+    "monthly_revenue", "top_products", "regional_sales", "category_revenue", "segment_kpis", "mom_growth", "running_total", "top_customers"))
 
+DASHBOARD_PANELS = ("kpi_scorecards", "revenue_trend", "category_revenue", "top_products_panel", "region_panel")
 
-def standard_reports(t: Conformed) -> list[tuple[str, DataFrame]]:
-    return [(name, build(t)) for name, build in STANDARD_REPORTS]
 
+def report_builders() -> dict[str, Callable[[Conformed], DataFrame]]:
+    """Every report and panel dataset, by name."""
+    return dict(REPORTS)
 
-def report_builders() -> dict:
-    """Every report and headline dataset buildable from a conformed bundle, by name."""
-    from tillroll.plans import customers, returns, shipping
 
-    builders = dict(STANDARD_REPORTS)
-    builders.update({
-        "region_product_rank": regions.region_product_rank,
-        "discount_impact": products.discount_impact,
-        "quarterly_revenue": revenue.quarterly_revenue,
-        "shipping_days_by_region": regions.shipping_days_by_region,
-        "kpi_summary": kpis.kpi_summary,
-        "revenue_trend": revenue.revenue_trend,
-        "kpi_scorecards": kpis.kpi_scorecards,
-        "top_products_panel": kpis.top_products_panel,
-        "region_panel": kpis.region_panel,
-        "monthly_active_customers": customers.monthly_active_customers,
-        "shipping_days_by_month": shipping.shipping_days_by_month,
-        "product_return_rates": returns.product_return_rates,
-    })
-    return builders
+def known(names: Iterable[str]) -> list[str]:
+    """``names`` without repetitions; fails if one is no report."""
+    chosen = list(dict.fromkeys(names))
+    if unknown := sorted(set(chosen) - set(REPORTS)):
+        raise ValueError(f"unknown reports: {', '.join(unknown)}")
+    return chosen
 
 
-def run_reports(t: Conformed, names: list[str] | None = None) -> dict[str, DataFrame]:
+def run_reports(t: Conformed, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Lazy reports by name; the eight standard reports when ``names`` is None."""
-    builders = report_builders()
-    chosen = names if names is not None else [name for name, _ in STANDARD_REPORTS]
-    return {name: builders[name](t) for name in chosen}
-
-
-def export_report_csvs(spark: SparkSession, t: Conformed, out_dir: str) -> DataFrame:
-    """Write the eight standard reports as CSV under ``out_dir``; (report_name, row_count)."""
-    return export_csvs(spark, standard_reports(t), out_dir)
+    chosen = [name for name, _ in STANDARD_REPORTS] if names is None else known(names)
+    return {name: REPORTS[name](t) for name in chosen}
 
 
-def refresh_tables(spark: SparkSession, t: Conformed, out_dir: str) -> DataFrame:
-    """Replace the five conformed tables under ``out_dir``; (table_name, row_count) written."""
-    return write_tables(spark, list(t.items()), out_dir)
+def publish(spark: SparkSession, tables: dict[str, DataFrame], place: Callable[[str], str], label: str, as_csv: bool = False) -> DataFrame:
+    """Replace each table in its fixed place, ``place(name)``; (label, row_count) of what is there now.
 
+    Most reports are small, so several are built at a time. Each becomes visible when it is
+    complete; a run that fails leaves the others as they are.
+    """
+    def replaced(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
+        log = TableLog(spark, place(name))
+        if not as_csv:
+            return name, log.write(df).count()
+        folder = log.new_folder()
+        write_csv(df, f"{log.folder}/{folder}")
+        version = log.replace(folder, df.schema, {"format": "csv"})
+        return name, read_csv(spark, log.paths(version)[0]).count()
 
-def read_conformed(spark: SparkSession, folder: str) -> Conformed:
-    """The conformed tables written by :func:`refresh_tables`."""
-    return Conformed(*(spark.read.parquet(os.path.join(folder, name)) for name in
-                       ("regions", "products", "customers", "orders", "order_items")))
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        counts = list(pool.map(replaced, tables.items()))
+    return spark.createDataFrame(counts, f"{label} string, row_count bigint")
 
 
 def staged_facts(spark: SparkSession, t: Conformed, folder: str) -> Conformed:
@@ -104,25 +135,6 @@ def staged_facts(spark: SparkSession, t: Conformed, folder: str) -> Conformed:
     )
 
 
-def daily_reporting_run(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
-    """Conform and store the tables, export the standard reports, return the headline row.
-
-    The conformed tables are written once and every report reads them back, which cuts
-    the lineage and shares the dedupe work between reports. Rerunning on the same
-    input overwrites every output with the same content.
-    """
-    tables_dir = os.path.join(out_dir, "tables")
-    refresh_tables(spark, conform(raw), tables_dir)
-    t = read_conformed(spark, tables_dir)
-    export_report_csvs(spark, t, os.path.join(out_dir, "reports"))
-    return kpis.kpi_summary(t)
-
-
-def dashboard_refresh(spark: SparkSession, t: Conformed, out_dir: str) -> DataFrame:
-    """Rebuild every panel dataset as Parquet under ``out_dir``; (table_name, row_count) per panel."""
-    return write_tables(spark, [(name, build(t)) for name, build in DASHBOARD_PANELS], out_dir)
-
-
 def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of the raw tables; a column missing in any file, or of another type, fails."""
     parts = [
@@ -193,3 +205,20 @@ def _dashboard_sql() -> str:
 
 
 DASHBOARD_REFRESH_SQL = _dashboard_sql()
+
+
+def _published_sql() -> str:
+    from tillroll.plans import customers as c
+    from tillroll.plans import kpis as k
+    from tillroll.plans import products as p
+    from tillroll.plans import regions as r
+    from tillroll.plans import revenue as v
+    from tillroll.plans import shipping as s
+
+    found = {}
+    for name in REPORTS:
+        found[name] = next(getattr(module, f"{name.upper()}_SQL") for module in (v, p, r, k, c, s) if hasattr(module, f"{name.upper()}_SQL"))
+    return " UNION ALL ".join(_count_sql(name, sql, "report_name") for name, sql in found.items())
+
+
+PUBLISH_REPORTS_SQL = _published_sql()

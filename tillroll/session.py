@@ -82,6 +82,11 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(_job_folder(spark, name), f"run-{started}-{uuid.uuid4().hex[:6]}")
 
 
+def published_dir(spark: SparkSession, name: str) -> str:
+    """The fixed place of the published table ``name``; read it with :class:`tillroll.sources.table_log.TableLog`."""
+    return os.path.join(_job_folder(spark, "published"), name)
+
+
 def latest_output(spark: SparkSession, name: str, table: str) -> str | None:
     """The newest complete copy of ``table`` (a path within a run) that job ``name`` wrote."""
     jvm = spark.sparkContext._jvm

@@ -1,14 +1,7 @@
-"""Writing reports and tables: CSV exports and Parquet table refreshes.
-
-Counts of what was written are returned as DataFrames that read the output back, so
-the caller can verify a write without pulling rows to the driver.
-"""
+"""Reports as CSV."""
 
 from __future__ import annotations
 
-import os
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -55,31 +48,3 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-
-
-def export_csvs(spark: SparkSession, reports: list[tuple[str, DataFrame]], out_dir: str) -> DataFrame:
-    """Write each report to ``out_dir/<name>`` and return (report_name, row_count) read back."""
-    counts = []
-    for name, df in reports:
-        path = os.path.join(out_dir, name)
-        write_csv(df, path)
-        counts.append(
-            read_csv(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("report_name"), F.col("row_count").cast("long")
-            )
-        )
-    return reduce(DataFrame.unionByName, counts)
-
-
-def write_tables(spark: SparkSession, tables: list[tuple[str, DataFrame]], out_dir: str) -> DataFrame:
-    """Replace each table at ``out_dir/<name>`` in full and return (table_name, row_count) read back."""
-    counts = []
-    for name, df in tables:
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), F.col("row_count").cast("long")
-            )
-        )
-    return reduce(DataFrame.unionByName, counts)
