@@ -616,3 +616,10 @@ def late_line_arrivals(spark: SparkSession, path: str) -> DataFrame:
 def monthly_revenue_forecast_backtest(spark: SparkSession, path: str) -> DataFrame:
     """Forecast error on the last six months when fitted on the months before them."""
     return forecast.monthly_revenue_forecast_backtest(tables(spark, path))
+
+
+def product_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    """Up to ten products that each customer hasn't bought, best first."""
+    from tillroll.plans import recommendations
+
+    return recommendations.product_recommendations(spark, tables(spark, path))
