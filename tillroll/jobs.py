@@ -623,3 +623,10 @@ def product_recommendations(spark: SparkSession, path: str) -> DataFrame:
     from tillroll.plans import recommendations
 
     return recommendations.product_recommendations(spark, tables(spark, path))
+
+
+def product_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Units of each product in the last three months and the next three, with forecasts."""
+    from tillroll.plans import demand
+
+    return demand.product_demand_forecast(spark, tables(spark, path))
