@@ -13,7 +13,7 @@ import pytest
 from tests.compare import diff_rows, duckdb_over
 from tillroll import jobs
 from tillroll.operators import conform, merge
-from tillroll.plans import customers, forecast, history, kpis, pipeline, products, quality, regions, returns, revenue, shipping, sql_reports
+from tillroll.plans import customers, forecast, history, kpis, mart, pipeline, products, quality, reconciliation, regions, returns, revenue, shipping, sql_reports
 
 CASES = {
     "monthly_revenue": (jobs.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
@@ -93,6 +93,11 @@ CASES = {
     "incremental_order_upsert": (jobs.incremental_order_upsert, conform.CURRENT_ORDER_VERSIONS_SQL),
     "dashboard_refresh": (jobs.dashboard_refresh, pipeline.DASHBOARD_REFRESH_SQL),
     "standalone_sql_reports": (jobs.standalone_sql_reports, sql_reports.STATEMENT_ROW_COUNTS_SQL),
+    "publish_reports": (jobs.publish_reports, pipeline.PUBLISH_REPORTS_SQL),
+    "sales_mart": (jobs.sales_mart, mart.SALES_MART_SQL),
+    "revenue_reconciliation": (jobs.revenue_reconciliation, reconciliation.REVENUE_RECONCILIATION_SQL),
+    "month_close_restatements": (jobs.month_close_restatements, reconciliation.MONTH_CLOSE_RESTATEMENTS_SQL),
+    "daily_revenue_anomalies": (jobs.daily_revenue_anomalies, reconciliation.DAILY_REVENUE_ANOMALIES_SQL),
     "product_return_rates": (jobs.product_return_rates, returns.PRODUCT_RETURN_RATES_SQL),
     "monthly_discount_rate": (jobs.monthly_discount_rate, returns.MONTHLY_DISCOUNT_RATE_SQL),
     "late_line_arrivals": (jobs.late_line_arrivals, returns.LATE_LINE_ARRIVALS_SQL),

@@ -630,3 +630,25 @@ def product_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
     from tillroll.plans import demand
 
     return demand.product_demand_forecast(spark, tables(spark, path))
+
+
+def revenue_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """What six revenue reports count and leave out, and why."""
+    from tillroll.plans import reconciliation
+
+    return reconciliation.revenue_reconciliation(tables(spark, path))
+
+
+def month_close_restatements(spark: SparkSession, path: str) -> DataFrame:
+    """How far each month's revenue has moved since the month closed."""
+    from tillroll.plans import reconciliation
+
+    r = raw(spark, path)
+    return reconciliation.month_close_restatements(r.order_headers, r.order_items)
+
+
+def daily_revenue_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    """Days whose revenue is far from that of the same weekday before."""
+    from tillroll.plans import reconciliation
+
+    return reconciliation.daily_revenue_anomalies(tables(spark, path))
