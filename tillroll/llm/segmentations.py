@@ -29,9 +29,9 @@ from tillroll.llm.words import mix, slices
 
 SAMPLES = 2
 SEED = 11
-KNOWN_UNITS = 250_000
-KNOWN_EDGES = 12_000_000
-SLICE = 1 << 19
+KNOWN_UNITS = 120_000
+KNOWN_EDGES = 5_000_000
+SLICE = 1 << 18
 #: Keeps products of piece weights within the range of doubles; cancels within a unit.
 BYTE_SCALE = 1e3
 #: Forward sums of longer units are scaled anew after so many bytes.
@@ -371,21 +371,22 @@ def segmented(model: str, samples: int = SAMPLES) -> Callable[[Column | str, Col
         # One lattice for each task: it goes when the task ends.
         lattice = Lattice(model)
         for doc_id, text in batches:
-            yield _encoded(lattice, doc_id, text, samples)
+            # Results leave in slices, so that a whole batch of them is never held.
+            for i, j in slices(text, SLICE):
+                yield _encoded(lattice, doc_id[i:j], text[i:j], samples)
 
     return encode
 
 
 def _encoded(lattice: Lattice, doc_id: pa.Array, text: pa.Array, samples: int) -> pa.Array:
-    """The sampled segmentations of a batch, as ``RESULT``."""
+    """The sampled segmentations of some texts, as ``RESULT``."""
     ids, sizes, counts, scores = [np.zeros(0, np.int32)], [], [], []
-    for i, j in slices(text, SLICE):
-        for found in sampled(lattice, doc_id[i:j].to_pylist(), text[i:j].to_pylist(), samples):
-            counts.append(len(found))
-            for edges, probability, inclusion in found:
-                ids.append(lattice.piece[edges])
-                sizes.append(len(edges))
-                scores.append((probability, inclusion))
+    for found in sampled(lattice, doc_id.to_pylist(), text.to_pylist(), samples):
+        counts.append(len(found))
+        for edges, probability, inclusion in found:
+            ids.append(lattice.piece[edges])
+            sizes.append(len(edges))
+            scores.append((probability, inclusion))
     offsets = lambda n: pa.array(np.concatenate(([0], np.cumsum(n))).astype(np.int32))
     scored = np.array(scores, np.float64).reshape(-1, 2)
     pieces = pa.ListArray.from_arrays(offsets(sizes), pa.array(np.concatenate(ids)))
