@@ -126,6 +126,15 @@ def test_small_sources_are_used_in_whole_and_part_passes(spark):
     assert mix(spark, [], {}, 0.5, 4).collect() == []
 
 
+def test_mixing_passes_on_all_columns(spark):
+    rows = [(i, "a", 1, 99, "x", "y") for i in range(5)] + [(None, None, None, 98, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, size bigint, epoch int, mix_lang string, mix_passes string")
+    chosen = mixing.mixed(spark, docs, {"lang": F.col("lang")}, {}, F.coalesce("size", F.lit(0)), 1.0, 1)
+    assert chosen.columns == [*docs.columns, "epoch_"]
+    assert sorted((tuple(r)[:-1] for r in chosen.collect() if r.doc_id is not None), key=str) == rows[:5]
+    assert mixing.mixed(spark, docs.limit(0), {"lang": F.col("lang")}, {}, F.col("size"), 1.0, 1).collect() == []
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))

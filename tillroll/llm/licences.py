@@ -18,6 +18,7 @@ SENTENCES = (
     ("as-is-basis", "distributed on an as is basis without warranties or conditions of any kind"),
     ("mit-under", "released under the mit license"),
     ("mit-under", "licensed under the mit license"),
+    ("mit-title", "mit license"),
     ("mit-grant", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("notice-kept", "the above copyright notice and this permission notice shall be included in all copies"),
     ("no-warranty", "the software is provided as is without warranty of any kind"),
@@ -38,8 +39,19 @@ SENTENCES = (
     ("agpl-free", "redistribute it and or modify it under the terms of the gnu affero general public license"),
     ("lgpl-free", "redistribute it and or modify it under the terms of the gnu lesser general public license"),
     ("version3", "version 3 of the license"),
+    ("version3", "version 3.0 of the license"),
+    ("version3", "either version 3 or"),
     ("version21", "version 2.1 of the license"),
+    ("version21", "either version 2.1 or"),
     ("version2", "version 2 of the license"),
+    ("version2", "version 2.0 of the license"),
+    ("version2", "either version 2 or"),
+    ("version1", "version 1 of the license"),
+    ("version1", "either version 1 or"),
+    ("gplv3", "gplv3"),
+    ("gplv2", "gplv2"),
+    ("agplv3", "agplv3"),
+    ("lgplv3", "lgplv3"),
     ("any-later", "or at your option any later version"),
     ("mpl2", "subject to the terms of the mozilla public license v. 2.0"),
     ("mpl2", "mozilla public license version 2.0"),
@@ -55,18 +67,20 @@ SENTENCES = (
 
 #: Licence and the identifiers that prove it, in the order in which the rules are tried.
 RULES = (
-    ("GPL-3.0-or-later", "gpl-free( version3)? any-later|gpl3 any-later|gpl-free version3 any-later"),
-    ("GPL-2.0-or-later", "gpl-free version2 any-later|gpl2 any-later"),
+    ("GPL-3.0-or-later", "gpl-free version3 any-later|(gpl-free )?gpl3 any-later"),
+    ("GPL-2.0-or-later", "gpl-free version2 any-later|(gpl-free )?gpl2 any-later"),
+    ("GPL-1.0-or-later", "gpl-free version1 any-later"),
     ("AGPL-3.0-or-later", "agpl-free version3 any-later|(agpl-free )?agpl3 any-later"),
     ("LGPL-3.0-or-later", "lgpl-free version3 any-later|(lgpl-free )?lgpl3 any-later"),
     ("LGPL-2.1-or-later", "lgpl-free version21 any-later|(lgpl-free )?lgpl21 any-later"),
-    ("AGPL-3.0", "agpl3|agpl-free version3"),
-    ("LGPL-3.0", "lgpl3|lgpl-free version3"),
+    ("AGPL-3.0", "agpl3|agpl-free version3|agplv3 gplv3"),
+    ("LGPL-3.0", "lgpl3|lgpl-free version3|lgplv3 gplv3"),
     ("LGPL-2.1", "lgpl21|lgpl-free version21"),
-    ("GPL-3.0", "gpl3|gpl-free version3"),
-    ("GPL-2.0", "gpl2|gpl-free version2"),
+    ("GPL-3.0", "gpl3|gpl-free version3|gplv3"),
+    ("GPL-2.0", "gpl2|gpl-free version2|gplv2"),
+    ("GPL-1.0", "gpl-free version1"),
     ("Apache-2.0", "apache2-(under|title)( as-is-basis)?"),
-    ("MIT", "mit-grant notice-kept( no-warranty)?|mit-under"),
+    ("MIT", "(mit-title )?mit-grant notice-kept( no-warranty)?|mit-under( mit-title)?|mit-title"),
     ("ISC", "isc-grant( isc-warranty)?"),
     ("BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-names( bsd-warranty)?"),
     ("BSD-2-Clause", "bsd-grant bsd-source bsd-binary( bsd-warranty)?"),
@@ -78,10 +92,19 @@ RULES = (
     ("CC-BY-4.0", "cc-by4"),
 )
 
+def _tag(licence: str) -> str:
+    return f"tag-{licence.lower()}"
+
+
+#: Tags such as ``SPDX-License-Identifier: MIT``; of an expression with several licences the first counts.
+TAGS = tuple((_tag(licence), f"spdx license identifier {licence.lower().replace('-', ' ')}") for licence, _ in RULES)
+#: The tag of a version is also the beginning of the tag for later versions.
+TAG_RULES = tuple((licence, f"({_tag(licence.removesuffix('-or-later'))} )?{_tag(licence)}" if licence.endswith("-or-later") else _tag(licence)) for licence, _ in RULES)
+
 #: Every text with a known phrase has one of these, in lower case and before signs are taken out.
-NEAR = r"licen[cs]e|permission|redistribut|endorse|cc0|(as[^a-z0-9]+is|any[^a-z0-9]+later|public[^a-z0-9]+domain|creative[^a-z0-9]+commons|cc[^a-z0-9]+by)\b"
+NEAR = r"licen[cs]e|gplv|either[^a-z0-9]+version|permission|redistribut|endorse|cc0|(as[^a-z0-9]+is|any[^a-z0-9]+later|public[^a-z0-9]+domain|creative[^a-z0-9]+commons|cc[^a-z0-9]+by)\b"
 #: Every known phrase has one of these.
-ANCHOR = "licen[cs]e|permi|redistribut|provided as is|provided by the|as is|version [23]|creative commons|cc0|cc by|public domain|option|endorse"
+ANCHOR = "licen[cs]e|gplv|permi|redistribut|provided as is|provided by the|as is|version [123]|creative commons|cc0|cc by|public domain|option|endorse"
 #: The "v." before a version number ends no sentence.
 SENTENCE_END = r"(?<=[.!?;])(?<!\b[Vv]\.)\s+|\n\s*\n"
 
@@ -95,7 +118,7 @@ def _identifiers(text: Column) -> Column:
     words = F.transform(F.split(F.regexp_replace(text, r'["“”()*/#,|&$%<>-]+', " "), SENTENCE_END), lambda s: F.trim(
         F.regexp_replace(F.regexp_replace(F.regexp_replace(F.lower(s), "licence", "license"), r"[^a-z0-9.]+", " "), r"\.(?![0-9])(?! 2\.0)", "")))
     near = F.filter(words, lambda s: s.rlike(ANCHOR))
-    known = _literal(SENTENCES, "id", "phrase")
+    known = _literal(SENTENCES + TAGS, "id", "phrase")
 
     def ids(sentence: Column) -> Column:
         placed = F.transform(known, lambda k: F.struct(F.instr(sentence, k["phrase"]).alias("at"), k["id"].alias("id")))
@@ -109,11 +132,11 @@ def _licences(identifiers: Column) -> Column:
     start = F.struct(F.array_join(identifiers, " ").alias("left"), F.array().cast("array<string>").alias("found"))
 
     def step(state: Column, rule: Column) -> Column:
-        pattern = F.concat(F.lit("(?<![a-z0-9-])("), rule["pattern"], F.lit(")(?![a-z0-9-])"))
+        pattern = F.concat(F.lit("(?<![a-z0-9.-])("), rule["pattern"], F.lit(")(?![a-z0-9.-])"))
         hit = F.regexp_like(state["left"], pattern)
         return F.when(hit, F.struct(F.regexp_replace(state["left"], pattern, F.lit(";")).alias("left"), F.array_append(state["found"], rule["licence"]).alias("found"))).otherwise(state)
 
-    return F.aggregate(_literal(RULES, "licence", "pattern"), start, step, lambda state: state["found"])
+    return F.aggregate(_literal(tuple((licence, f"{tag}|{rule}") for (licence, rule), (_, tag) in zip(RULES, TAG_RULES)), "licence", "pattern"), start, step, lambda state: state["found"])
 
 
 def licences(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.scratch import Scratch
+from tillroll.llm.scratch import Scratch, spare_name
 
 KEY_BITS = 63
 #: Each step looks at this many more bits of the order keys to find a leaf's cut.
@@ -28,8 +28,8 @@ def _names(levels: Mapping[str, Column]) -> list[str]:
     return [PREFIX + name for name in levels]
 
 
-def _placed(docs: DataFrame, levels: Mapping[str, Column]) -> DataFrame:
-    return docs.withColumns({PREFIX + name: F.coalesce(column.cast("string"), F.lit("")) for name, column in levels.items()})
+def _places(levels: Mapping[str, Column]) -> list[Column]:
+    return [F.coalesce(column.cast("string"), F.lit("")).alias(PREFIX + name) for name, column in levels.items()]
 
 
 def _order_key(seed: int, epoch: Column) -> Column:
@@ -78,7 +78,7 @@ def leaf_cuts(spark: SparkSession, docs: DataFrame, levels: Mapping[str, Column]
     """
     names = _names(levels)
     scratch = Scratch(spark, "mixing")
-    sized = scratch.save(_placed(docs, levels).select(*names, "doc_id", tokens.cast("long").alias("tokens")), "sizes")
+    sized = scratch.save(docs.select(*_places(levels), "doc_id", tokens.cast("long").alias("tokens")), "sizes")
     supply = sized.groupBy(names).agg(F.sum("tokens").alias("tokens"))
     budgets = leaf_budgets(supply, levels, weights, share, epochs)
     whole = F.when(F.col("tokens") > 0, F.least(F.lit(epochs), F.floor(F.col("given") / F.col("tokens") + F.lit(1e-9)))).otherwise(0).cast("int")
@@ -110,14 +110,15 @@ def mixed(spark: SparkSession, docs: DataFrame, levels: Mapping[str, Column], we
     """The documents of the mixture, with the column ``epoch``: one row for each use.
 
     ``levels`` names the tree's levels from the root and gives each as an expression over
-    ``docs``; a null is a value of its own. ``tokens`` is the size of a document. Every
-    other column of ``docs`` is passed on. A leaf's prefix ends before the first document
-    that would exceed its budget; documents with equal doc_id stand and fall together.
+    ``docs``; a null is a value of its own. ``tokens`` is the size of a document; documents of
+    size 0 or null go with their neighbours in the leaf's order. All columns of ``docs`` are
+    passed on; if one is called ``epoch``, the number of the use is ``epoch_``. A leaf's prefix
+    ends before the first document that would exceed its budget; documents with equal doc_id
+    stand and fall together.
     """
     names = _names(levels)
     cuts = leaf_cuts(spark, docs, levels, weights, tokens, share, epochs, seed)
-    joined = _placed(docs, levels).join(cuts.withColumnsRenamed({"passes": PREFIX + "passes", "end": PREFIX + "end"}), names)
-    passes = F.col(PREFIX + "passes")
-    uses = passes + F.when(_order_key(seed, passes) <= F.col(PREFIX + "end"), 1).otherwise(0)
-    chosen = joined.withColumn("epoch", F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1)).otherwise(F.array().cast("array<int>"))))
-    return chosen.select(*(docs[c] if c in docs.columns else F.col(c) for c in docs.columns if c != "epoch"), "epoch")
+    joined = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", *_places(levels)).join(cuts, names)
+    uses = F.col("passes") + F.when(_order_key(seed, F.col("passes")) <= F.col("end"), 1).otherwise(0)
+    every = F.when(uses > 0, F.sequence(F.lit(0), uses - 1)).otherwise(F.array().cast("array<int>"))
+    return joined.select("doc", F.explode(every).alias("use")).select("doc.*", F.col("use").alias(spare_name(docs, "epoch")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from math import isqrt
@@ -48,14 +48,17 @@ _ABROAD = re.compile(rf"(?:\+|00(?=\d{{1,3}}(?:{_SPACE}|[./-])))(?:" + "|".join(
 _IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})\d\d(?:{_SPACE}?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_LENGTHS.items())
 _NUMBER = re.compile(
     r"(?<![\w.])(?:"
-    r"(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w])"
+    r"(?P<date>\d{4}-\d\d-\d\d(?=T\d\d:|(?!\w))|(?:\d\d-\d\d-|\d\d[./]\d\d[./])\d{4}(?!\w))"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})(?![\w])"
     r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)"
     rf"|(?P<abroad>{re.sub(r'[?]P<[a-z]+[0-9]>', '?:', _ABROAD.pattern)})"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
     r"|(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
-    rf"|(?P<iban>{_IBAN})(?!\w))"
+    rf"|(?=[A-Za-z]{{2}}\d\d)(?P<iban>(?i:{_IBAN}))(?!\w))"
 )
+# How cards are printed; tells them from other numbers next to them.
+_PRINTED_CARD = re.compile(r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)")
+_DIGITS = re.compile(r"\d+")
 
 
 class Permutation:
@@ -159,13 +162,14 @@ class Pseudonymizer:
 
     def _iban(self, value: str) -> str | None:
         """Country and the kind of each sign stay; the check digits are made anew."""
-        signs = "".join(c for c in value if c.isalnum())
+        signs = "".join(c for c in value if c.isalnum()).upper()
         country, account = signs[:2], signs[4:]
         if iban_digits(country, account) != signs[2:4]:
             return None
         new = self._signs(account, f"iban {country} ")
         left = iter(country + iban_digits(country, new) + new)
-        return "".join(next(left) if c.isalnum() else c for c in value)
+        shown = "".join(next(left) if c.isalnum() else c for c in value)
+        return shown.lower() if value.islower() else shown
 
     def _signs(self, value: str, name: str = "") -> str | None:
         """Letters and digits move within their class, others stay; None if there are only others."""
@@ -186,8 +190,8 @@ class Pseudonymizer:
 
     def _date(self, value: str) -> str | None:
         """A day between 1900 and 2099 stays there; day first, or month first if only that is a date."""
-        sign = value[2] if value[4] != "-" else "-"
-        forms = ["%Y-%m-%d"] if sign == "-" else [f"%d{sign}%m{sign}%Y", f"%m{sign}%d{sign}%Y"]
+        sign = value[2]
+        forms = ["%Y-%m-%d"] if value[4] == "-" else [f"%d{sign}%m{sign}%Y", f"%m{sign}%d{sign}%Y"]
         first, last = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
         for form in forms:
             try:
@@ -203,20 +207,31 @@ class Pseudonymizer:
         """The text with pseudonyms, and how many values of each kind it had."""
         counts = dict.fromkeys(KINDS, 0)
 
-        def swap(match: re.Match) -> str:
-            kind = match.lastgroup if match.re is _NUMBER else "email"
-            new = self._replaced(kind, match[0])
-            if new is None:
+        def numbers(part: str) -> Iterator[str]:
+            end = at = 0
+            while match := _NUMBER.search(part, at):
+                kind, (start, stop) = match.lastgroup, match.span()
+                new = self._replaced(kind, match[0])
+                if new is None and kind == "card":
+                    # The card may stand before or after another number.
+                    for digits in _DIGITS.finditer(part, start, stop):
+                        if (printed := _PRINTED_CARD.match(part, digits.start())) and (new := self._replaced(kind, printed[0])):
+                            start, stop = printed.span()
+                            break
+                if new is not None:
+                    counts["phone" if kind == "abroad" else kind] += 1
+                    yield part[end:start] + new
+                    end = stop
                 # What only looks like an IBAN may hold other numbers.
-                return match[0][:4] + _NUMBER.sub(swap, match[0][4:]) if kind == "iban" else match[0]
-            counts["phone" if kind == "abroad" else kind] += 1
-            return new
+                at = start + 4 if new is None and kind == "iban" else stop
+            yield part[end:]
 
         parts, end = [], 0
         for match in _EMAIL.finditer(text) if "@" in text else ():
-            parts += [_NUMBER.sub(swap, text[end:match.start()]), swap(match)]
+            counts["email"] += 1
+            parts += [*numbers(text[end:match.start()]), self._replaced("email", match[0])]
             end = match.end()
-        return "".join(parts) + _NUMBER.sub(swap, text[end:]), counts
+        return "".join([*parts, *numbers(text[end:])]), counts
 
 
 def pseudonymized(key: bytes) -> Callable[[Column | str], Column]:

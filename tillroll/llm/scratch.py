@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.session import checkpoint_dir
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from the columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 class Scratch:
     """Writes intermediate tables as Parquet below ``spark.checkpoint.dir``.
 

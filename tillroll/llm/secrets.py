@@ -12,6 +12,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.scratch import spare_name
+
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
@@ -131,7 +133,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 def masked(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a mask, wherever its value occurs."""
-    name = "spans_to_mask"
+    name = spare_name(docs, "spans_to_mask")
     spans = with_spans(docs, ratios, name)
     values = F.array_distinct(F.transform(name, lambda s: F.substring(F.col("text"), s["start"] + 1, s["stop"] - s["start"])))
     longest = F.reverse(F.array_sort(F.transform(values, lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
