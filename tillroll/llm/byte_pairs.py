@@ -32,11 +32,11 @@ from tillroll.llm.words import slices
 #: What is encoded on its own: contractions, letters, digits, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Remembered runs of text.
-KNOWN_RUNS = 300_000
+KNOWN_RUNS = 150_000
 WORDS_AT_ONCE = 50_000
-TOKENS_AT_ONCE = 1 << 19
-SLICE_BYTES = 1 << 21
-MEMORY = "400MB"
+TOKENS_AT_ONCE = 1 << 18
+SLICE_BYTES = 1 << 20
+MEMORY = "250MB"
 FIRST_MARK = 1 << 16
 
 MERGES_SQL = """
