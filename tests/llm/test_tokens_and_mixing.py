@@ -40,6 +40,19 @@ def test_word_encoder_equals_the_tokenizer():
         assert own.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_forgets_words_without_changing_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("tillroll.llm.token_files.KNOWN_WORDS", 20)
+    path = jobs.tokenizer_file("byte_bpe_50k.json")
+    encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
+    for k in range(12):
+        texts = [f"Straße{k}, the word{k % 3}... über.\nNext thing{'!' * k} don't", f"the {k}  the\n\nend.\n", "naïve&&&\nthe"]
+        ids, counts = encoder.encode(texts)
+        for own, text in zip(np.split(ids, np.cumsum(counts)[:-1]), texts):
+            assert own.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_index_is_read_back_from_the_files(spark, data_root):
     from tokenizers import Tokenizer
 

@@ -16,35 +16,44 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.scratch import Scratch
 from tillroll.llm.wavelet import WaveletMatrix
+from tillroll.llm.words import slices
 
 END_ID = 2
 SHARD_TOKENS = 1 << 21
-KNOWN_WORDS = 500_000
-UNITS_AT_ONCE = 200
+KNOWN_WORDS = 800_000
+WORDS_AT_ONCE = 50
+SLICE_BYTES = 1 << 22
 SHARD_SCHEMA = "part int, shard int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, tokens binary"
 
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
-_LETTERS_THEN_SIGNS = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+)([!-&(-/:-@\[-`{-~]*)")
+_LETTER = r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]"
+_SIGN = r"[!-&(-/:-@\[-`{-~]"
+_PLAIN = re.compile(rf" ?{_LETTER}+{_SIGN}*(?:\n{_LETTER}+{_SIGN}*)*")
+#: Pieces that would join letters to signs, a line feed to a word, or two plain words.
+_JOINS = re.compile(rb" ?(?:[\x80-\xbf]|[A-Za-z]|[\xc3-\xc5][\x80-\xbf])+[!-/:-@\[-`{-~\n]|[^\s]+\n.*|\n[A-Za-z\xc3-\xc5].*|.*[^\x00]\x00.*|\x00+[^\x00].*", re.DOTALL)
 # Byte-level vocabularies write bytes without a visible Latin-1 sign as letters from U+0100 on.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_STAND_INS = {chr(byte): chr(0x100 + k) for k, byte in enumerate(_HIDDEN) if byte == 0x20 or byte > 0x7F}
+_SHOWN = np.arange(256, dtype="<u4")
+_SHOWN[_HIDDEN] = np.arange(0x100, 0x100 + len(_HIDDEN))
 
 
 class WordEncoder:
     """Encodes texts word by word with a byte-level tokenizer and remembers the words.
 
     Its pattern never joins a blank to what stands before it, so a text may be cut before
-    each blank that follows a visible character, without any change to the ids. Latin
-    letters and the signs after them are two units of that pattern, which the tokenizer's
-    model merges without looking for units again. Added tokens such as an end mark keep
-    their own id wherever a text spells them, so texts are cut there first.
+    each blank that follows a visible character, without any change to the ids. Plain words
+    of Latin letters with signs after them go to the tokenizer's model many at a time: no
+    piece of the vocabulary reaches across the places where the pattern would cut them.
+    Added tokens such as an end mark keep their own id wherever a text spells them, so texts
+    are cut there first. When the memory is full, words that were met only once are dropped.
     """
 
     def __init__(self, path: str) -> None:
@@ -56,60 +65,79 @@ class WordEncoder:
             raise ValueError("added tokens whose match depends on the text around them are not supported")
         spelled = sorted((token.content for token in added), key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, spelled)) or '(?!)'})")
-        self._merges = Tokenizer(self._tokenizer.model)
-        self._forget()
+        self._model = Tokenizer(self._tokenizer.model)
+        byte = {chr(shown): k for k, shown in enumerate(_SHOWN.tolist())}
+        pieces = (bytes(map(byte.__getitem__, piece)) for piece in self._model.get_vocab() if piece not in spelled)
+        self._plain = re.compile("(?!)") if any(map(_JOINS.match, pieces)) else _PLAIN
+        self._gap = self._model.token_to_id(chr(_SHOWN[0]))
+        self._codes: dict[str, int] = {}
+        self._ids, self._ends, self._again = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, bool)
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids, self._ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
-
-    def _units(self, units: list[str]) -> dict[str, list[int]]:
-        """The ids of runs that the tokenizer's pattern doesn't split."""
-        shown = "\n".join(units).encode().decode("latin-1")
-        for byte, stand_in in _STAND_INS.items():
-            shown = shown.replace(byte, stand_in)
-        chunks, found = shown.split("\n"), []
-        groups = [chunks[i:i + UNITS_AT_ONCE] for i in range(0, len(chunks), UNITS_AT_ONCE)]
-        for group, encoded in zip(groups, self._merges.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
-            ids, ends = encoded.ids, np.searchsorted(encoded.word_ids, np.arange(len(group) + 1)).tolist()
-            found += [ids[a:b] for a, b in zip(ends, ends[1:])]
-        return dict(zip(units, found))
+        """Keep only the words that were met again after they were learnt."""
+        kept = np.flatnonzero(self._again)
+        words = list(self._codes)
+        self._codes = {words[k]: i for i, k in enumerate(kept.tolist())}
+        lengths = np.diff(self._ends)
+        self._ids = self._ids[np.repeat(self._again, lengths)]
+        self._ends = np.concatenate(([0], np.cumsum(lengths[kept])))
+        self._again = np.zeros(len(kept), bool)
+
+    def _plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words in one array, and the number of ids of each word."""
+        groups = ["\0".join(words[i:i + WORDS_AT_ONCE]) + "\0" for i in range(0, len(words), WORDS_AT_ONCE)]
+        shown = [_SHOWN[np.frombuffer(group.encode(), np.uint8)].tobytes().decode("utf-32-le") for group in groups]
+        found = self._model.encode_batch_fast(shown, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32)
+        gaps = np.flatnonzero(ids == self._gap)
+        return np.delete(ids, gaps), np.diff(gaps, prepend=-1) - 1
 
     def _learn(self, words: list[str]) -> None:
-        simple = list(map(_LETTERS_THEN_SIGNS.fullmatch, words))
-        others = iter(self._tokenizer.encode_batch_fast([w for w, m in zip(words, simple) if not m], add_special_tokens=False))
-        parts = [m.groups() if m else None for m in simple]
-        units = self._units(sorted({x for p in parts if p for x in p if x})) if any(parts) else {}
-        units[""] = []
-        found = [units[p[0]] + units[p[1]] if p else next(others).ids for p in parts]
-        n = len(self._known)
-        ends = self._ends[n] + np.cumsum([len(x) for x in found])
-        while len(self._ends) <= n + len(words):
-            self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-        while len(self._ids) < ends[-1]:
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        self._ids[self._ends[n]:ends[-1]] = list(chain.from_iterable(found))
-        self._ends[n + 1:n + 1 + len(words)] = ends
-        self._known.update(zip(words, range(n, n + len(words))))
+        plain, others = [], []
+        for word, match in zip(words, map(self._plain.fullmatch, words)):
+            (plain if match else others).append(word)
+        ids, lengths = self._plain_ids(plain) if plain else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        lengths = np.concatenate([lengths, np.array([len(x) for x in found], np.int64)])
+        self._codes.update(zip(chain(plain, others), range(len(self._codes), len(self._codes) + len(words))))
+        self._ids = np.concatenate([self._ids, ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
+        self._again = np.concatenate([self._again, np.zeros(len(words), bool)])
+
+    def _cut(self, text: str) -> list[str]:
+        """The words of a text that has added tokens or a blank after other white space."""
+        words = []
+        for k, part in enumerate(self._added.split(text)):
+            if k % 2:
+                words.append(part)
+            elif part:
+                first, *others = _CUT.split(part)
+                words += [first, *(" " + word for word in others)]
+        return words
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each text."""
-        if len(self._known) > KNOWN_WORDS:
+        if len(self._codes) > KNOWN_WORDS:
             self._forget()
-        words, counts = [], np.empty(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            before = len(words)
-            for k, part in enumerate(self._added.split(text)):
-                if k % 2:
-                    words.append(part)
-                elif part:
-                    own = _CUT.split(part) if _BLANK_AFTER_SPACE.search(part) else part.split(" ")
-                    words += own[:1]
-                    words += [" " + word for word in own[1:]]
-            counts[i] = len(words) - before
-        if fresh := set(words).difference(self._known):
-            self._learn(sorted(fresh))
-        code = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+        odd = {i: self._cut(text) for i, text in enumerate(texts) if _BLANK_AFTER_SPACE.search(text) or self._added.search(text)}
+        usual = ["" if i in odd else text for i, text in enumerate(texts)]
+        split = pc.split_pattern(pa.array(usual, pa.large_string()), " ")
+        starts, counts = split.offsets.to_numpy()[:-1], np.diff(split.offsets.to_numpy())
+        distinct = split.values.dictionary_encode()
+        after_blank = [" " + word for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        names = [*after_blank, *(text.partition(" ")[0] for text in usual), *chain.from_iterable(odd.values())]
+        known = len(self._codes)
+        if fresh := set(names).difference(self._codes):
+            self._learn(list(fresh))
+        codes = np.fromiter(map(self._codes.__getitem__, names), np.int64, len(names))
+        self._again[codes[codes < known]] = True
+        of_usual, of_firsts, of_odd = np.split(codes, [len(after_blank), len(after_blank) + len(texts)])
+        code = of_usual[distinct.indices.to_numpy()]
+        code[starts] = of_firsts
+        if odd:
+            sizes = list(map(len, odd.values()))
+            code = np.insert(code, np.repeat(starts[list(odd)], sizes), of_odd)
+            counts[list(odd)] += sizes
         lengths = self._ends[code + 1] - self._ends[code]
         total = np.concatenate(([0], np.cumsum(lengths)))
         at = np.repeat(self._ends[code] - total[:-1], lengths) + np.arange(total[-1])
@@ -132,8 +160,8 @@ def _shards(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         encoder = _encoder(tokenizer)
         shard, docs, lengths, ids, held = 0, [], [], [], 0
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                rows = batch.slice(first, 256)
+            for first, end in slices(batch.column(1), SLICE_BYTES):
+                rows = batch.slice(first, end - first)
                 encoded, counts = encoder.encode([x or "" for x in rows.column(1).to_pylist()])
                 ends = np.cumsum(counts)
                 closed = np.insert(encoded, ends, END_ID)
