@@ -10,13 +10,15 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests.fixture_tables import LATER, LOADED, ORDER_HEADERS, ORDER_ITEMS, PRODUCTS, REGIONS, raw_tables
+from tillroll import jobs
 from tillroll.functions.labels import shorten
 from tillroll.functions.money import rounded_ratio
 from tillroll.operators.conform import conform, conform_order_lines, conform_orders
-from tillroll.plans import kpis, products, quality, revenue
+from tillroll.plans import clusters, kpis, products, quality, revenue
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.sources.sinks import read_csv, write_csv
 from tillroll.sources.tables import SchemaMismatch, read_strictly, read_table
@@ -79,6 +81,29 @@ def test_absent_status_and_discount_columns_get_defaults(spark):
     assert {r.discount for r in kept.where("item_id = 7").collect()} == {None}
 
 
+def test_jobs_run_without_optional_columns(spark, tmp_path):
+    for name, table in raw_tables(spark).items():
+        table.drop("status", "discount").write.parquet(str(tmp_path / name))
+    folder = str(tmp_path)
+    assert {r.discount for r in jobs.price_order_lines(spark, folder).collect()} == {0.0}
+    assert {r.status for r in read_table(spark, folder, "order_headers").collect()} == {"Completed"}
+    for job in (jobs.quarantine_orders, jobs.quarantine_order_lines, jobs.order_status_changes, jobs.orders_as_of_month_end):
+        assert job(spark, folder).collect() is not None
+
+
+def test_discount_out_of_range_fails(spark):
+    raw = raw_tables(spark, order_items=[(1, 1, 1, 1, 1e9, 5.0, LOADED)])
+    with pytest.raises(ArithmeticException):
+        products.price_order_lines(raw.order_items, raw.products).collect()
+
+
+def test_customer_without_order_dates_counts_as_long_inactive(spark):
+    headers = [(1, 1, "2024-01-01", None, None, LOADED), (2, 1, "2024-03-01", None, None, LOADED), (3, 2, "junk", None, None, LOADED)]
+    items = [(k, k, 1, 1, 0.0, 5.0, LOADED) for k in (1, 2, 3)]
+    t = conform(raw_tables(spark, order_headers=headers, order_items=items))
+    assert {r.customer_id: (r.recency_days, r.f_recency) for r in clusters.customer_features(t).collect()} == {1: (0, 0.0), 2: (None, 60.0)}
+
+
 def test_constraint_violations_on_fixture(spark):
     result = {(r.table_name, r.column_name, r.rule): r.violations
               for r in quality.constraint_violations(raw_tables(spark)).collect()}

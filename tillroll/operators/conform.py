@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_date
 from tillroll.functions.money import cents, fraction
+from tillroll.sources.schemas import OPTIONAL_COLUMNS
 from tillroll.sources.tables import RawTables
 
-DEFAULT_STATUS = "Completed"
 EARLIEST = "0001-01-01"
 
 
@@ -44,7 +44,7 @@ def conform_orders(headers: DataFrame) -> DataFrame:
     ``YYYY-MM-DD`` (anything else is NULL); status as stored, 'Completed' only when the
     input has no status column at all.
     """
-    status = F.col("status") if "status" in headers.columns else F.lit(DEFAULT_STATUS)
+    status = F.col("status") if "status" in headers.columns else F.lit(OPTIONAL_COLUMNS["order_headers"]["status"])
     typed = headers.select(
         "order_id",
         "customer_id",

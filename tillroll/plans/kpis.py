@@ -1,8 +1,8 @@
 """Headline figures and the datasets behind the dashboard panels.
 
-Everything stays a DataFrame: the headline row is a global aggregate with the top
-region and category attached as scalar subqueries, and scorecards are that row
-unpivoted. Nothing is collected to the driver.
+Everything stays a DataFrame: the headline row, top region included, comes from one
+aggregate per customer, with the top category attached as a scalar subquery, and
+scorecards are that row unpivoted. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -14,23 +14,26 @@ from tillroll.functions.labels import percent_label, shorten
 from tillroll.functions.money import as_double, count_label, dollars_label, money_ratio, share_pct
 from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed
-from tillroll.plans import products, regions, revenue
-from tillroll.plans.facts import CONFORMED_CTES_SQL, half_up_sql
+from tillroll.plans import products, regions
+from tillroll.plans.facts import CONFORMED_CTES_SQL, customer_regions, half_up_sql
 
 
 def _headline(t: Conformed) -> DataFrame:
     """total_revenue (decimal), total_orders, avg_order_value (decimal), top_region, top_category."""
-    totals = revenue.monthly_series(t).agg(
+    by_region = regions.customer_totals(t).join(customer_regions(t), "customer_id", "left").groupBy("region_id", "region_name").agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+    place = F.when(F.col("region_id").isNotNull(), F.struct(F.col("revenue").isNull(), -F.col("revenue"), "region_id"))
+    totals = by_region.agg(
         F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(38,2)")).alias("total_revenue"),
         F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("total_orders"),
+        F.min_by("region_name", place).alias("top_region"),
     )
-    top_region = regions.regional_sales(t).limit(1).select("region_name").scalar()
     top_category = products.category_revenue(t).limit(1).select("category").scalar()
     return totals.select(
         "total_revenue",
         "total_orders",
         money_ratio(F.col("total_revenue"), F.col("total_orders")).alias("avg_order_value"),
-        top_region.alias("top_region"),
+        "top_region",
         top_category.alias("top_category"),
     )
 

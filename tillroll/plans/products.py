@@ -202,13 +202,14 @@ def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with catalogue unit_price (decimal cents) and the exactly rounded priced revenue.
 
     ``priced_revenue = unit_price x quantity x (1 - discount)`` with a NULL discount as
-    0, rounded half away from zero to cents; NULL for an unknown or NULL product.
+    0, rounded half away from zero to cents; NULL for an unknown or NULL product. A discount
+    or a result that is out of range fails.
     """
     catalogue = products.select("product_id", cents("unit_price").alias("unit_price"))
     j = lines.join(catalogue, "product_id", "left")
-    d = F.coalesce(F.col("discount").try_cast(PRICE_SCALE), F.lit(0).cast(PRICE_SCALE))
+    d = F.coalesce(F.col("discount").cast(PRICE_SCALE), F.lit(0).cast(PRICE_SCALE))
     gross = F.col("unit_price") * F.col("quantity").cast("decimal(20,0)") * (F.lit(1).cast("decimal(1,0)") - d)
-    return j.withColumn("priced_revenue", F.round(gross, 2).try_cast("decimal(18,2)"))
+    return j.withColumn("priced_revenue", F.round(gross, 2).cast("decimal(18,2)"))
 
 
 def price_order_lines(raw_items: DataFrame, products: DataFrame) -> DataFrame:

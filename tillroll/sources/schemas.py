@@ -59,8 +59,8 @@ RAW_SCHEMAS: dict[str, StructType] = {
 # Raw table names in load order (dimensions first).
 RAW_TABLES = ("regions", "products", "customers", "order_headers", "order_items")
 
-# Columns a table may omit; the conform step then fills the default.
-OPTIONAL_COLUMNS = {"order_headers": {"status"}, "order_items": {"discount"}}
+# Columns a table may omit, and the value that every row then has.
+OPTIONAL_COLUMNS = {"order_headers": {"status": "Completed"}, "order_items": {"discount": 0}}
 
 CONFORMED_SCHEMAS: dict[str, StructType] = {
     "regions": RAW_SCHEMAS["regions"],

@@ -9,6 +9,7 @@ exposed. Other formats are read with the declared schema directly.
 from __future__ import annotations
 
 import os
+from collections.abc import Container
 from dataclasses import dataclass, fields
 from functools import reduce
 from operator import or_
@@ -47,7 +48,7 @@ def table_path(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return candidate if exists else os.path.join(folder, name)
 
 
-def check_schema(name: str, found: StructType, declared: StructType, optional: set[str] = frozenset()) -> StructType:
+def check_schema(name: str, found: StructType, declared: StructType, optional: Container[str] = ()) -> StructType:
     """Return the declared schema restricted to present optional columns, or raise."""
     found_types = {f.name: f.dataType for f in found.fields}
     keep = []
@@ -103,11 +104,19 @@ def read_strictly(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
+def with_defaults(table: DataFrame, name: str) -> DataFrame:
+    """The table with all declared columns; optional ones that it lacks hold their default."""
+    absent = {c: value for c, value in OPTIONAL_COLUMNS.get(name, {}).items() if c not in table.columns}
+    declared = RAW_SCHEMAS[name]
+    filled = table.withColumns({c: F.lit(value).cast(declared[c].dataType) for c, value in absent.items()})
+    return filled.select(declared.names) if absent else table
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema after checking the stored one.
 
     The stored schema of an unchanged single file is checked once per process; tables
-    kept as folders are checked on every read.
+    kept as folders are checked on every read. An absent optional column gets its default.
     """
     path = table_path(spark, folder, name, fmt)
     declared = RAW_SCHEMAS[name]
@@ -116,12 +125,12 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
         key = (name, signature) if signature else None
         if key not in _checked_files:
             stored = spark.read.parquet(path).schema
-            checked = check_schema(name, stored, declared, OPTIONAL_COLUMNS.get(name, set()))
+            checked = check_schema(name, stored, declared, OPTIONAL_COLUMNS.get(name, {}))
             if key is None:
-                return spark.read.schema(checked).parquet(path)
+                return with_defaults(spark.read.schema(checked).parquet(path), name)
             _checked_files[key] = checked
         declared = _checked_files[key]
-    return spark.read.schema(declared).format(fmt).load(path)
+    return with_defaults(spark.read.schema(declared).format(fmt).load(path), name)
 
 
 def read_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawTables:
