@@ -129,3 +129,12 @@ def test_the_sales_mart_job_switches_between_shops(spark, shop, tmp_path):
         table.write.parquet(os.path.join(other, name))
     for folder in (shop, other, shop, other):
         assert rows(jobs.sales_mart(spark, folder)) == rows(mart.sales_mart(conform(jobs.raw(spark, folder))))
+
+
+def test_reports_of_a_bundle_share_the_joins_of_orders_and_lines(spark, tmp_path):
+    t = conform(raw_tables(spark))
+    together = pipeline.run_reports(pipeline.shared_facts(spark, t, str(tmp_path / "facts")), pipeline.report_builders())
+    joined = ("monthly_revenue", "regional_sales", "monthly_revenue_by_category", "region_product_rank", "discount_band_by_month", "cohort_retention")
+    for name, alone in pipeline.run_reports(t, joined).items():
+        assert not any("/facts/order_items/" in file for file in together[name].inputFiles()), name
+        assert diff_rows(together[name].collect(), alone.collect()) == [], name

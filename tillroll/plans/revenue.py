@@ -16,7 +16,7 @@ from tillroll.functions.labels import discount_band
 from tillroll.functions.money import as_double, growth_pct, money_ratio, share_pct
 from tillroll.operators.ordering import sort_small
 from tillroll.operators.conform import Conformed
-from tillroll.plans.facts import CONFORMED_CTES_SQL, half_up_sql, order_facts, with_period_labels
+from tillroll.plans.facts import CONFORMED_CTES_SQL, half_up_sql, line_orders, order_facts, with_period_labels
 from tillroll.functions.dates import month_label
 
 
@@ -191,18 +191,10 @@ def status_breakdown(t: Conformed) -> DataFrame:
 
 
 def discount_band_by_month(t: Conformed) -> DataFrame:
-    """Lines and revenue per discount band in each order month.
-
-    Lines are first summed per (order, band), so the join to orders carries at most a
-    few rows per order.
-    """
-    per_order = t.order_items.groupBy("order_id", discount_band("discount").alias("discount_band")).agg(
+    """Lines and revenue per discount band in each order month."""
+    g = line_orders(t).groupBy(month_label("order_date").alias("month"), discount_band("discount").alias("discount_band")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")
     )
-    orders = t.orders.select("order_id", month_label("order_date").alias("month"))
-    g = per_order.join(orders, "order_id", "inner").groupBy("month", "discount_band").agg(
-        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
-    )
     return g.select(
         "month",
         "discount_band",
