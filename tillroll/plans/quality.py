@@ -120,35 +120,21 @@ def constraint_violations(raw: RawTables) -> DataFrame:
 
 
 def column_null_profile(raw: RawTables) -> DataFrame:
-    """Rows, NULLs and exact distinct non-NULL values for every column of every raw table."""
-    parts = []
-    for table, df in raw.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in df.columns:
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-        one = df.agg(*aggs)
-        stacked = one.select(
-            F.col("_rows"),
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("nulls"), F.col(f"d_{c}").alias("distinct"))
-                        for c in df.columns
-                    ]
-                )
-            ).alias("c"),
-        )
-        parts.append(
-            stacked.select(
-                F.lit(table).alias("table_name"),
-                F.col("c.column_name").alias("column_name"),
-                F.col("_rows").cast("long").alias("row_count"),
-                F.col("c.nulls").cast("long").alias("null_count"),
-                F.col("c.distinct").cast("long").alias("distinct_count"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    """Rows, NULLs and exact distinct non-NULL values for every column of every raw table.
+
+    Each column is grouped on its own, so that a task holds the values of one column at a
+    time and not those of the whole table.
+    """
+    def profile(table: str, values: DataFrame) -> DataFrame:
+        column = values.columns[0]
+        counted = values.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return counted.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "row_count", "null_count", "distinct_count")
+
+    return reduce(DataFrame.unionByName, [profile(table, df.select(c)) for table, df in raw.items() for c in df.columns])
 
 
 def _reasons(rules: list[tuple[str, F.Column]]) -> F.Column:
