@@ -22,12 +22,11 @@ def product_return_rates(t: Conformed) -> DataFrame:
     """Per sold product: orders and revenue in total and on cancelled or returned orders.
 
     Lines of current orders only (inner join on order_id). Each (order, product) is
-    summed first, so an order counts once per product however many lines it has.
+    summed first, so an order counts once per product however many lines it has. That
+    happens before the join, so that no task groups and joins at the same time.
     """
     orders = t.orders.select("order_id", F.col("status").isin(*REVERSED_STATUSES).alias("reversed"))
-    per_order = t.order_items.join(orders, "order_id", "inner").groupBy("order_id", "product_id", "reversed").agg(
-        F.sum("revenue").alias("revenue")
-    )
+    per_order = t.order_items.groupBy("order_id", "product_id").agg(F.sum("revenue").alias("revenue")).join(orders, "order_id", "inner")
     reversed_flag = F.coalesce(F.col("reversed"), F.lit(False))
     p = per_order.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("orders"),
