@@ -112,6 +112,21 @@ def test_alignments_match_plain_version(spark):
         assert r.count_sum == sum(n * counts[pair] for pair, n in links.items())
 
 
+def test_only_rare_links_are_shuffled(spark, monkeypatch):
+    found = alignments.aligned(documents(spark), A_FILE, B_FILE)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = alignments.with_link_counts(spark, found)
+        assert "hashpartitioning(link" not in counted._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(alignments, "COMMON_LINKS", 3)
+        split = alignments.with_link_counts(spark, found)
+        assert "hashpartitioning(link" in split._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, split.collect())) == sorted(map(str, counted.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @given(st.lists(st.integers(1, 4), min_size=1, max_size=9), st.lists(st.integers(1, 4), min_size=1, max_size=9))
 def test_links_are_all_overlaps(a, b):
     short, long = sorted((a, b), key=sum)
