@@ -25,11 +25,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
     Of rows that share a doc_id one is kept; rows without doc_id all stay.
     """
-    classes = near_texts.near_duplicates(spark, docs)
-    kept = Scratch(spark, "kept").save(classes.where("kept and doc_id is not null").groupBy("doc_id").count(), "ids")
-    single = docs.join(kept.where("count = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("count > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.union(repeated).union(docs.where("doc_id is null")).select(docs.columns)
+    classes = near_texts.near_duplicates(spark, docs).where("doc_id is not null")
+    counted = classes.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    # Most documents are single and stay. Only the ids of the others are joined, so that
+    # their table stays small enough to be broadcast, and the texts need no shuffle, for longer.
+    others = Scratch(spark, "others").save(counted.where("n > 1 or not kept").select("doc_id", "kept"), "ids")
+    single = docs.join(others, "doc_id", "left_anti")
+    repeated = docs.join(others.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.union(repeated).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -158,3 +158,21 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, data_root):
         docs = docs.cache()
     assert docs.count() > 650 and docs.select("doc_id").distinct().count() == docs.count()
     assert corpus_pipeline.run(spark, folder).where("size(segmentations) = 0").count() == 0
+
+
+def test_removing_few_near_duplicates_does_not_shuffle_the_texts(spark):
+    # Made-up texts: 4,000 different ones, 20 copies, a repeated row and rows without id.
+    rows = [(i, " ".join(f"{i}w{k}" for k in range(6))) for i in range(4000)]
+    rows += [(i + 5000, rows[i][1]) for i in range(20)] + [rows[7], (None, "x"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Room for the ids of the removed documents, not for those of the others.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        ids = [r.doc_id for r in kept.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(i for i in ids if i is not None) == list(range(4000)) and ids.count(None) == 2
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
