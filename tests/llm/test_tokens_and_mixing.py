@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,3 +177,15 @@ def test_removing_few_near_duplicates_does_not_shuffle_the_texts(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted(i for i in ids if i is not None) == list(range(4000)) and ids.count(None) == 2
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_pieces_are_found_and_spelled_many_at_a_time():
+    pieces = segmentations.Pieces(jobs.tokenizer_file("piece_bpe_32k.model"))
+    # Hashes of pieces, their neighbours and both ends of the range.
+    hashed = np.concatenate([pieces.hashes[::-1], pieces.hashes + np.uint64(1), np.array([0, 2**64 - 1], np.uint64)])
+    hit, slot = pieces.find(hashed)
+    assert hit.tolist() == np.flatnonzero(np.isin(hashed, pieces.hashes)).tolist()
+    assert pieces.hashes[slot].tolist() == hashed[hit].tolist()
+    ids = [None, pieces.ids[:50].tolist(), [], pieces.byte_ids[[32, 0xC3, 65]].tolist(), None, pieces.ids[9:10].tolist()]
+    for rows in (ids, ids[2:], [None], []):
+        assert pieces.texts(pa.array(rows, pa.list_(pa.int32()))) == [None if x is None else pieces.decode(x) for x in rows]

@@ -36,6 +36,7 @@ SLICE = 1 << 18
 BYTE_SCALE = 1e3
 #: Forward sums of longer units are scaled anew after so many bytes.
 RESCALED = 32
+DECODED_AT_ONCE = 1024
 STEPS_PER_UNIT = 128
 RESULT = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
 
@@ -69,15 +70,38 @@ class Pieces:
         hashes, self.begins = _spell_hashes([self.spelled[i] for i in ids])
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids)[order]
+        self.slots = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)).astype(np.int32)
         share = 1 / (np.array(ranks)[order] + 3)
         self.weights = share / share.sum()
         self.least = float(self.weights.min()) / 4
         self.longest = max(map(len, self.spelled))
+        self.table = pa.array(self.spelled, pa.binary())
+
+    def find(self, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are those of pieces, and the slots of these pieces."""
+        slot, last = self.slots[hashed >> np.uint64(44)].astype(np.int64), len(self.hashes) - 1
+        np.minimum(slot, last, out=slot)
+        # Few pieces share the top bits of their hash.
+        behind = np.flatnonzero(self.hashes[slot] < hashed)
+        while len(behind := behind[slot[behind] < last]):
+            slot[behind] += 1
+            behind = behind[self.hashes[slot[behind]] < hashed[behind]]
+        hit = np.flatnonzero(self.hashes[slot] == hashed)
+        return hit, slot[hit]
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids spell, without the blank that encoding put before it."""
         return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
 
+    def texts(self, ids: pa.ListArray) -> list[str | None]:
+        """What ``decode`` gives for each list of ids; None for a null."""
+        spelled = self.table.take(ids.flatten())
+        _, offsets, data = spelled.buffers()
+        sizes = np.array(ids.value_lengths().fill_null(0))
+        at = np.frombuffer(offsets, np.int32)[np.concatenate(([0], np.cumsum(sizes)))].tolist() if len(spelled) else [0] * (len(ids) + 1)
+        whole = data.to_pybytes() if len(spelled) else b""
+        return [whole[a + 1:b].decode("utf-8", "replace") if known else None for a, b, known in zip(at[:-1], at[1:], ids.is_valid().to_pylist())]
+
 
 def _spell_hashes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each piece, and by the top 20 bits of a hash whether a piece may begin so."""
@@ -113,7 +137,7 @@ class Lattice:
     """Lattices of many units (words with the blank before them, signs) in common arrays.
 
     A node is a place in a unit. Each edge that ends there is a piece, with the share of
-    the node's forward sum that comes through it.
+    the node's forward sum that comes through it and the sum of the shares before it.
     """
 
     def __init__(self, path: str) -> None:
@@ -123,12 +147,12 @@ class Lattice:
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self._grown = {name: _Grown(kind) for name, kind in (
-            ("last", np.int32), ("first", np.int32), ("start", np.int32), ("piece", np.int32), ("share", np.float32), ("log_rest", np.float32))}
+            ("last", np.int32), ("first", np.int32), ("start", np.int32), ("piece", np.int32), ("share", np.float32), ("below", np.float64), ("log_rest", np.float32))}
         self._grown["first"].append(np.zeros(1, np.int32))
         self._show()
 
     def _show(self) -> None:
-        self.last, self.first, self.start, self.piece, self.share, self.log_rest = (x.values for x in self._grown.values())
+        self.last, self.first, self.start, self.piece, self.share, self.below, self.log_rest = (x.values for x in self._grown.values())
 
     def learn(self, units: list[str]) -> None:
         """Add the lattices of new units: last node, edges by end node, shares."""
@@ -152,9 +176,8 @@ class Lattice:
             hashed = mix(rolling[at])
             on = p.begins[hashed >> np.uint64(44)]
             at, hashed = at[on], hashed[on]
-            slot = np.minimum(np.searchsorted(p.hashes, hashed), len(p.hashes) - 1)
-            hit = p.hashes[slot] == hashed
-            where, slot = at[hit], slot[hit]
+            hit, slot = p.find(hashed)
+            where = at[hit]
             single[where[width[where] == n]] = True
             found.append((where, np.full(len(where), n), p.ids[slot], p.weights[slot] * BYTE_SCALE**n))
         # Characters that are no piece are spelled in bytes.
@@ -184,6 +207,8 @@ class Lattice:
         start, end, piece = start[order], end[order], piece[order]
         share = share[order]
         first = np.searchsorted(end, np.arange(len(sums) + 1))
+        kept = share.astype(np.float32).astype(np.float64)
+        before = np.cumsum(kept) - kept
         many = np.diff(first)[end] > 1
         least = np.ones(len(sums))
         np.minimum.at(least, end, share)
@@ -191,7 +216,8 @@ class Lattice:
         nodes, edges = len(self.first) - 1, len(self.start)
         self._grown["first"].size -= 1
         with np.errstate(divide="ignore"):
-            new = {"last": node + size + nodes, "first": first + edges, "start": start + nodes, "piece": piece, "share": share, "log_rest": np.log(rest)}
+            new = {"last": node + size + nodes, "first": first + edges, "start": start + nodes, "piece": piece, "share": share,
+                   "below": before - before[first[end]], "log_rest": np.log(rest)}
         for name, values in new.items():
             self._grown[name].append(values)
         self._show()
@@ -218,16 +244,16 @@ class Lattice:
         step = 0
         while len(active):
             here = node[active]
-            edge, stop = self.first[here], self.first[here + 1] - 1
+            edge = self.first[here + 1] - 1
             if step and step % STEPS_PER_UNIT == 0:
                 # The keys that follow belong to the next unit.
                 key[active] = mix(key[active] + np.uint64(step))
             draw = _uniform(key[active] + np.uint64(step % STEPS_PER_UNIT))
-            open_ = np.arange(len(active))
+            # The last edge is the longest piece and mostly the likeliest; nothing is below the first.
+            open_ = np.flatnonzero(draw <= self.below[edge])
             while len(open_):
-                draw[open_] -= self.share[edge[open_]]
-                open_ = open_[(draw[open_] > 0) & (edge[open_] < stop[open_])]
-                edge[open_] += 1
+                edge[open_] -= 1
+                open_ = open_[draw[open_] <= self.below[edge[open_]]]
             found.append((active, edge))
             steps[active] += 1
             node[active] = self.start[edge]
@@ -399,8 +425,10 @@ def decoded(model: str) -> Callable[[Column | str], Column]:
 
     @arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        pieces = _pieces(model)
-        return pa.array([pieces.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids], pa.string())
+        pieces, texts = _pieces(model), []
+        for i in range(0, len(ids), DECODED_AT_ONCE):
+            texts += pieces.texts(ids[i:i + DECODED_AT_ONCE])
+        return pa.array(texts, pa.string())
 
     return decode
 
