@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,6 +64,25 @@ def test_words_are_remembered_within_the_bound(monkeypatch, library):
         assert coder.encode([text]) == [b"".join(i.to_bytes(4, "little") for i in library.encode_ordinary(text))]
 
 
+def test_a_word_is_merged_once_whatever_signs_follow_it(monkeypatch):
+    coder, merged = byte_pairs.BytePairs(RANKS), []
+    contract = coder._contracted
+    monkeypatch.setattr(coder, "_contracted", lambda words: merged.extend(words) or contract(words))
+    # Made up for the test: no piece of the vocabulary spells this word.
+    for text in ("a qzxvqj b", "a qzxvqj, b", "a qzxvqj. b", "(a qzxvqj) b"):
+        coder.encode([text])
+    assert merged.count(b" qzxvqj") == 1
+
+
+def test_decoding_many_texts_in_parts(monkeypatch, library):
+    monkeypatch.setattr(byte_pairs, "TOKENS_AT_ONCE", 3)
+    coder, texts = _shared_coder(), ["", "one two three four five", "", "Größe", "x", ""]
+    ids = [library.encode_ordinary(t) for t in texts]
+    # Ids that the vocabulary lacks are left out.
+    ids[4] += [-1, 10**6]
+    assert coder.decode(np.array(sum(ids, []), np.int32), np.cumsum([len(i) for i in ids])) == [t.encode() for t in texts]
+
+
 def plain_alignment(text: str | None, a_tokens, b_tokens):
     """Tokens with their byte ranges, then all pairs of ranges compared."""
     spelled = (" " + text).encode() if text else b""

@@ -3,8 +3,9 @@
 Every task keeps a small DuckDB database with the vocabulary and the table of its merges. A
 recursive query takes all new words of a slice at once: the pairs of neighbouring tokens join
 the merge table, each word's leftmost pair of least rank is contracted, together with equal
-pairs to its right, and words without such a pair are done. Words met before are remembered.
-Decoding joins ids to the vocabulary and puts the pieces together in the order of their places.
+pairs to its right, and words without such a pair are done. Words met before are remembered,
+each on its own, so that signs next to a word don't make it new. Decoding selects the pieces of
+each text's ids from the list of all pieces and puts them together.
 
 Inside the database a token is one character, its mark, and bytes are Latin-1 characters. So
 a word is a string, and contracting a pair is a replacement in it.
@@ -13,7 +14,6 @@ a word is a string, and contracting a pair is a replacement in it.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import accumulate, batched, chain, pairwise
@@ -31,29 +31,33 @@ from tillroll.llm.words import slices
 
 #: What is encoded on its own: contractions, letters, digits, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Remembered runs of text.
+#: Remembered runs of letters, digits, signs or white space.
 KNOWN_RUNS = 150_000
 WORDS_AT_ONCE = 50_000
 TOKENS_AT_ONCE = 1 << 18
+TEXTS_AT_ONCE = 1000
 SLICE_BYTES = 1 << 20
 MEMORY = "250MB"
 FIRST_MARK = 1 << 16
 
 MERGES_SQL = """
 CREATE TABLE merges AS
-SELECT a.mark || b.mark AS pair, a.mark || b.mark || t.mark AS swap, t.id::BIGINT << 32 AS rank
+SELECT a.mark || b.mark AS pair, t.id::BIGINT << 32 AS rank
 FROM (SELECT id, mark, piece, unnest(range(1, length(piece))) AS cut FROM vocabulary) t
 JOIN vocabulary a ON a.piece = left(t.piece, t.cut)
 JOIN vocabulary b ON b.piece = substr(t.piece, t.cut + 1)
 """
 
-CONTRACT_SQL = """
+CONTRACT_SQL = f"""
 WITH RECURSIVE state(word, tokens, done) AS (
     SELECT word, tokens, false FROM words
     UNION ALL
-    SELECT word, CASE WHEN swap IS NULL THEN tokens ELSE replace(tokens, swap[:2], swap[3:]) END, swap IS NULL
+    SELECT word,
+           CASE WHEN least IS NULL THEN tokens
+                ELSE replace(tokens, substr(tokens, least & {(1 << 32) - 1}, 2), chr(({FIRST_MARK} + (least >> 32))::INT)) END,
+           least IS NULL
     FROM state LEFT JOIN (
-        SELECT word, min_by(swap, rank | place) AS swap
+        SELECT word, min(rank | place) AS least
         FROM (SELECT word, unnest(t[:-2]) || unnest(t[2:]) AS pair, unnest(range(1, len(t))) AS place
               FROM (SELECT word, string_split(tokens, '') AS t FROM state WHERE NOT done))
         JOIN merges USING (pair)
@@ -64,23 +68,20 @@ WITH RECURSIVE state(word, tokens, done) AS (
 SELECT word, tokens FROM state WHERE done ORDER BY word
 """
 
+PIECES_SQL = """
+CREATE TABLE pieces AS
+SELECT list(piece ORDER BY range) AS pieces
+FROM range((SELECT max(id) + 1 FROM vocabulary)) LEFT JOIN vocabulary ON id = range
+"""
+
 DECODE_SQL = """
-SELECT text, string_agg(piece, '' ORDER BY place) AS piece
-FROM tokens JOIN vocabulary USING (id)
-GROUP BY text
+SELECT text, coalesce(array_to_string(list_select(pieces, places), ''), '') AS piece
+FROM texts, pieces
 """
 
-_BLANK_AFTER_SPACE = re.compile(r"\s ")
-_CUT = re.compile(r"(?<=\S) ")
 _WORDS = regex.compile(PATTERN)
 
 
-def cut(text: str) -> list[str]:
-    """The text cut before each blank that follows a visible character; no word crosses there."""
-    first, *others = _CUT.split(text) if _BLANK_AFTER_SPACE.search(text) else text.split(" ")
-    return [first, *(" " + run for run in others)]
-
-
 def _parts(whole: str | bytes, sizes: list[int]) -> list:
     ends = list(accumulate(sizes, initial=0))
     return [whole[a:b] for a, b in pairwise(ends)]
@@ -100,6 +101,7 @@ class BytePairs:
         self._db.register("file", pa.table({"id": pa.array(self._ranks.values(), pa.int32()), "piece": pieces, "mark": marks}))
         self._db.execute("CREATE TABLE vocabulary AS SELECT * FROM file")
         self._db.execute(MERGES_SQL)
+        self._db.execute(PIECES_SQL)
         self._known = Recall(KNOWN_RUNS, self._ids)
 
     def _contracted(self, words: list[bytes]) -> list[bytes]:
@@ -111,36 +113,31 @@ class BytePairs:
         ids = np.frombuffer("".join(tokens).encode("utf-32-le"), "<u4") - np.uint32(FIRST_MARK)
         return _parts(ids.tobytes(), [4 * len(t) for t in tokens])
 
-    def _ids(self, runs: list[str]) -> Iterator[bytes]:
-        """The ids of each run, as little-endian 32-bit numbers."""
-        split = [_WORDS.findall(run) for run in runs]
-        ids: dict[str, bytes] = {}
-        others: dict[str, bytes] = {}
-        for word in set(chain.from_iterable(split)):
-            whole = self._ranks.get(raw := word.encode())
-            if whole is None:
-                others[word] = raw
-            else:
-                ids[word] = whole.to_bytes(4, "little")
-        for part in batched(others.items(), WORDS_AT_ONCE):
-            names, raw = zip(*part)
-            ids.update(zip(names, self._contracted(raw)))
-        for words in split:
-            yield ids[words[0]] if len(words) == 1 else b"".join(map(ids.__getitem__, words))
+    def _ids(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, as little-endian 32-bit numbers."""
+        raw = [word.encode() for word in words]
+        whole = list(map(self._ranks.get, raw))
+        others = (word for word, rank in zip(raw, whole) if rank is None)
+        contracted = chain.from_iterable(map(self._contracted, batched(others, WORDS_AT_ONCE)))
+        for rank in whole:
+            yield next(contracted) if rank is None else rank.to_bytes(4, "little")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
-        split = list(map(cut, texts))
+        split = list(map(_WORDS.findall, texts))
         self._known.prepare(set(chain.from_iterable(split)))
-        return [b"".join(map(self._known.__getitem__, runs)) for runs in split]
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The bytes of texts whose ids follow each other and end at ``ends``."""
         found = [b""] * len(ends)
         for first in range(0, len(ids), TOKENS_AT_ONCE):
-            place = np.arange(first, min(first + TOKENS_AT_ONCE, len(ids)))
-            text = np.searchsorted(ends, place, "right")
-            self._db.register("tokens", pa.table({"text": text, "place": place, "id": ids[place]}))
+            part = ids[first:first + TOKENS_AT_ONCE]
+            text = np.arange(np.searchsorted(ends, first, "right"), np.searchsorted(ends, first + len(part)) + 1)
+            cuts = np.concatenate(([0], np.minimum(ends[text] - first, len(part))))
+            # Places in a list count from 1; there is nothing at 0.
+            places = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.maximum(part.astype(np.int64) + 1, 0)))
+            self._db.register("texts", pa.table({"text": text, "places": places}))
             pieces = self._db.sql(DECODE_SQL).to_arrow_table()
             for i, piece in zip(pieces["text"].to_pylist(), pieces["piece"].to_pylist()):
                 found[i] += piece.encode("latin-1")
@@ -179,9 +176,11 @@ def decoded(ranks: str) -> Callable[[Column | str], Column]:
     @arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            sizes = np.array([0 if n is None else n for n in ids.value_lengths().to_pylist()], np.int64)
-            flat = ids.flatten().fill_null(-1).to_numpy()
-            yield pa.array(_coder(ranks).decode(flat, np.cumsum(sizes)), pa.binary())
+            for i in range(0, len(ids), TEXTS_AT_ONCE):
+                part = ids[i:i + TEXTS_AT_ONCE]
+                sizes = part.value_lengths().fill_null(0).to_numpy()
+                flat = part.flatten().fill_null(-1).to_numpy()
+                yield pa.array(_coder(ranks).decode(flat, np.cumsum(sizes, dtype=np.int64)), pa.binary())
 
     return decode
 
