@@ -97,6 +97,24 @@ def test_long_runs_and_blanks_use_all_pieces():
     assert any(len(x) > 1 and not x.strip() for x in seen)
 
 
+def test_common_units_are_not_forgotten(monkeypatch):
+    monkeypatch.setattr(segmentations, "KNOWN_UNITS", 8)
+    model = jobs.tokenizer_file("piece_bpe_32k.model")
+    lattice, learned = segmentations.Lattice(model), []
+    learn = lattice.learn
+    monkeypatch.setattr(lattice, "learn", lambda units: learned.extend(units) or learn(units))
+    # Made up for the test: one common word among ever new ones.
+    for n in range(12):
+        text = f"common word{chr(97 + n)} Größe{chr(97 + n)} common, {'x' * 40 * n} common"
+        whole = segmentations.Lattice(model)
+        found, again = (segmentations.sampled(x, [n], [text], 3)[0] for x in (lattice, whole))
+        assert len(lattice.known) < 20 and len(found) == len(again) == 3
+        for (edges, probability, inclusion), (want, *scores) in zip(found, again):
+            assert lattice.piece[edges].tolist() == whole.piece[want].tolist()
+            assert [probability, inclusion] == pytest.approx(scores)
+    assert learned.count(" common") == 1
+
+
 def test_segmentations_follow_their_probabilities():
     lattice = segmentations.Lattice(jobs.tokenizer_file("piece_bpe_32k.model"))
     runs = 4000

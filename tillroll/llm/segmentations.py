@@ -15,8 +15,10 @@ model crosses.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import islice
 from typing import Tuple
 
 import numpy as np
@@ -128,6 +130,10 @@ class _Grown:
         self._held[self.size:self.size + len(values)] = values
         self.size += len(values)
 
+    def keep(self, at: np.ndarray) -> None:
+        """Keep only the values at these places."""
+        self._held, self.size = np.concatenate([self._held[at], np.zeros(1 << 16, self._held.dtype)]), len(at)
+
     @property
     def values(self) -> np.ndarray:
         return self._held[:self.size]
@@ -142,10 +148,10 @@ class Lattice:
 
     def __init__(self, path: str) -> None:
         self.pieces = _pieces(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        # A new unit gets the next number when it is looked up.
+        self.known: defaultdict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__
+        self.uses = np.zeros(0, np.int64)
         self._grown = {name: _Grown(kind) for name, kind in (
             ("last", np.int32), ("first", np.int32), ("start", np.int32), ("piece", np.int32), ("share", np.float32), ("below", np.float64), ("log_rest", np.float32))}
         self._grown["first"].append(np.zeros(1, np.int32))
@@ -154,6 +160,32 @@ class Lattice:
     def _show(self) -> None:
         self.last, self.first, self.start, self.piece, self.share, self.below, self.log_rest = (x.values for x in self._grown.values())
 
+    def _forget_rare(self) -> None:
+        """Keep the lattices of the units used most, up to half of what may be held."""
+        begin = np.concatenate(([0], self.last[:-1] + 1))
+        nodes, edge = self.last + 1 - begin, self.first[begin]
+        edges = self.first[self.last + 1] - edge
+        order = np.argsort(-self.uses, kind="stable")[:KNOWN_UNITS // 2]
+        kept = np.sort(order[np.cumsum(edges[order], dtype=np.int64) <= KNOWN_EDGES // 2])
+        nodes, edges = nodes[kept], edges[kept]
+        fewer_nodes = begin[kept] - (np.cumsum(nodes) - nodes)
+        fewer_edges = edge[kept] - (np.cumsum(edges) - edges)
+        at = np.repeat(fewer_edges, edges) + np.arange(edges.sum())
+        for name in ("start", "piece", "share", "below", "log_rest"):
+            self._grown[name].keep(at)
+        self._grown["start"].values[:] -= np.repeat(fewer_nodes, edges).astype(np.int32)
+        self._grown["first"].keep(np.repeat(fewer_nodes, nodes) + np.arange(nodes.sum()))
+        self._grown["first"].values[:] -= np.repeat(fewer_edges, nodes).astype(np.int32)
+        self._grown["first"].append(np.array([len(at)], np.int32))
+        self._grown["last"].keep(kept)
+        self._grown["last"].values[:] -= fewer_nodes.astype(np.int32)
+        self._show()
+        # Old uses count for less than new ones.
+        self.uses = self.uses[kept] // 2
+        names = list(self.known)
+        self.known.clear()
+        self.known.update((names[i], n) for n, i in enumerate(kept.tolist()))
+
     def learn(self, units: list[str]) -> None:
         """Add the lattices of new units: last node, edges by end node, shares."""
         raw = [u.encode() for u in units]
@@ -206,7 +238,7 @@ class Lattice:
         order = np.argsort(end, kind="stable")
         start, end, piece = start[order], end[order], piece[order]
         share = share[order]
-        first = np.searchsorted(end, np.arange(len(sums) + 1))
+        first = np.concatenate(([0], np.cumsum(np.bincount(end, minlength=len(sums)))))
         kept = share.astype(np.float32).astype(np.float64)
         before = np.cumsum(kept) - kept
         many = np.diff(first)[end] > 1
@@ -221,43 +253,49 @@ class Lattice:
         for name, values in new.items():
             self._grown[name].append(values)
         self._show()
-        self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
 
     def units(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The units of all texts, as numbers, and how many each text has."""
         if len(self.known) > KNOWN_UNITS or len(self.start) > KNOWN_EDGES:
-            self._forget()
+            self._forget_rare()
         found, counts = [], []
         for text in texts:
             own = _UNIT.findall(" " + text) if text else []
             found += own
             counts.append(len(own))
-        if fresh := set(found).difference(self.known):
-            self.learn(list(fresh))
-        return np.fromiter(map(self.known.__getitem__, found), np.int64, len(found)), np.array(counts, np.int64)
+        before = len(self.known)
+        numbers = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+        if fresh := len(self.known) - before:
+            self.learn([*islice(reversed(self.known), fresh)][::-1])
+        uses = np.bincount(numbers, minlength=len(self.known))
+        uses[:before] += self.uses
+        self.uses = uses
+        return numbers, np.array(counts, np.int64)
 
     def walk(self, node: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sample a path from each node back to its unit's start: edges and steps of each path."""
-        steps = np.zeros(len(node), np.int64)
-        found, active = [], np.flatnonzero(self.first[node + 1] > self.first[node])
-        node, key = node.copy(), key.copy()
-        step = 0
-        while len(active):
-            here = node[active]
-            edge = self.first[here + 1] - 1
+        steps, found, step = np.zeros(len(node), np.int64), [], 0
+        active = np.arange(len(node))
+        while True:
+            behind = self.first[node + 1]
+            on = np.flatnonzero(behind > self.first[node])
+            if not len(on):
+                break
+            if len(on) < len(active):
+                active, behind, key = active[on], behind[on], key[on]
             if step and step % STEPS_PER_UNIT == 0:
                 # The keys that follow belong to the next unit.
-                key[active] = mix(key[active] + np.uint64(step))
-            draw = _uniform(key[active] + np.uint64(step % STEPS_PER_UNIT))
+                key = mix(key + np.uint64(step))
+            draw = _uniform(key + np.uint64(step % STEPS_PER_UNIT))
             # The last edge is the longest piece and mostly the likeliest; nothing is below the first.
+            edge = behind - 1
             open_ = np.flatnonzero(draw <= self.below[edge])
             while len(open_):
                 edge[open_] -= 1
                 open_ = open_[draw[open_] <= self.below[edge[open_]]]
             found.append((active, edge))
             steps[active] += 1
-            node[active] = self.start[edge]
-            active = active[self.first[node[active] + 1] > self.first[node[active]]]
+            node = self.start[edge]
             step += 1
         edges = np.empty(int(steps.sum()), np.int64)
         begin = np.cumsum(steps) - steps
@@ -268,13 +306,16 @@ class Lattice:
 
 def _uniform(key: np.ndarray) -> np.ndarray:
     """Numbers between 0 and 1, decided by their keys."""
-    return ((mix(key * _BASE + np.uint64(1)) >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
+    drawn = (mix(key * _BASE + np.uint64(1)) >> np.uint64(11)).astype(np.float64)
+    drawn += 0.5
+    drawn *= 2.0**-53
+    return drawn
 
 
-def _below(bound: np.ndarray | float, log_mass: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Gumbel variables at ``log_mass``, given that they are at most ``bound``."""
+def _depth(log_mass: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Gumbel variables at ``log_mass``, with the sign changed: the least belongs to the largest."""
     with np.errstate(divide="ignore"):
-        return -np.logaddexp(-bound, np.log(-np.log(_uniform(key))) - log_mass)
+        return np.log(-np.log(_uniform(key))) - log_mass
 
 
 class _Sample:
@@ -289,7 +330,11 @@ class _Sample:
         if out:
             others = lattice.share[_siblings(lattice, int(edges[fixed]), (*out, int(edges[fixed])))].sum()
             mass[0] = before[fixed] + np.log(others) if others else -np.inf
-        self.bounds = _below(value, mass, np.uint64(key) + np.arange(len(mass), dtype=np.uint64))
+        self.depths = _depth(mass, np.uint64(key) + np.arange(len(mass), dtype=np.uint64))
+
+    def bound(self) -> float:
+        """The largest perturbed value in the sets that branch off, given that it is at most this sample's."""
+        return -float(np.logaddexp(-self.value, self.depths.min(initial=np.inf)))
 
 
 def _siblings(lattice: Lattice, edge: int, out: tuple[int, ...]) -> list[int]:
@@ -314,16 +359,16 @@ class _Agenda:
         self._look()
 
     def _look(self) -> None:
-        tops = [float(s.bounds.max(initial=-np.inf)) for s in self.found]
+        tops = [s.bound() for s in self.found]
         self.bound = max(tops)
         self.best = self.found[tops.index(self.bound)]
 
     def branch(self) -> tuple[np.ndarray, np.ndarray]:
         """Take the best set, choose its first own step; the nodes and keys to walk on from."""
-        best, at = self.best, int(self.best.bounds.argmax())
+        best, at = self.best, int(self.best.depths.argmin())
         step = best.fixed + at
         self.out = (*(best.out if at == 0 else ()), int(best.edges[step]))
-        best.bounds[at] = -np.inf
+        best.depths[at] = np.inf
         key = _key(self.doc, 2 * len(self.found))
         choices = _siblings(self.lattice, self.out[-1], self.out)
         shares = np.cumsum(self.lattice.share[choices])
